@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.operators import search
+from tidebook.operators import reports, search, weather
 from tidebook.sources.tables import load
 
 # Default parameters for the search filters that always need a value.
@@ -86,3 +86,100 @@ def open_trips(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF,
 def listing_counts(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
     t = load(spark, path)
     return search.listing_counts(t.trips, t.boats, t.users, as_of)
+
+
+# --- reports ----------------------------------------------------------------
+
+
+
+def boat_profiles(spark: SparkSession, path: str, boat_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.boat_profiles(t.boats, t.users, boat_id)
+
+
+def fleet_summary(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.fleet_summary(t.boats, t.trips, t.boat_areas, t.catches, captain_id)
+
+
+def captain_schedule(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.captain_schedule(t.trips, t.boats, t.bookings, captain_id)
+
+
+def angler_bookings(spark: SparkSession, path: str, angler_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.angler_bookings(t.bookings, t.trips, t.boats, t.users, angler_id)
+
+
+def captain_queue(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.captain_queue(t.bookings, t.trips, t.boats, t.users, captain_id)
+
+
+def trip_offers(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    t = load(spark, path)
+    return reports.trip_offers(t.trips, t.bookings, t.users, as_of)
+
+
+def child_lists(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.child_lists(t.boat_images, t.boat_areas, t.catches, t.boarding_points)
+
+
+def captain_boats(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    t = load(spark, path)
+    return reports.captain_boats(t.boats, t.users, captain_id)
+
+
+def booking_amounts(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.booking_amounts(t.bookings, t.trips)
+
+
+def facility_tags(spark: SparkSession, path: str) -> DataFrame:
+    return reports.facility_tags(load(spark, path).boats)
+
+
+def display_labels(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.display_labels(t.boats, t.trips, t.bookings, t.users)
+
+
+def resolve_fallbacks(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.resolve_fallbacks(t.boats, t.boarding_points)
+
+
+def lookup_users(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.lookup_users(t.users, t.ledger_commands, t.form_posts)
+
+
+def ledger_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return reports.ledger_audit(t.trips, t.boats, t.bookings)
+
+
+# --- weather ----------------------------------------------------------------
+
+def decode_weather(spark: SparkSession, path: str) -> DataFrame:
+    return weather.decode_weather(load(spark, path).observations)
+
+
+def wind_levels(spark: SparkSession, path: str) -> DataFrame:
+    return weather.wind_levels(load(spark, path).observations)
+
+
+def weather_labels(spark: SparkSession, path: str) -> DataFrame:
+    return weather.weather_labels(load(spark, path).observations)
+
+
+def area_weather(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return weather.area_weather(t.boat_areas, t.observations)
+
+
+def area_markers(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return weather.area_markers(t.boat_areas, t.observations)
