@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.operators import reports, search, weather
+from tidebook.operators import announcements, reports, search, weather
 from tidebook.sources.tables import load
 
 # Default parameters for the search filters that always need a value.
@@ -183,3 +183,63 @@ def area_weather(spark: SparkSession, path: str) -> DataFrame:
 def area_markers(spark: SparkSession, path: str) -> DataFrame:
     t = load(spark, path)
     return weather.area_markers(t.boat_areas, t.observations)
+
+
+# --- announcements ------------------------------------------------------------
+
+def read_announcements(spark: SparkSession, path: str) -> DataFrame:
+    """Non-blank pasted announcements (the blank ones are reported separately)."""
+    kept, _ = announcements.read_announcements(load(spark, path).announcements)
+    return kept
+
+
+def clean_text(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.clean_texts(load(spark, path).announcements)
+
+
+def extract_price(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.extract_price(load(spark, path).announcements)
+
+
+def extract_boat_name(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.extract_boat_name(load(spark, path).announcements)
+
+
+def extract_trip_dates(spark: SparkSession, path: str,
+                       year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    return announcements.extract_trip_dates(load(spark, path).announcements, year)
+
+
+def classify_trip_status(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.classify_trip_status(load(spark, path).announcements)
+
+
+def extract_trips(spark: SparkSession, path: str,
+                  year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    return announcements.extract_trips(load(spark, path).announcements, year)
+
+
+def extract_boarding_points(spark: SparkSession, path: str, ports=None) -> DataFrame:
+    return announcements.extract_boarding_points(load(spark, path).announcements, ports)
+
+
+def extract_inclusions(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.extract_inclusions(load(spark, path).announcements)
+
+
+def extract_facilities(spark: SparkSession, path: str, terms=None) -> DataFrame:
+    return announcements.extract_facilities(load(spark, path).announcements, terms)
+
+
+def extract_contacts(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.extract_contacts(load(spark, path).announcements)
+
+
+def extract_times(spark: SparkSession, path: str) -> DataFrame:
+    return announcements.extract_times(load(spark, path).announcements)
+
+
+def extract_announcements(spark: SparkSession, path: str,
+                          year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    kept, _ = announcements.read_announcements(load(spark, path).announcements)
+    return announcements.extract_announcements(kept, year)

@@ -57,3 +57,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core.
+
+    A small input file is read as one partition, which would run regex-heavy
+    extraction on a single core.  When the input has fewer partitions than
+    the cluster has cores it is redistributed round-robin; large inputs are
+    already split by the reader and pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
