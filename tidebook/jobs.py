@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.operators import announcements, reports, search, weather
+from tidebook.operators import announcements, commands, guards, ledger, reports, search, weather
 from tidebook.sources.tables import load
 
 # Default parameters for the search filters that always need a value.
@@ -243,3 +243,57 @@ def extract_announcements(spark: SparkSession, path: str,
                           year: int = announcements.DEFAULT_YEAR) -> DataFrame:
     kept, _ = announcements.read_announcements(load(spark, path).announcements)
     return announcements.extract_announcements(kept, year)
+
+
+# --- ledger -------------------------------------------------------------------
+
+def _replay_inputs(spark, path):
+    t = load(spark, path)
+    return t, (t.trips, t.boats, t.bookings, t.users, t.ledger_commands)
+
+
+def read_commands(spark: SparkSession, path: str) -> DataFrame:
+    return commands.read_commands(load(spark, path).ledger_commands)
+
+
+def drop_duplicate_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return ledger.drop_duplicate_requests(t.ledger_commands, t.bookings)
+
+
+def replay_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every command; the final sailings and bookings come from
+    :func:`tidebook.operators.ledger.replay`."""
+    _, args = _replay_inputs(spark, path)
+    return ledger.replay(*args, keep=False).outcomes
+
+
+def _action(action):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        _, args = _replay_inputs(spark, path)
+        return ledger.action_outcomes(*args, action)
+    run.__name__ = f"{action}_outcomes"
+    run.__doc__ = f"Outcomes of the {action} commands applied in seq order to the snapshot."
+    return run
+
+
+submit_bookings = _action("submit")
+confirm_bookings = _action("confirm")
+cancel_bookings = _action("cancel")
+reject_bookings = _action("reject")
+complete_bookings = _action("complete")
+close_trips = _action("close_trip")
+confirm_trips = _action("confirm_trip")
+reopen_trips = _action("reopen_trip")
+
+
+def filter_by_role(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return guards.filter_by_role(t.ledger_commands, t.form_posts, t.users)
+
+
+def filter_owned(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    children = {n: t[n] for n in guards.CHILD_DELETE_ROUTES.values()}
+    return guards.filter_owned(t.form_posts, t.ledger_commands, t.boats, t.trips, t.bookings,
+                               children)

@@ -71,3 +71,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's Python code to the executors with each task.
+
+    Python functions that run inside tasks (the ledger fold, streaming state
+    functions) are pickled by reference by default, which needs the package
+    installed on every executor.  Registering their module by value ships
+    the code itself, so executors only need PySpark and pyarrow.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
