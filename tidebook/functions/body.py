@@ -15,6 +15,8 @@ from tidebook.functions.text import trim_ws
 
 def fields(body: Column, names) -> Column:
     """Struct of the named fields, each a string or null."""
+    if not names:
+        return F.lit(None).cast("struct<unused:string>")
     ddl = ", ".join(f"`{n}` string" for n in names)
     return F.from_json(body, ddl)
 

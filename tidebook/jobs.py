@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.operators import announcements, commands, guards, ledger, reports, search, weather
+from tidebook.operators import (
+    announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
+)
 from tidebook.sources.tables import load
 
 # Default parameters for the search filters that always need a value.
@@ -297,3 +299,106 @@ def filter_owned(spark: SparkSession, path: str) -> DataFrame:
     children = {n: t[n] for n in guards.CHILD_DELETE_ROUTES.values()}
     return guards.filter_owned(t.form_posts, t.ledger_commands, t.boats, t.trips, t.bookings,
                                children)
+
+
+# --- validated changes from form posts ---------------------------------------------
+
+def normalize_fields(spark: SparkSession, path: str) -> DataFrame:
+    return changes.normalize_fields(load(spark, path).form_posts)
+
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.register_users(t.form_posts, t.users).report
+
+
+def create_boats(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.create_boats(t.form_posts, t.users, t.boats).report
+
+
+def update_boats(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.update_boats(t.form_posts, t.users, t.boats).report
+
+
+def add_boarding_points(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.add_boarding_points(t.form_posts, t.users, t.boats, t.boarding_points).report
+
+
+def add_areas(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.add_areas(t.form_posts, t.users, t.boats, t.boat_areas).report
+
+
+def add_catches(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.add_catches(t.form_posts, t.users, t.boats, t.catches).report
+
+
+def add_images(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.add_images(t.form_posts, t.users, t.boats, t.boat_images).report
+
+
+def set_covers(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.set_covers(t.form_posts, t.users, t.boats, t.boat_images).report
+
+
+def delete_images(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.delete_images(t.form_posts, t.users, t.boats, t.boat_images).report
+
+
+def delete_children(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    children = {n: t[n] for n in ("boarding_points", "boat_areas", "catches")}
+    return changes.delete_children(t.form_posts, t.users, t.boats, children).report
+
+
+def publish_trips(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return changes.publish_trips(t.form_posts, t.users, t.boats, t.trips).report
+
+
+def delete_boats(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    children = {n: t[n] for n in changes.BOAT_CHILD_TABLES}
+    return changes.delete_boats(t.form_posts, t.users, t.boats, children, t.bookings).report
+
+
+def ingest_images(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.ingest_images(load(spark, path).form_posts)
+
+
+def import_boats(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return imports.import_boats(imports.drafts_from_posts(t.form_posts), t.users, t.boats).report
+
+
+def import_boarding_points(spark: SparkSession, path: str) -> DataFrame:
+    return imports.import_boarding_points(imports.drafts_from_posts(load(spark, path).form_posts))
+
+
+def import_trips(spark: SparkSession, path: str) -> DataFrame:
+    return imports.import_trips(imports.drafts_from_posts(load(spark, path).form_posts))
+
+
+def save_imports(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return imports.save_imports(imports.drafts_from_posts(t.form_posts), t.users, t.boats,
+                                t.boarding_points, t.trips).report
+
+
+def draft_imports(spark: SparkSession, path: str,
+                  year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """Prefilled drafts for every non-blank announcement, with the captain's
+    next saved import as the reviewer's values."""
+    t = load(spark, path)
+    kept, _ = announcements.read_announcements(t.announcements)
+    saved = imports.drafts_from_posts(t.form_posts)
+    linked = announcements.extract_announcements(kept, year).join(
+        imports.link_reviews(kept, saved), "doc_id", "left")
+    return imports.draft_imports(linked, saved)
