@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.operators import (
     announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
 )
+from tidebook.session import checkpoint_dir
+from tidebook.sources import quality, schemas, snapshot, typed
 from tidebook.sources.tables import load
 
 # Default parameters for the search filters that always need a value.
@@ -402,3 +404,30 @@ def draft_imports(spark: SparkSession, path: str,
     linked = announcements.extract_announcements(kept, year).join(
         imports.link_reviews(kept, saved), "doc_id", "left")
     return imports.draft_imports(linked, saved)
+
+
+# --- sources and data quality -------------------------------------------------------
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """What a typed load reads and keeps per table (see :mod:`tidebook.sources.typed`)."""
+    return typed.load_report(spark, path)
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return quality.check_constraints({n: t[n] for n in quality.NOT_NULL})
+
+
+def write_snapshot(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Write the eight tables as a new published snapshot under ``root``.
+
+    Without ``root`` the snapshot goes to a ``snapshots`` folder in the
+    session's shared checkpoint folder.
+    """
+    t = load(spark, path)
+    if root is None:
+        base = checkpoint_dir(spark)
+        if base is None:
+            raise ValueError("write_snapshot needs a root folder or spark.checkpoint.dir")
+        root = base.rstrip("/") + "/snapshots"
+    return snapshot.write_snapshot(spark, {n: t[n] for n in schemas.MARKETPLACE}, root)
