@@ -15,7 +15,10 @@ from tidebook.operators import (
 )
 from tidebook.session import checkpoint_dir
 from tidebook.sources import quality, schemas, snapshot, typed
-from tidebook.sources.tables import load
+from tidebook.sources.tables import load, table_path
+from tidebook.streaming import announcements as stream_announcement_drafts
+from tidebook.streaming import common as stream_common
+from tidebook.streaming import late_arrivals
 
 # Default parameters for the search filters that always need a value.
 DEFAULT_KEYWORD = "號"
@@ -431,3 +434,28 @@ def write_snapshot(spark: SparkSession, path: str, root: str | None = None) -> D
             raise ValueError("write_snapshot needs a root folder or spark.checkpoint.dir")
         root = base.rstrip("/") + "/snapshots"
     return snapshot.write_snapshot(spark, {n: t[n] for n in schemas.MARKETPLACE}, root)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def ledger_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Flagged commands, produced by the streaming job over the command log.
+
+    The log is read as a stream into a new folder of the shared checkpoint
+    folder; without one, the batch definition gives the same rows.
+    """
+    if checkpoint_dir(spark) is None:
+        return late_arrivals.late_arrivals(load(spark, path).ledger_commands)
+    folder = stream_common.run_folder(spark, "late-arrivals")
+    stream_common.drain(late_arrivals.run_late_arrivals(
+        spark, table_path(path, "ledger_commands"), folder + "/out", folder + "/checkpoint"))
+    return stream_common.read_sink(spark, folder + "/out", late_arrivals.OUTPUT)
+
+
+def stream_announcements(spark: SparkSession, path: str,
+                         year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """Import drafts written by the streaming extraction job, read back."""
+    folder = stream_common.run_folder(spark, "announcement-drafts")
+    stream_common.drain(stream_announcement_drafts.run_announcement_drafts(
+        spark, table_path(path, "announcements"), folder + "/out", folder + "/checkpoint", year))
+    return spark.read.parquet(folder + "/out")

@@ -65,7 +65,8 @@ TIMES = (f"(?i)({TIME}){WS}*(?:出發|出发)[\\s\\S]{{0,20}}?(?:翌日|次日|
 
 def texts(announcements: DataFrame) -> DataFrame:
     """Announcements with text (null texts have nothing to extract)."""
-    return spread(announcements.filter(F.col("text").isNotNull()))
+    rows = announcements.filter(F.col("text").isNotNull())
+    return rows if rows.isStreaming else spread(rows)
 
 
 # --- whole-text extractors -------------------------------------------------
