@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.operators import (
     announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
 )
+from tidebook.plans import details
 from tidebook.session import checkpoint_dir
 from tidebook.sources import quality, schemas, snapshot, typed
 from tidebook.sources.tables import load, table_path
@@ -459,3 +460,10 @@ def stream_announcements(spark: SparkSession, path: str,
     stream_common.drain(stream_announcement_drafts.run_announcement_drafts(
         spark, table_path(path, "announcements"), folder + "/out", folder + "/checkpoint", year))
     return spark.read.parquet(folder + "/out")
+
+
+# --- end-to-end plans --------------------------------------------------------------------
+
+def boat_details(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Nested detail record for every boat (see :mod:`tidebook.plans.details`)."""
+    return details.boat_details(load(spark, path), as_of)
