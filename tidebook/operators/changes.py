@@ -44,12 +44,42 @@ ROLES = ("captain", "angler")
 LATEST = 9_223_372_036_854_775_807
 
 
+class LazyTables(dict):
+    """Changed tables, each built on first access.
+
+    Values may be DataFrames or zero-argument functions returning one; a
+    function runs (and may run its own small jobs, such as finding the
+    next free id) only when that table is asked for, so a caller that only
+    wants the report never pays for the new tables.
+    """
+
+    def __getitem__(self, name):
+        value = super().__getitem__(name)
+        if callable(value):
+            value = value()
+            super().__setitem__(name, value)
+        return value
+
+    def get(self, name, default=None):
+        return self[name] if name in self else default
+
+    def values(self):
+        return [self[k] for k in self]
+
+    def items(self):
+        return [(k, self[k]) for k in self]
+
+
 @dataclass
 class ChangeResult:
     """Tables after the change (only those that changed) and the per-post report."""
-    tables: dict = field(default_factory=dict)
+    tables: dict = field(default_factory=LazyTables)
     report: DataFrame | None = None
 
+    def __post_init__(self):
+        if not isinstance(self.tables, LazyTables):
+            self.tables = LazyTables(self.tables)
+
 
 # --- shared steps ----------------------------------------------------------------
 
@@ -258,23 +288,25 @@ def add_catches(form_posts, users, boats, catches) -> ChangeResult:
     """One catch row per admitted photo, sharing the post's species and date."""
     judged = _upload_posts(form_posts, "catch_add", ["fish_species", "shot_date"], users, boats)
     files = _admitted_files(judged)
-    new = number_rows(files, high_water(catches), order=("seq", "position"))
     counts = files.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("photos"))
     report = judged.join(counts, "seq", "left").select(
         "seq", "reason", F.coalesce(F.col("photos"), F.lit(0)).alias("photos"))
-    added = new.select("id", F.col("target_id").alias("boat_id"),
-                       F.col("stored_name").alias("photo"),
-                       empty_to_null(F.col("b.fish_species")).alias("fish_species"),
-                       empty_to_null(F.col("b.shot_date")).alias("shot_date"),
-                       F.col("ts").alias("created_at"))
-    return ChangeResult({"catches": catches.unionByName(added)}, report)
+
+    def new_catches():
+        new = number_rows(files, high_water(catches), order=("seq", "position"))
+        added = new.select("id", F.col("target_id").alias("boat_id"),
+                           F.col("stored_name").alias("photo"),
+                           empty_to_null(F.col("b.fish_species")).alias("fish_species"),
+                           empty_to_null(F.col("b.shot_date")).alias("shot_date"),
+                           F.col("ts").alias("created_at"))
+        return catches.unionByName(added)
+    return ChangeResult({"catches": new_catches}, report)
 
 
 def add_images(form_posts, users, boats, boat_images) -> ChangeResult:
     """Gallery images; a boat without a cover takes the first image uploaded."""
     judged = _upload_posts(form_posts, "image_upload", [], users, boats)
     files = _admitted_files(judged)
-    new = number_rows(files, high_water(boat_images), order=("seq", "position"))
     counts = files.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("images"),
                                       F.min_by("stored_name", "position").alias("_first_name"))
     coverless = boats.filter(~present(F.col("cover_image"))).select(F.col("id").alias("target_id"))
@@ -289,9 +321,13 @@ def add_images(form_posts, users, boats, boat_images) -> ChangeResult:
     new_boats = (boats.join(covers, "id", "left")
                  .withColumn("cover_image", F.coalesce(F.col("_cover"), F.col("cover_image")))
                  .select(*BOAT_COLUMNS))
-    added = new.select("id", F.col("target_id").alias("boat_id"),
-                       F.col("stored_name").alias("filename"), F.col("ts").alias("created_at"))
-    return ChangeResult({"boat_images": boat_images.unionByName(added), "boats": new_boats}, report)
+
+    def new_images():
+        new = number_rows(files, high_water(boat_images), order=("seq", "position"))
+        added = new.select("id", F.col("target_id").alias("boat_id"),
+                           F.col("stored_name").alias("filename"), F.col("ts").alias("created_at"))
+        return boat_images.unionByName(added)
+    return ChangeResult({"boat_images": new_images, "boats": new_boats}, report)
 
 
 def set_covers(form_posts, users, boats, boat_images) -> ChangeResult:

@@ -50,10 +50,23 @@ def boat_details(t, as_of=search.DEFAULT_AS_OF) -> DataFrame:
                      [F.col("id"), F.col("depart_day").alias("depart_date"), "depart_time",
                       "return_time", "available_seats", "price_per_seat", "status",
                       "min_people", "note"], "open_trips")
-    offers = (reports.trip_offers(t.trips, t.bookings, t.users, as_of)
-              .groupBy("boat_id", "angler_id")
-              .agg(F.array_sort(F.collect_list(F.struct("trip_id", "offer"))).alias("trips")))
-    viewers = _ordered(offers, [F.col("angler_id")], [F.col("angler_id"), F.col("trips")], "offers")
+    # Per angler who has booked with the boat: the open sailings they hold an
+    # active booking on.  Every other open sailing is bookable for them when
+    # it has free seats and sold out otherwise, which the open_trips list
+    # already shows, so the per-viewer part stays as small as the bookings.
+    open_ids = search.open_trip_rows(t.trips, as_of).select(F.col("id").alias("trip_id"), "boat_id")
+    anglers = t.users.filter(F.col("role") == "angler").select(F.col("id").alias("angler_id"))
+    viewers = (t.bookings.join(anglers, "angler_id", "left_semi")
+               .join(t.trips.select(F.col("id").alias("trip_id"), "boat_id"), "trip_id")
+               .groupBy("boat_id", "angler_id")
+               .agg(F.array_sort(F.collect_set(F.when(
+                   F.col("status").isin(*reports.ACTIVE_BOOKING), F.col("trip_id")))).alias("_held")))
+    open_sets = open_ids.groupBy("boat_id").agg(F.collect_set("trip_id").alias("_open"))
+    viewers = (viewers.join(open_sets, "boat_id", "left")
+               .select("boat_id", "angler_id", F.array_intersect(
+                   "_held", F.coalesce("_open", F.array().cast("array<bigint>"))).alias("booked")))
+    viewers = _ordered(viewers, [F.col("angler_id")], [F.col("angler_id"), F.col("booked")],
+                       "offers")
     out = profile.withColumnRenamed("id", "boat_id")
     for part, name in ((images, "images"), (points, "boarding_points"), (areas, "areas"),
                        (catches, "catches"), (trips, "open_trips"), (viewers, "offers")):
