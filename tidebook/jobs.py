@@ -8,13 +8,13 @@ uses when nobody supplies a value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidebook.operators import (
     announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
 )
-from tidebook.plans import details
-from tidebook.session import checkpoint_dir
+from tidebook.plans import announcement_import, details, form_posts
+from tidebook.session import checkpoint_dir, materialize
 from tidebook.sources import quality, schemas, snapshot, typed
 from tidebook.sources.tables import load, table_path
 from tidebook.streaming import announcements as stream_announcement_drafts
@@ -467,3 +467,32 @@ def stream_announcements(spark: SparkSession, path: str,
 def boat_details(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
     """Nested detail record for every boat (see :mod:`tidebook.plans.details`)."""
     return details.boat_details(load(spark, path), as_of)
+
+
+def apply_form_posts(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Apply every form post, publish the new tables as a snapshot, return the report.
+
+    The snapshot goes under ``root`` (default: a ``snapshots`` folder in the
+    shared checkpoint folder) and the report of rejected posts beside it.
+    """
+    result = form_posts.apply_form_posts(load(spark, path))
+    report = materialize(result.report)
+    base = root or _snapshot_root(spark)
+    if base is not None:
+        snap_id = snapshot.new_snapshot_id()
+        snapshot.write_snapshot(spark, {n: result.tables[n] for n in schemas.MARKETPLACE}, base,
+                                snap_id)
+        report.filter(F.col("reason") != "ok").write.mode("errorifexists").parquet(
+            f"{base.rstrip('/')}/{snap_id}/_rejects")
+    return report
+
+
+def import_announcements(spark: SparkSession, path: str,
+                         year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """Extract, review and save every announcement; the per-announcement report."""
+    return announcement_import.import_announcements(load(spark, path), year).report
+
+
+def _snapshot_root(spark: SparkSession):
+    base = checkpoint_dir(spark)
+    return None if base is None else base.rstrip("/") + "/snapshots"

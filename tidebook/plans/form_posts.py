@@ -1,0 +1,108 @@
+"""Apply the whole form-post log: every route, validated, in bulk.
+
+Routes are applied in stages, each stage seeing the tables the previous
+ones produced (each stage's output is materialized, so plans stay small
+and a lost executor never reruns earlier stages): sign-ups, boat creation and saved imports (which create
+boats), boat edits, gallery, boarding points, areas, catches, sailings,
+and finally boat deletions.  Deletions are decided before the other
+stages so that a post aimed at a boat deleted at an earlier seq is
+refused as ``not_found``, as it would be in seq order, and rows added to
+the boat before its deletion go with it.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, functions as F
+
+from tidebook.operators import changes, imports
+from tidebook.operators.changes import ChangeResult
+from tidebook.session import materialize
+
+BOAT_ROUTES = ("boat_update", "boarding_point_add", "area_add", "catch_add", "image_upload",
+               "image_cover", "trip_publish")
+
+
+def _route_report(report: DataFrame, route: str) -> DataFrame:
+    return report.select("seq", F.lit(route).alias("route"), "reason")
+
+
+def apply_form_posts(t) -> ChangeResult:
+    """All routes of ``t.form_posts`` applied to ``t``; report is (seq, route, reason)."""
+    posts = t.form_posts
+    reports = []
+    tables = {n: t[n] for n in ("users", "boats", "boat_images", "boarding_points",
+                                "boat_areas", "trips", "catches", "bookings")}
+
+    def take(result, route=None, names=None):
+        for name in names or list(result.tables):
+            tables[name] = materialize(result.tables[name])
+        reports.append(result.report if route is None else _route_report(result.report, route))
+
+    take(changes.register_users(posts, tables["users"]), "register")
+    take(changes.create_boats(posts, tables["users"], tables["boats"]), "boat_create")
+
+    # Deletions are decided against the boats as created, before other
+    # stages, and their seq bounds every later post on the same boat.
+    children = {n: tables[n] for n in changes.BOAT_CHILD_TABLES}
+    deletion = changes.delete_boats(posts, tables["users"], tables["boats"], children,
+                                    tables["bookings"])
+    deleted = materialize(deletion.report)
+    reports.append(_route_report(deleted, "boat_delete"))
+    gone = (deleted.filter(F.col("reason") == "ok")
+            .join(posts.select("seq", "target_id"), "seq")
+            .select(F.col("target_id").alias("_gone_boat"), F.col("seq").alias("_gone_at")))
+    too_late = (posts.filter(F.col("route").isin(*BOAT_ROUTES))
+                .join(gone, F.col("target_id") == F.col("_gone_boat"))
+                .filter(F.col("seq") > F.col("_gone_at")).select("seq"))
+    gone = materialize(gone)
+    reports.append(posts.join(too_late, "seq", "left_semi")
+                   .select("seq", "route", F.lit("not_found").alias("reason")))
+    live = materialize(posts.join(too_late, "seq", "left_anti"))
+
+    drafts = imports.drafts_from_posts(live)
+    take(imports.save_imports(drafts, tables["users"], tables["boats"],
+                              tables["boarding_points"], tables["trips"]), "import_save")
+
+    steps = [
+        ("boat_update", lambda: changes.update_boats(live, tables["users"], tables["boats"])),
+        ("image_upload", lambda: changes.add_images(live, tables["users"], tables["boats"],
+                                                    tables["boat_images"])),
+        ("image_cover", lambda: changes.set_covers(live, tables["users"], tables["boats"],
+                                                   tables["boat_images"])),
+        ("image_delete", lambda: changes.delete_images(live, tables["users"], tables["boats"],
+                                                       tables["boat_images"])),
+        ("boarding_point_add", lambda: changes.add_boarding_points(
+            live, tables["users"], tables["boats"], tables["boarding_points"])),
+        ("area_add", lambda: changes.add_areas(live, tables["users"], tables["boats"],
+                                               tables["boat_areas"])),
+        ("catch_add", lambda: changes.add_catches(live, tables["users"], tables["boats"],
+                                                  tables["catches"])),
+        ("child_delete", lambda: changes.delete_children(
+            live, tables["users"], tables["boats"],
+            {n: tables[n] for n in ("boarding_points", "boat_areas", "catches")})),
+        ("trip_publish", lambda: changes.publish_trips(live, tables["users"], tables["boats"],
+                                                       tables["trips"])),
+    ]
+    for route, step in steps:
+        result = step()
+        if route == "child_delete":
+            result.report = (result.report.join(live.select("seq", "route"), "seq")
+                             .select("seq", "route", "reason"))
+            take(result)
+        else:
+            take(result, route)
+
+    removed = gone.select(F.col("_gone_boat").alias("id"))
+    tables["boats"] = tables["boats"].join(removed, "id", "left_anti")
+    for name in changes.BOAT_CHILD_TABLES:
+        tables[name] = tables[name].join(removed.withColumnRenamed("id", "boat_id"), "boat_id",
+                                         "left_anti")
+    known = set(changes.CHILD_ROUTES) | {"register", "boat_create", "boat_delete", "import_save",
+                                         "boat_update", "image_upload", "image_cover",
+                                         "image_delete", "boarding_point_add", "area_add",
+                                         "catch_add", "trip_publish"}
+    reports.append(posts.filter(~F.col("route").isin(*known))
+                   .select("seq", "route", F.lit("bad_value").alias("reason")))
+    return ChangeResult(tables, reduce(DataFrame.unionByName, reports))

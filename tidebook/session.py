@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,15 +49,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
+    """Compute ``df`` once for several consumers, and cut its lineage.
 
-    With a shared checkpoint folder the result is written there and the
-    lineage is cut, so a lost executor never forces the upstream work to
-    rerun.  Without one the result is persisted to memory and disk, which
-    still survives executor loss by recomputation.
+    With a shared checkpoint folder the result is written there as Parquet
+    (one job; an RDD checkpoint would compute it twice) and read back, so
+    a lost executor never forces upstream work to rerun and later plans
+    stay small.  Without one the result is persisted to memory and disk,
+    which still survives executor loss by recomputation.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    base = checkpoint_dir(df.sparkSession)
+    if base:
+        path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
