@@ -75,3 +75,31 @@ def test_announcement_stream_equals_batch(spark):
     from tidebook.operators.imports import draft_imports
     want = draft_imports(announcements.extract_announcements(kept))
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_ledger_stream_equals_batch_across_restart(spark):
+    from tidebook.operators import ledger
+    from tidebook.sources.tables import Tables
+    from tidebook.streaming import ledger_stream
+
+    from .test_ledger import scenario
+
+    trips, boats, bookings, users, cmds = scenario(spark)
+    want = sorted(tuple(r) for r in ledger.replay(trips, boats, bookings, users, cmds)
+                  .outcomes.drop("action").collect())
+    t = Tables(spark, None, {"trips": trips, "boats": boats, "bookings": bookings, "users": users})
+    base = tempfile.mkdtemp(prefix="ledger-")
+    source, sink, ckpt = (os.path.join(base, n) for n in ("in", "out", "ckpt"))
+    staging = os.path.join(base, "staging")
+    write_parts(cmds, staging, "seq", 5)
+    os.makedirs(source)
+    for i, part in enumerate(sorted(os.listdir(staging))):
+        for f in os.listdir(os.path.join(staging, part)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staging, part, f), os.path.join(source, f"{i:03d}-{f}"))
+        if i == 2:
+            drain(ledger_stream.run_ledger_stream(spark, source, t, sink, ckpt))
+    drain(ledger_stream.run_ledger_stream(spark, source, t, sink, ckpt))
+    got = sorted(tuple(r) for r in spark.read.schema(ledger_stream.OUTPUT).parquet(sink)
+                 .drop("action").collect())
+    assert got == want

@@ -19,7 +19,7 @@ from tidebook.sources import quality, schemas, snapshot, typed
 from tidebook.sources.tables import load, table_path
 from tidebook.streaming import announcements as stream_announcement_drafts
 from tidebook.streaming import common as stream_common
-from tidebook.streaming import late_arrivals
+from tidebook.streaming import late_arrivals, ledger_stream
 
 # Default parameters for the search filters that always need a value.
 DEFAULT_KEYWORD = "號"
@@ -496,3 +496,12 @@ def import_announcements(spark: SparkSession, path: str,
 def _snapshot_root(spark: SparkSession):
     base = checkpoint_dir(spark)
     return None if base is None else base.rstrip("/") + "/snapshots"
+
+
+def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger outcomes produced by the streaming ledger over the command log."""
+    folder = stream_common.run_folder(spark, "ledger")
+    stream_common.drain(ledger_stream.run_ledger_stream(
+        spark, table_path(path, "ledger_commands"), load(spark, path), folder + "/out",
+        folder + "/checkpoint"))
+    return stream_common.read_sink(spark, folder + "/out", ledger_stream.OUTPUT)
