@@ -94,9 +94,9 @@ def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
     out = []
     for values in pdf.itertuples(index=False, name=None):
         row = {n: _none(v) for n, v in zip(names, values)}
-        for n in ("seq", "t_id", "t_boat_id", "t_available_seats", "t_min_people", "t_created_us",
-                  "t_captain_id", "b_id", "b_trip_id", "b_angler_id", "b_seats", "b_created_us",
-                  "c_actor_id", "c_booking_id", "c_trip_id", "c_seats", "c_ts_us", "seed_angler"):
+        for n in ("seq", "t_id", "t_available_seats", "t_captain_id", "b_id", "b_trip_id",
+                  "b_angler_id", "b_seats", "c_actor_id", "c_booking_id", "c_trip_id", "c_seats",
+                  "seed_angler"):
             if row.get(n) is not None:
                 row[n] = int(row[n])
         if sailing.last_seq is not None and row["seq"] <= sailing.last_seq:
@@ -120,20 +120,13 @@ def seeded_commands(commands: DataFrame, trips: DataFrame, boats: DataFrame,
     stored = bookings.select(
         F.col("id").alias("booking_id"), F.col("id").alias("b_id"),
         F.col("trip_id").alias("b_trip_id"), F.col("angler_id").alias("b_angler_id"),
-        F.col("seats_booked").alias("b_seats"), F.col("contact_phone").alias("b_phone"),
-        F.col("remark").alias("b_remark"), F.col("status").alias("b_status"),
-        F.unix_micros("created_at").alias("b_created_us"))
+        F.col("seats_booked").alias("b_seats"), F.col("status").alias("b_status"))
     captains = boats.select(F.col("id").alias("boat_id"), F.col("captain_id").alias("t_captain_id"),
                             F.lit(True).alias("t_boat"))
     trip_rows = trips.join(captains, "boat_id", "left").select(
-        F.col("id").alias("key"), F.col("id").alias("t_id"), F.col("boat_id").alias("t_boat_id"),
-        F.col("depart_date").alias("t_depart_date"), F.col("depart_time").alias("t_depart_time"),
-        F.col("return_time").alias("t_return_time"),
-        F.col("available_seats").alias("t_available_seats"),
-        F.col("price_per_seat").alias("t_price"), F.col("status").alias("t_status"),
-        F.col("min_people").alias("t_min_people"), F.col("note").alias("t_note"),
-        F.unix_micros("created_at").alias("t_created_us"), "t_captain_id",
-        F.coalesce(F.col("t_boat"), F.lit(False)).alias("t_boat"))
+        F.col("id").alias("key"), F.col("id").alias("t_id"),
+        F.col("available_seats").alias("t_available_seats"), F.col("status").alias("t_status"),
+        "t_captain_id", F.coalesce(F.col("t_boat"), F.lit(False)).alias("t_boat"))
     counts = (bookings.filter(F.col("status").isin(*ACTIVE))
               .groupBy(F.col("trip_id").alias("key"), F.col("angler_id").alias("seed_angler"))
               .agg(F.count(F.lit(1)).alias("seed_active")))
@@ -150,8 +143,7 @@ def seeded_commands(commands: DataFrame, trips: DataFrame, boats: DataFrame,
         "key", "seq", F.col("action").alias("c_action"), F.col("actor_id").alias("c_actor_id"),
         "c_role", F.coalesce(F.col("c_user"), F.lit(False)).alias("c_user"),
         F.col("booking_id").alias("c_booking_id"), F.col("trip_id").alias("c_trip_id"),
-        F.col("seats").alias("c_seats"), F.col("contact_phone").alias("c_phone"),
-        F.col("remark").alias("c_remark"), F.unix_micros("ts").alias("c_ts_us"),
+        F.col("seats").alias("c_seats"),
         *[n for n, _ in TRIP_FIELDS], "t_captain_id", "t_boat",
         *[n for n, _ in BOOKING_FIELDS], "seed_angler", "seed_active")
 
