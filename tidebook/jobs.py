@@ -426,14 +426,10 @@ def write_snapshot(spark: SparkSession, path: str, root: str | None = None) -> D
     """Write the eight tables as a new published snapshot under ``root``.
 
     Without ``root`` the snapshot goes to a ``snapshots`` folder in the
-    session's shared checkpoint folder.
+    session's shared checkpoint folder, or in its warehouse folder.
     """
     t = load(spark, path)
-    if root is None:
-        base = checkpoint_dir(spark)
-        if base is None:
-            raise ValueError("write_snapshot needs a root folder or spark.checkpoint.dir")
-        root = base.rstrip("/") + "/snapshots"
+    root = root or _snapshot_root(spark)
     return snapshot.write_snapshot(spark, {n: t[n] for n in schemas.MARKETPLACE}, root)
 
 
@@ -455,7 +451,14 @@ def ledger_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_announcements(spark: SparkSession, path: str,
                          year: int = announcements.DEFAULT_YEAR) -> DataFrame:
-    """Import drafts written by the streaming extraction job, read back."""
+    """Import drafts written by the streaming extraction job, read back.
+
+    Without a shared checkpoint folder for the stream's sink and state, the
+    same drafts are computed as a batch.
+    """
+    if checkpoint_dir(spark) is None:
+        kept, _ = announcements.read_announcements(load(spark, path).announcements)
+        return imports.draft_imports(announcements.extract_announcements(kept, year))
     folder = stream_common.run_folder(spark, "announcement-drafts")
     stream_common.drain(stream_announcement_drafts.run_announcement_drafts(
         spark, table_path(path, "announcements"), folder + "/out", folder + "/checkpoint", year))
@@ -478,7 +481,7 @@ def apply_form_posts(spark: SparkSession, path: str, root: str | None = None) ->
     result = form_posts.apply_form_posts(load(spark, path))
     report = materialize(result.report)
     base = root or _snapshot_root(spark)
-    if base is not None:
+    if base:
         snap_id = snapshot.new_snapshot_id()
         snapshot.write_snapshot(spark, {n: result.tables[n] for n in schemas.MARKETPLACE}, base,
                                 snap_id)
@@ -493,13 +496,20 @@ def import_announcements(spark: SparkSession, path: str,
     return announcement_import.import_announcements(load(spark, path), year).report
 
 
-def _snapshot_root(spark: SparkSession):
-    base = checkpoint_dir(spark)
-    return None if base is None else base.rstrip("/") + "/snapshots"
+def _snapshot_root(spark: SparkSession) -> str:
+    """Where snapshots go by default: the shared checkpoint folder, else the warehouse."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/snapshots"
 
 
 def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger outcomes produced by the streaming ledger over the command log."""
+    """Ledger outcomes produced by the streaming ledger over the command log.
+
+    Without a shared checkpoint folder for the stream's state, the batch
+    replay gives the same outcomes.
+    """
+    if checkpoint_dir(spark) is None:
+        return replay_ledger(spark, path)
     folder = stream_common.run_folder(spark, "ledger")
     stream_common.drain(ledger_stream.run_ledger_stream(
         spark, table_path(path, "ledger_commands"), load(spark, path), folder + "/out",
