@@ -4,7 +4,9 @@
 task.  :func:`global_position` instead cuts the rows into contiguous ranges
 of the leading sort key (approximate quantiles), numbers rows inside each
 range with a partitioned window and adds the count of all earlier ranges.
-Only the per-range counts, at most ``max_ranges`` rows, are broadcast.
+Only the per-range counts, at most ``MAX_RANGES`` numbers, reach the driver,
+and they enter the final plan as literals.  Up to ``ROWS_PER_RANGE`` rows
+form a single range.
 """
 
 from __future__ import annotations
@@ -51,13 +53,17 @@ def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
         else:
             bucket = F.size(F.filter(bounds, lambda b: b < F.col("_lead")))
     keyed = keyed.withColumn("_range", bucket)
-    counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
-    return (keyed.withColumn("_local", local)
-            .join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_lead", "_range", "_local", "_offset"))
+    if ranges == 1:
+        offset = F.lit(0)
+    else:
+        # Rows per range (at most MAX_RANGES numbers) turned into literal
+        # offsets, so the final plan reads its input once.
+        sizes = dict(keyed.groupBy("_range").count().collect())
+        running, starts = 0, []
+        for r in sorted(sizes):
+            starts += [F.lit(r), F.lit(running)]
+            running += sizes[r]
+        offset = F.element_at(F.create_map(*starts), F.col("_range"))
+    return (keyed.withColumn(name, (offset + local).cast("int"))
+            .drop("_lead", "_range"))
