@@ -35,19 +35,14 @@ def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
     arrange by mapping nulls to a sentinel.
     """
     keyed = df.withColumn("_lead", lead_key.cast("double"))
-    # One pass gives the row count and candidate cut points; the count then
-    # decides how many of the cuts to use.
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    stats = keyed.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("_lead", probs, 2000).alias("cuts")).first()
-    total = stats["n"]
+    total = keyed.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(total / rows_per_range)))
     if ranges == 1:
         bucket = F.lit(0)
     else:
-        step = MAX_RANGES // ranges
-        cuts = sorted(set(float(c) for c in stats["cuts"][step - 1::step] if c is not None))
-        bounds = F.array(*[F.lit(c) for c in cuts])
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = sorted(set(c for c in keyed.approxQuantile("_lead", probs, 0.0005)))
+        bounds = F.array(*[F.lit(float(c)) for c in cuts])
         if lead_descending:
             bucket = F.size(F.filter(bounds, lambda b: b > F.col("_lead")))
         else:
