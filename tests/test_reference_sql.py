@@ -60,3 +60,36 @@ def test_matches_reference_sql_on_odd_rows(spark, con, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("sort", ["date_asc", "price_asc", "price_desc", "seats_desc", "bogus", None])
+def test_sort_keys(spark, sf_dir, con, sort):
+    from tidebook.operators import search as s
+    assert_same(jobs.sort_cards(spark, sf_dir, sort=sort), con, s.sort_cards_sql(sort))
+
+
+# Keyword probes: Han text, a LIKE wildcard, an underscore, ASCII case folding,
+# a literal backslash, and full-width Latin that must not fold.
+@pytest.mark.parametrize("q", ["號", "%", "_", "WA", "a\\b", "ＷＡ", "海 "])
+def test_keyword_like_semantics(spark, sf_dir, con, q):
+    assert_same(jobs.filter_keyword(spark, sf_dir, q=q), con, search.keyword_sql(q))
+
+
+@pytest.mark.parametrize("bounds", [("2026-07-01", None), (None, "2026-07-01"),
+                                    ("2026-06-15", "2026-06-30")])
+def test_next_date_bounds(spark, sf_dir, con, bounds):
+    lo, hi = bounds
+    assert_same(jobs.filter_next_date(spark, sf_dir, date_from=lo, date_to=hi), con,
+                search.next_date_sql(lo, hi))
+
+
+@pytest.mark.parametrize("bounds", [(500, 1200), (None, 800), (1500, None)])
+def test_next_price_bounds(spark, sf_dir, con, bounds):
+    lo, hi = bounds
+    assert_same(jobs.filter_next_price(spark, sf_dir, price_min=lo, price_max=hi), con,
+                search.next_price_sql(lo, hi))
+
+
+@pytest.mark.parametrize("port", ["碼頭", "灣", "%"])
+def test_port_filter(spark, sf_dir, con, port):
+    assert_same(jobs.filter_port(spark, sf_dir, port=port), con, search.port_sql(port))

@@ -270,6 +270,24 @@ SELECT CAST(row_number() OVER (ORDER BY next_date, next_price, id) AS INTEGER) A
 FROM cards
 """
 
+_SORT_ORDER_SQL = {
+    "date_asc": "next_date, next_price, id",
+    "price_asc": "next_price, id",
+    "price_desc": "next_price DESC, id",
+    "seats_desc": "total_seats DESC, id",
+}
+
+
+def sort_cards_sql(sort) -> str:
+    order = _SORT_ORDER_SQL.get(sort, _SORT_ORDER_SQL["date_asc"])
+    return f"""
+WITH {_CARDS_CTE}
+SELECT id, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position,
+       next_date, next_price, total_seats
+FROM cards
+"""
+
+
 SORT_CARDS_SQL = f"""
 WITH {_CARDS_CTE}
 SELECT id, CAST(row_number() OVER (ORDER BY next_date, next_price, id) AS INTEGER) AS position,
