@@ -163,10 +163,16 @@ def child_lists(boat_images: DataFrame, boat_areas: DataFrame, catches: DataFram
                              [F.col("sort_order").asc(), F.col("id").asc()])))
 
 
-def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None) -> DataFrame:
-    """Each captain's boats as an (id, name) pick list in id order."""
+def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
+                  full_rows: bool = False) -> DataFrame:
+    """Each captain's boats: an (id, name) pick list in id order, or with
+    ``full_rows`` every boat column, newest boat first (ties by higher id)."""
     captains = users.filter(F.col("role") == "captain").select(F.col("id").alias("captain_id"))
     rows = _maybe(boats, "captain_id", captain_id).join(captains, "captain_id", "left_semi")
+    if full_rows:
+        pos = position_within(["captain_id"], [F.col("created_at").desc(), F.col("id").desc()])
+        return rows.select("captain_id", pos.alias("position"), *[c for c in boats.columns
+                                                                 if c != "captain_id"])
     return rows.select("captain_id",
                        position_within(["captain_id"], [F.col("id").asc()]).alias("position"),
                        F.col("id").alias("boat_id"), "name")

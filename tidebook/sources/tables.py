@@ -55,3 +55,42 @@ class Tables:
 
 def load(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_log(spark: SparkSession, path: str, name: str, fmt: str = "json") -> DataFrame:
+    """A command log or form-post log stored as JSON lines or CSV.
+
+    Fields are read with the log's declared schema; a line that does not
+    fit is kept with its raw text in ``_corrupt_record`` (and nulls
+    elsewhere) instead of failing the job or vanishing, so it can be
+    reported as rejected.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType(schemas.ALL[name].fields + [StructField(CORRUPT, StringType(), True)])
+    reader = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", CORRUPT))
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").option("multiLine", "true").csv(path)
+    raise ValueError(f"unsupported log format: {fmt}")
+
+
+def read_announcement_files(spark: SparkSession, path: str) -> DataFrame:
+    """Announcements stored as text files, one announcement per file.
+
+    Each file is read whole (``wholetext``), so multi-line texts stay one
+    row; ``doc_id`` is a 64-bit hash of the file's path and ``received_at``
+    its modification time.
+    """
+    from pyspark.sql import functions as F
+
+    texts = (spark.read.text(path, wholetext=True)
+             .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_modification_time").alias("received_at")))
+    return texts.select(F.xxhash64("_path").alias("doc_id"),
+                        F.lit(None).cast("long").alias("actor_id"), "text", "received_at")
