@@ -93,3 +93,29 @@ def test_next_price_bounds(spark, sf_dir, con, bounds):
 @pytest.mark.parametrize("port", ["碼頭", "灣", "%"])
 def test_port_filter(spark, sf_dir, con, port):
     assert_same(jobs.filter_port(spark, sf_dir, port=port), con, search.port_sql(port))
+
+
+def more_cases():
+    from tidebook.operators import announcements as ann
+    from tidebook.operators import guards
+    from tidebook.sources import typed
+    from tidebook.streaming import late_arrivals
+    return {
+        "facility_tags": (jobs.facility_tags, reports.FACILITY_TAGS_SQL),
+        "resolve_fallbacks": (jobs.resolve_fallbacks, reports.RESOLVE_FALLBACKS_SQL),
+        "filter_by_role": (jobs.filter_by_role, guards.FILTER_BY_ROLE_SQL),
+        "read_announcements": (jobs.read_announcements, ann.READ_ANNOUNCEMENTS_SQL),
+        "clean_text": (jobs.clean_text, ann.CLEAN_TEXT_SQL),
+        "extract_price": (jobs.extract_price, ann.EXTRACT_PRICE_SQL),
+        "extract_facilities": (jobs.extract_facilities, ann.EXTRACT_FACILITIES_SQL),
+        "extract_contacts": (jobs.extract_contacts, ann.EXTRACT_CONTACTS_SQL),
+        "classify_trip_status": (jobs.classify_trip_status, ann.CLASSIFY_TRIP_STATUS_SQL),
+        "ledger_late_arrivals": (jobs.ledger_late_arrivals, late_arrivals.LATE_ARRIVALS_SQL),
+        "load_tables": (jobs.load_tables, typed.LOAD_TABLES_SQL),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(more_cases()))
+def test_more_reference_sql(spark, sf_dir, con, name):
+    job, sql = more_cases()[name]
+    assert_same(job(spark, sf_dir), con, sql)

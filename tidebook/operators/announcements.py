@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidebook.session import spread
-from tidebook.functions.text import WS, WS_CHARS, clean_text, first_match, is_blank, trim_ws
+from tidebook.functions.text import (
+    STRIP_CLASS, WS, WS_CHARS, clean_text, first_match, is_blank, trim_ws,
+)
 
 DEFAULT_YEAR = 2026
 
@@ -322,3 +324,59 @@ def extract_announcements(announcements: DataFrame, year: int = DEFAULT_YEAR, po
         boarding_points_of(clean, ports).alias("boarding_points"),
         contacts_of(clean).alias("contacts"),
         trips_of(F.col("text"), year).alias("trips"))
+
+
+# Reference SQL (DuckDB, RE2 regular expressions), used by the tests.
+def _clean_sql(col: str) -> str:
+    return (f"regexp_replace(translate(regexp_replace({col}, '{STRIP_CLASS}', '', 'g'), "
+            f"'（）', '()'), '^{WS}+|{WS}+\\z', '', 'g')")
+
+READ_ANNOUNCEMENTS_SQL = f"""
+SELECT doc_id, actor_id, text, received_at FROM announcements
+WHERE text IS NOT NULL AND regexp_replace(text, '^{WS}+|{WS}+\\z', '', 'g') <> ''
+"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT doc_id, {_clean_sql('text')} AS text FROM announcements WHERE text IS NOT NULL
+"""
+
+EXTRACT_PRICE_SQL = f"""
+SELECT doc_id, CAST(coalesce(nullif(regexp_extract(text, '{PRICE_AFTER_MARK}', 1), ''),
+                             nullif(regexp_extract(text, '{PRICE_PER_SEAT}', 1), '')) AS DOUBLE)
+       AS price_per_seat
+FROM announcements WHERE text IS NOT NULL
+"""
+
+_TERMS_SQL = ", ".join(f"'{t}'" for t in DEFAULT_FACILITY_TERMS)
+
+EXTRACT_FACILITIES_SQL = f"""
+WITH c AS (SELECT doc_id, {_clean_sql('text')} AS clean FROM announcements
+           WHERE text IS NOT NULL)
+SELECT doc_id, nullif(array_to_string(list_filter([{_TERMS_SQL}], lambda t: contains(clean, t)),
+                                      ','), '') AS facilities
+FROM c
+"""
+
+EXTRACT_CONTACTS_SQL = f"""
+WITH c AS (SELECT doc_id, {_clean_sql('text')} AS clean FROM announcements
+           WHERE text IS NOT NULL)
+SELECT doc_id, nullif(regexp_extract(clean, '{WHATSAPP}', 0), '') AS whatsapp_link,
+       nullif(regexp_extract(clean, '{WECHAT}', 1), '') AS wechat,
+       nullif(regexp_extract(clean, '{PHONE}', 0), '') AS contact_phone
+FROM c
+"""
+
+CLASSIFY_TRIP_STATUS_SQL = f"""
+WITH l AS (
+  SELECT doc_id, unnest(range(0, len(lines))) AS line_no, unnest(lines) AS line
+  FROM (SELECT doc_id, string_split(text, chr(10)) AS lines FROM announcements
+        WHERE text IS NOT NULL)
+), c AS (SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, {_clean_sql('line')} AS clean
+         FROM l)
+SELECT doc_id, line_no,
+       CASE WHEN regexp_matches(clean, '{STATUS_RECRUITING}') THEN 'recruiting'
+            WHEN regexp_matches(clean, '{STATUS_FULL}') THEN 'full'
+            WHEN regexp_matches(clean, '{STATUS_CONFIRMED}') THEN 'confirmed'
+            ELSE 'recruiting' END AS status
+FROM c WHERE clean <> ''
+"""

@@ -107,3 +107,31 @@ def filter_owned(form_posts: DataFrame, ledger_commands: DataFrame, boats: DataF
     owned = F.coalesce(F.col("resolved") & (F.col("_owner") == F.col("actor_id")), F.lit(False))
     return rows.select("source", "seq", "boat_id", owned.alias("owned"),
                        F.when(owned, "ok").otherwise("not_found").alias("reason"))
+
+
+def _in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+FILTER_BY_ROLE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT 'ledger' AS source, seq, actor_id, action FROM ledger_commands
+  UNION ALL
+  SELECT 'form', seq, actor_id, route FROM form_posts
+), r AS (
+  SELECT c.*, u.role, u.id IS NOT NULL AS is_user
+  FROM c LEFT JOIN users u ON u.id = c.actor_id
+), d AS (
+  SELECT *, coalesce(CASE
+      WHEN source = 'form' AND action = 'register' THEN true
+      WHEN source = 'ledger' AND action = 'submit' THEN role = 'angler'
+      WHEN source = 'ledger' AND action = 'cancel' THEN is_user
+      WHEN source = 'ledger' AND action IN ({_in(ACTIONS)}) THEN role = 'captain'
+      WHEN source = 'form' AND action IN ({_in(FORM_ROUTES)}) THEN role = 'captain'
+      ELSE false END, false) AS accepted
+  FROM r
+)
+SELECT source, seq, actor_id, action, accepted,
+       CASE WHEN accepted THEN 'ok' ELSE 'wrong_role' END AS reason
+FROM d
+"""

@@ -388,3 +388,33 @@ SELECT *, CASE WHEN available_seats < 0 THEN 'negative_seats'
                WHEN available_seats + held_seats > boat_seats THEN 'over_capacity' END AS issue
 FROM r WHERE available_seats < 0 OR available_seats + held_seats > boat_seats
 """
+
+# White space as a regex class (JavaScript's \s), shared with the SQL below.
+_WS = ("[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+       "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]")
+
+FACILITY_TAGS_SQL = f"""
+WITH s AS (
+  SELECT id AS boat_id,
+         list_filter(list_transform(regexp_split_to_array(facilities, '[,，]'),
+                                    lambda x: regexp_replace(x, '^{_WS}+|{_WS}+\\z', '', 'g')),
+                     lambda x: x <> '') AS tags
+  FROM boats WHERE facilities IS NOT NULL
+)
+SELECT boat_id, CAST(unnest(range(0, len(tags))) AS INTEGER) AS position, unnest(tags) AS tag
+FROM s WHERE len(tags) > 0
+"""
+
+RESOLVE_FALLBACKS_SQL = """
+SELECT b.id AS boat_id,
+       CASE WHEN b.target_fish IS NOT NULL AND b.target_fish <> '' THEN b.target_fish
+            ELSE '混合' END AS fish_label,
+       CASE WHEN b.meeting_port IS NOT NULL AND b.meeting_port <> '' THEN b.meeting_port
+            ELSE '待定' END AS port_label,
+       CASE WHEN p.names IS NOT NULL THEN p.names
+            WHEN b.meeting_port IS NOT NULL AND b.meeting_port <> '' THEN [b.meeting_port]
+            ELSE CAST([] AS VARCHAR[]) END AS boarding_places
+FROM boats b LEFT JOIN (
+  SELECT boat_id, list(name ORDER BY sort_order, id) AS names FROM boarding_points GROUP BY boat_id
+) p ON p.boat_id = b.id
+"""

@@ -51,3 +51,24 @@ def load_report(spark: SparkSession, path: str) -> DataFrame:
                              kept.cast("long").alias("rows_kept"),
                              bad.cast("long").alias("bad_dates")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for name in schemas.ALL:
+        kept = (f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name}))" if name in REDELIVERED
+                else "COUNT(*)")
+        if name in DATE_COLUMNS:
+            c = DATE_COLUMNS[name]
+            bad = (f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce("
+                   f"regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+                   f"try_strptime({c}, '%Y-%m-%d') IS NOT NULL, false))")
+        else:
+            bad = "0"
+        parts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+                     f"CAST({kept} AS BIGINT) AS rows_kept, CAST({bad} AS BIGINT) AS bad_dates "
+                     f"FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_TABLES_SQL = _load_report_sql()

@@ -86,3 +86,12 @@ def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: s
     return (late_arrival_stream(stream).writeStream.format("parquet")
             .option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
+
+
+LATE_ARRIVALS_SQL = """
+WITH c AS (SELECT DISTINCT seq, trip_id, ts, received_at FROM ledger_commands)
+SELECT seq, trip_id, ts, received_at, epoch_us(received_at) - epoch_us(ts) AS delay_us,
+       EXISTS (SELECT 1 FROM c o WHERE o.trip_id = c.trip_id AND o.seq > c.seq
+               AND o.received_at < c.received_at) AS late
+FROM c
+"""
