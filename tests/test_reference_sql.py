@@ -119,3 +119,31 @@ def more_cases():
 def test_more_reference_sql(spark, sf_dir, con, name):
     job, sql = more_cases()[name]
     assert_same(job(spark, sf_dir), con, sql)
+
+
+def extra_cases():
+    from tidebook.operators import announcements as ann
+    from tidebook.operators import changes, guards
+    return {
+        "extract_boat_name": (jobs.extract_boat_name, ann.EXTRACT_BOAT_NAME_SQL),
+        "extract_inclusions": (jobs.extract_inclusions, ann.EXTRACT_INCLUSIONS_SQL),
+        "extract_times": (jobs.extract_times, ann.EXTRACT_TIMES_SQL),
+        "normalize_fields": (jobs.normalize_fields, changes.NORMALIZE_FIELDS_SQL),
+        "filter_owned": (jobs.filter_owned, guards.FILTER_OWNED_SQL),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(extra_cases()))
+def test_extra_reference_sql(spark, sf_dir, con, name):
+    job, sql = extra_cases()[name]
+    assert_same(job(spark, sf_dir), con, sql)
+
+
+@pytest.mark.parametrize("name", ["normalize_fields", "filter_owned", "extract_times",
+                                  "filter_by_role", "facility_tags", "load_tables",
+                                  "classify_trip_status", "resolve_fallbacks"])
+def test_odd_rows_more(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = {**more_cases(), **extra_cases()}[name]
+    assert_same(job(spark, odd), duck(odd), sql)

@@ -380,3 +380,39 @@ SELECT doc_id, line_no,
             ELSE 'recruiting' END AS status
 FROM c WHERE clean <> ''
 """
+
+EXTRACT_BOAT_NAME_SQL = f"""
+SELECT doc_id, CASE
+    WHEN regexp_matches(text, '{NAME_LABEL}')
+      THEN regexp_replace(regexp_extract(text, '{NAME_LABEL}', 1), '船\\z', '')
+    WHEN regexp_matches(text, '{NAME_NUMBERED}') THEN regexp_extract(text, '{NAME_NUMBERED}', 0)
+    WHEN regexp_matches(text, '{NAME_BRACKETED}') THEN regexp_extract(text, '{NAME_BRACKETED}', 1)
+  END AS boat_name
+FROM announcements WHERE text IS NOT NULL
+"""
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WS}+|{WS}+\\z', '', 'g')"
+
+
+EXTRACT_INCLUSIONS_SQL = f"""
+WITH c AS (SELECT doc_id, {_clean_sql('text')} AS clean FROM announcements WHERE text IS NOT NULL)
+SELECT doc_id, CASE
+    WHEN regexp_matches(clean, '{INCLUDES_LABEL}')
+      THEN {_trim_sql(f"regexp_extract(clean, '{INCLUDES_LABEL}', 1)")}
+    WHEN regexp_matches(clean, '{INCLUDES_ITEM}')
+      THEN {_trim_sql(f"regexp_extract(clean, '{INCLUDES_ITEM}', 0)")}
+  END AS price_includes
+FROM c
+"""
+
+EXTRACT_TIMES_SQL = f"""
+WITH c AS (SELECT doc_id, {_clean_sql('text')} AS clean FROM announcements WHERE text IS NOT NULL)
+SELECT doc_id,
+  CASE WHEN regexp_matches(clean, '{TIMES}')
+       THEN {_trim_sql(f"replace(regexp_extract(clean, '{TIMES}', 1), '：', ':')")} END AS depart_time,
+  CASE WHEN regexp_matches(clean, '{TIMES}')
+       THEN {_trim_sql(f"replace(regexp_extract(clean, '{TIMES}', 2), '：', ':')")} END AS return_time
+FROM c
+"""

@@ -501,3 +501,42 @@ def delete_boats(form_posts, users, boats, children: dict, bookings) -> ChangeRe
     for name in BOAT_CHILD_TABLES:
         tables[name] = children[name].join(removed, "boat_id", "left_anti")
     return ChangeResult(tables, report)
+
+
+# Reference SQL (DuckDB), used by the tests.
+_SQL_WS = ("[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]")
+
+
+def _field_sql(name: str) -> str:
+    return f"CASE WHEN json_valid(body) THEN json_extract_string(body, '$.{name}') END"
+
+
+def _int_sql(expr: str) -> str:
+    return f"try_cast(nullif(regexp_extract({expr}, '^{_SQL_WS}*([+-]?[0-9]+)', 1), '') AS INTEGER)"
+
+
+def _float_sql(expr: str) -> str:
+    pattern = (f"^{_SQL_WS}*([+-]?(?:Infinity|(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
+               f"(?:[eE][+-]?[0-9]+)?))")
+    return f"try_cast(nullif(regexp_extract({expr}, '{pattern}', 1), '') AS DOUBLE)"
+
+
+def _normalize_sql() -> str:
+    cols = ["seq", f"{_field_sql('name')} AS name", f"{_field_sql('boat_type')} AS boat_type",
+            f"nullif({_float_sql(_field_sql('length_m'))}, 0) AS length_m",
+            f"{_int_sql(_field_sql('seats'))} AS seats"]
+    for text in ("meeting_port", "target_fish", "captain_experience", "contact_phone",
+                 "whatsapp_link", "wechat"):
+        cols.append(f"nullif({_field_sql(text)}, '') AS {text}")
+    cols += [f"nullif({_float_sql(_field_sql('price_per_seat'))}, 0) AS price_per_seat",
+             f"nullif({_field_sql('price_includes')}, '') AS price_includes",
+             f"nullif({_int_sql(_field_sql('charter_min_people'))}, 0) AS charter_min_people",
+             f"nullif({_field_sql('charter_note')}, '') AS charter_note",
+             f"nullif({_field_sql('facilities')}, '') AS facilities",
+             f"nullif({_field_sql('description')}, '') AS description"]
+    return ("SELECT " + ",\n       ".join(cols)
+            + "\nFROM form_posts WHERE route IN ('boat_create', 'boat_update')")
+
+
+NORMALIZE_FIELDS_SQL = _normalize_sql()

@@ -135,3 +135,38 @@ SELECT source, seq, actor_id, action, accepted,
        CASE WHEN accepted THEN 'ok' ELSE 'wrong_role' END AS reason
 FROM d
 """
+
+
+_SQL_WS = ("[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]")
+_CHILD_SQL = " ".join(
+    f"WHEN '{route}' THEN (SELECT boat_id FROM {table} x WHERE x.id = f.child_id)"
+    for route, table in CHILD_DELETE_ROUTES.items())
+
+FILTER_OWNED_SQL = f"""
+WITH f0 AS (
+  SELECT seq, actor_id, route, target_id,
+         regexp_replace(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.child_id') END,
+                        '^{_SQL_WS}+|{_SQL_WS}+\\z', '', 'g') AS raw
+  FROM form_posts WHERE route NOT IN ({_in(UNOWNED_ROUTES)})
+), f AS (
+  SELECT *, CASE WHEN regexp_full_match(raw, '[+-]?[0-9]+') THEN try_cast(raw AS BIGINT) END
+              AS child_id FROM f0
+), owned_by AS (
+  SELECT 'form' AS source, seq, actor_id,
+         CASE route {_CHILD_SQL} ELSE target_id END AS boat_id FROM f
+  UNION ALL
+  SELECT 'ledger', seq, actor_id,
+         CASE WHEN action IN ({_in(TRIP_ACTIONS)})
+              THEN (SELECT t.boat_id FROM trips t WHERE t.id = l.trip_id)
+              ELSE (SELECT t.boat_id FROM bookings b JOIN trips t ON t.id = b.trip_id
+                    WHERE b.id = l.booking_id) END
+  FROM (SELECT DISTINCT seq, actor_id, action, trip_id, booking_id FROM ledger_commands
+        WHERE action IN ('confirm', 'reject', 'complete', {_in(TRIP_ACTIONS)})) l
+)
+SELECT source, seq, boat_id,
+       coalesce((SELECT captain_id FROM boats b WHERE b.id = o.boat_id) = actor_id, false) AS owned,
+       CASE WHEN coalesce((SELECT captain_id FROM boats b WHERE b.id = o.boat_id) = actor_id, false)
+            THEN 'ok' ELSE 'not_found' END AS reason
+FROM owned_by o
+"""
