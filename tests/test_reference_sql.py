@@ -147,3 +147,30 @@ def test_odd_rows_more(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = {**more_cases(), **extra_cases()}[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def change_cases():
+    from tidebook.operators import changes, imports
+    return {
+        "register_users": (jobs.register_users, changes.REGISTER_USERS_SQL),
+        "create_boats": (jobs.create_boats, changes.CREATE_BOATS_SQL),
+        "publish_trips": (jobs.publish_trips, changes.PUBLISH_TRIPS_SQL),
+        "delete_children": (jobs.delete_children, changes.DELETE_CHILDREN_SQL),
+        "import_boarding_points": (jobs.import_boarding_points, imports.IMPORT_BOARDING_POINTS_SQL),
+        "import_trips": (jobs.import_trips, imports.IMPORT_TRIPS_SQL),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(change_cases()))
+def test_change_reference_sql(spark, sf_dir, con, name):
+    job, sql = change_cases()[name]
+    assert_same(job(spark, sf_dir), con, sql)
+
+
+@pytest.mark.parametrize("name", ["register_users", "publish_trips", "import_trips",
+                                  "import_boarding_points", "delete_children"])
+def test_odd_rows_changes(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = change_cases()[name]
+    assert_same(job(spark, odd), duck(odd), sql)

@@ -540,3 +540,118 @@ def _normalize_sql() -> str:
 
 
 NORMALIZE_FIELDS_SQL = _normalize_sql()
+
+
+def _present_sql(expr: str) -> str:
+    return f"coalesce({expr} <> '', false)"
+
+
+def _is_captain_sql(alias: str = "p") -> str:
+    return (f"coalesce((SELECT role FROM users u WHERE u.id = {alias}.actor_id) = 'captain', "
+            f"false)")
+
+
+def _owns_sql(alias: str = "p") -> str:
+    return (f"coalesce((SELECT captain_id FROM boats b WHERE b.id = {alias}.target_id) = "
+            f"{alias}.actor_id, false)")
+
+
+def _new_ids_sql(table: str, id_name: str) -> str:
+    return (f"CASE WHEN reason = 'ok' THEN (SELECT coalesce(MAX(id), 0) FROM {table}) + "
+            f"COUNT(*) FILTER (WHERE reason = 'ok') OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) "
+            f"END AS {id_name}")
+
+
+REGISTER_USERS_SQL = f"""
+WITH p AS (
+  SELECT seq, {_field_sql('username')} AS u, {_field_sql('password_hash')} AS h,
+         {_field_sql('name')} AS n, {_field_sql('role')} AS r FROM form_posts
+  WHERE route = 'register'
+), v AS (
+  SELECT *, {_present_sql('u')} AND {_present_sql('h')} AND {_present_sql('n')} AS complete,
+         coalesce(r IN ('captain', 'angler'), false) AS role_ok FROM p
+), firsts AS (SELECT u, MIN(seq) AS first_seq FROM v WHERE complete AND role_ok GROUP BY u),
+j AS (
+  SELECT seq, CASE WHEN NOT complete THEN 'missing_field' WHEN NOT role_ok THEN 'bad_value'
+                   WHEN u IN (SELECT username FROM users)
+                     OR seq <> (SELECT first_seq FROM firsts f WHERE f.u = v.u) THEN 'duplicate'
+                   ELSE 'ok' END AS reason
+  FROM v
+)
+SELECT seq, reason, {_new_ids_sql('users', 'user_id')} FROM j
+"""
+
+CREATE_BOATS_SQL = f"""
+WITH p AS (SELECT * FROM form_posts WHERE route = 'boat_create'),
+j AS (
+  SELECT seq, CASE WHEN NOT {_is_captain_sql()} THEN 'wrong_role'
+    WHEN NOT ({_present_sql(_field_sql('name'))} AND {_present_sql(_field_sql('boat_type'))}
+              AND {_present_sql(_field_sql('seats'))}) THEN 'missing_field'
+    WHEN NOT coalesce({_int_sql(_field_sql('seats'))} >= 1, false) THEN 'bad_value'
+    ELSE 'ok' END AS reason
+  FROM p
+)
+SELECT seq, reason, {_new_ids_sql('boats', 'boat_id')} FROM j
+"""
+
+_STRICT_DATE_SQL = ("coalesce(regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                    "AND try_strptime({d}, '%Y-%m-%d') IS NOT NULL, false)")
+
+PUBLISH_TRIPS_SQL = f"""
+WITH p AS (
+  SELECT seq, actor_id, target_id, {_field_sql('depart_date')} AS d,
+         {_field_sql('price_per_seat')} AS price, {_field_sql('available_seats')} AS seats_raw,
+         {_int_sql(_field_sql('available_seats'))} AS seats_n,
+         {_float_sql(_field_sql('price_per_seat'))} AS price_n,
+         {_int_sql(_field_sql('min_people'))} AS given_min
+  FROM form_posts WHERE route = 'trip_publish'
+), j AS (
+  SELECT p.*, b.seats AS boat_seats, b.charter_min_people AS boat_min,
+    CASE WHEN NOT {_is_captain_sql()} THEN 'wrong_role'
+         WHEN NOT {_owns_sql()} THEN 'not_found'
+         WHEN NOT ({_present_sql('d')} AND {_present_sql('price')} AND {_present_sql('seats_raw')})
+           THEN 'missing_field'
+         WHEN NOT (coalesce(seats_n >= 1, false) AND price_n IS NOT NULL
+                   AND {_STRICT_DATE_SQL.format(d='d')}) THEN 'bad_value'
+         WHEN NOT coalesce(seats_n <= b.seats, false) THEN 'over_capacity'
+         ELSE 'ok' END AS reason
+  FROM p LEFT JOIN boats b ON b.id = p.target_id
+)
+SELECT seq, reason, {_new_ids_sql('trips', 'trip_id')},
+       CASE WHEN reason = 'ok' THEN seats_n END AS available_seats,
+       CASE WHEN reason = 'ok' THEN CASE WHEN given_min > 0 THEN given_min ELSE boat_min END
+       END AS min_people
+FROM j
+"""
+
+
+def _delete_children_sql() -> str:
+    parts = []
+    for route, (kind, table) in CHILD_ROUTES.items():
+        raw = (f"regexp_replace({_field_sql('child_id')}, "
+               f"'^{_SQL_WS}+|{_SQL_WS}+\\z', '', 'g')")
+        parts.append(f"""
+SELECT seq, '{kind}' AS kind, actor_id,
+       CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') THEN try_cast({raw} AS BIGINT) END AS child_id,
+       {_is_captain_sql('form_posts')} AS captain, '{table}' AS tbl
+FROM form_posts WHERE route = '{route}'""")
+    union = "\nUNION ALL\n".join(parts)
+    owner = " ".join(
+        f"WHEN '{table}' THEN (SELECT b.captain_id FROM {table} x JOIN boats b "
+        f"ON b.id = x.boat_id WHERE x.id = c.child_id)"
+        for _, (_, table) in CHILD_ROUTES.items())
+    return f"""
+WITH c AS ({union}
+), e AS (
+  SELECT *, captain AND coalesce((CASE tbl {owner} END) = actor_id, false) AS eligible FROM c
+), f AS (SELECT tbl, child_id, MIN(seq) AS first_seq FROM e WHERE eligible GROUP BY tbl, child_id)
+SELECT seq, kind, child_id,
+       CASE WHEN NOT captain THEN 'wrong_role'
+            WHEN eligible AND seq = (SELECT first_seq FROM f WHERE f.tbl = e.tbl
+                                     AND f.child_id = e.child_id) THEN 'ok'
+            ELSE 'not_found' END AS reason
+FROM e
+"""
+
+
+DELETE_CHILDREN_SQL = _delete_children_sql()
