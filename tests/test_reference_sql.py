@@ -151,6 +151,7 @@ def test_odd_rows_more(spark, name):
 
 def change_cases():
     from tidebook.operators import changes, imports
+    from tidebook.sources import snapshot
     return {
         "register_users": (jobs.register_users, changes.REGISTER_USERS_SQL),
         "create_boats": (jobs.create_boats, changes.CREATE_BOATS_SQL),
@@ -158,6 +159,12 @@ def change_cases():
         "delete_children": (jobs.delete_children, changes.DELETE_CHILDREN_SQL),
         "import_boarding_points": (jobs.import_boarding_points, imports.IMPORT_BOARDING_POINTS_SQL),
         "import_trips": (jobs.import_trips, imports.IMPORT_TRIPS_SQL),
+        "add_boarding_points": (jobs.add_boarding_points, changes.ADD_BOARDING_POINTS_SQL),
+        "add_areas": (jobs.add_areas, changes.ADD_AREAS_SQL),
+        "update_boats": (jobs.update_boats, changes.UPDATE_BOATS_SQL),
+        "set_covers": (jobs.set_covers, changes.SET_COVERS_SQL),
+        "delete_boats": (jobs.delete_boats, changes.DELETE_BOATS_SQL),
+        "write_snapshot": (jobs.write_snapshot, snapshot.WRITE_SNAPSHOT_SQL),
     }
 
 

@@ -655,3 +655,92 @@ FROM e
 
 
 DELETE_CHILDREN_SQL = _delete_children_sql()
+
+
+ADD_BOARDING_POINTS_SQL = f"""
+WITH p AS (SELECT * FROM form_posts WHERE route = 'boarding_point_add'),
+j AS (
+  SELECT seq, coalesce({_int_sql(_field_sql('sort_order'))}, 0) AS so,
+    CASE WHEN NOT {_is_captain_sql()} THEN 'wrong_role' WHEN NOT {_owns_sql()} THEN 'not_found'
+         WHEN NOT {_present_sql(_field_sql('name'))} THEN 'missing_field' ELSE 'ok' END AS reason
+  FROM p
+)
+SELECT seq, reason, {_new_ids_sql('boarding_points', 'point_id')},
+       CASE WHEN reason = 'ok' THEN so END AS sort_order
+FROM j
+"""
+
+ADD_AREAS_SQL = f"""
+WITH p AS (SELECT *, {_float_sql(_field_sql('longitude'))} AS lng,
+                  {_float_sql(_field_sql('latitude'))} AS lat
+           FROM form_posts WHERE route = 'area_add'),
+j AS (
+  SELECT seq, lng, lat,
+    CASE WHEN NOT {_is_captain_sql()} THEN 'wrong_role' WHEN NOT {_owns_sql()} THEN 'not_found'
+         WHEN NOT ({_present_sql(_field_sql('name'))} AND {_present_sql(_field_sql('longitude'))}
+                   AND {_present_sql(_field_sql('latitude'))}) THEN 'missing_field'
+         WHEN lng IS NULL OR lat IS NULL THEN 'bad_value' ELSE 'ok' END AS reason
+  FROM p
+)
+SELECT seq, reason, {_new_ids_sql('boat_areas', 'area_id')},
+       CASE WHEN reason = 'ok' THEN lng END AS longitude,
+       CASE WHEN reason = 'ok' THEN lat END AS latitude
+FROM j
+"""
+
+UPDATE_BOATS_SQL = f"""
+WITH p AS (SELECT * FROM form_posts WHERE route = 'boat_update'),
+j AS (
+  SELECT seq, target_id, {_int_sql(_field_sql('seats'))} AS seats_n,
+    CASE WHEN NOT {_is_captain_sql()} THEN 'wrong_role' WHEN NOT {_owns_sql()} THEN 'not_found'
+         WHEN NOT ({_present_sql(_field_sql('name'))} AND {_present_sql(_field_sql('boat_type'))}
+                   AND {_present_sql(_field_sql('seats'))}) THEN 'missing_field'
+         WHEN {_int_sql(_field_sql('seats'))} IS NULL THEN 'bad_value' ELSE 'ok' END AS reason
+  FROM p
+)
+SELECT seq, reason, target_id AS boat_id, CASE WHEN reason = 'ok' THEN seats_n END AS seats FROM j
+"""
+
+SET_COVERS_SQL = f"""
+WITH p AS (
+  SELECT *, regexp_replace({_field_sql('child_id')}, '^{_SQL_WS}+|{_SQL_WS}+\\z', '', 'g') AS raw
+  FROM form_posts WHERE route = 'image_cover'
+), q AS (
+  SELECT *, CASE WHEN regexp_full_match(raw, '[+-]?[0-9]+') THEN try_cast(raw AS BIGINT) END
+              AS image_id FROM p
+), j AS (
+  SELECT q.seq, q.target_id, i.filename,
+    CASE WHEN NOT {_is_captain_sql('q')} THEN 'wrong_role' WHEN NOT {_owns_sql('q')} THEN 'not_found'
+         WHEN NOT coalesce(i.boat_id = q.target_id, false) THEN 'not_found' ELSE 'ok' END AS reason
+  FROM q LEFT JOIN boat_images i ON i.id = q.image_id
+)
+SELECT seq, reason, target_id AS boat_id, CASE WHEN reason = 'ok' THEN filename END AS cover_image
+FROM j
+"""
+
+DELETE_BOATS_SQL = f"""
+WITH p AS (SELECT * FROM form_posts WHERE route = 'boat_delete'),
+e AS (
+  SELECT seq, target_id, {_is_captain_sql()} AS captain, {_owns_sql()} AS owns,
+         EXISTS (SELECT 1 FROM bookings k JOIN trips t ON t.id = k.trip_id
+                 WHERE t.boat_id = p.target_id) AS booked
+  FROM p
+), f AS (SELECT target_id, MIN(seq) AS first_seq FROM e WHERE captain AND owns GROUP BY target_id),
+j AS (
+  SELECT e.*, CASE WHEN NOT captain THEN 'wrong_role' WHEN NOT owns THEN 'not_found'
+                   WHEN booked THEN 'bad_state'
+                   WHEN seq <> (SELECT first_seq FROM f WHERE f.target_id = e.target_id)
+                     THEN 'not_found'
+                   ELSE 'ok' END AS reason
+  FROM e
+)
+SELECT seq, reason, target_id AS boat_id,
+       CAST(CASE WHEN reason = 'ok' THEN
+         (SELECT COUNT(*) FROM boat_images x WHERE x.boat_id = j.target_id)
+         + (SELECT COUNT(*) FROM boarding_points x WHERE x.boat_id = j.target_id)
+         + (SELECT COUNT(*) FROM boat_areas x WHERE x.boat_id = j.target_id)
+         + (SELECT COUNT(*) FROM trips x WHERE x.boat_id = j.target_id)
+         + (SELECT COUNT(*) FROM catches x WHERE x.boat_id = j.target_id)
+       ELSE 0 END AS BIGINT) AS child_rows
+FROM j
+"""

@@ -66,3 +66,9 @@ def read_snapshot(spark: SparkSession, root: str, snapshot_id: str | None = None
     folder = os.path.join(root, chosen)
     return {n: spark.read.schema(s).parquet(os.path.join(folder, n))
             for n, s in schemas.MARKETPLACE.items()}
+
+
+# Reference SQL (DuckDB): what a snapshot of the tables as given records.
+WRITE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written, MAX(id) AS max_id FROM {name}"
+    for name in schemas.MARKETPLACE)
