@@ -93,8 +93,3 @@ def ship_by_value(module_name: str) -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
-
-def python_partitions(spark: SparkSession) -> int:
-    """Partitions for a CPU-bound Python stage: the shuffle setting, at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
