@@ -33,3 +33,18 @@ def test_single_range_and_empty(spark):
     assert rows_of(got) == [(1, 1.0, 2), (2, 0.5, 1), (3, 1.0, 3)]
     empty = df.filter("id < 0")
     assert global_position(empty, [F.col("v")], F.col("v")).count() == 0
+
+
+def test_positions_within_groups_split_hot_groups(spark):
+    from tidebook.functions.ordering import number_within
+    rng = random.Random(9)
+    # One hot group (g = 1) holds most rows; ties on k are common.
+    rows = [(i, 1 if rng.random() < 0.7 else rng.randint(2, 6), rng.randint(0, 40)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, g long, k long")
+    order = [F.col("k").desc(), F.col("id")]
+    got = number_within(df, ["g"], order, F.col("k"), lead_descending=True, rows_per_range=300)
+    want = df.withColumn("position", F.row_number().over(
+        Window.partitionBy("g").orderBy(*order)).cast("int"))
+    assert rows_of(got.select("id", "g", "k", "position")) == rows_of(want)
+    small = number_within(df, ["g"], order, F.col("k"), lead_descending=True)
+    assert rows_of(small.select("id", "g", "k", "position")) == rows_of(want)

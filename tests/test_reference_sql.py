@@ -181,3 +181,14 @@ def test_odd_rows_changes(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = change_cases()[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("name", ["open_trips", "angler_bookings", "captain_queue", "child_lists",
+                                  "captain_boats", "fleet_summary", "captain_schedule",
+                                  "search_boats"])
+def test_positions_with_tiny_ranges(spark, sf_dir, con, name, monkeypatch):
+    """Force every group and result to be split into many ranges."""
+    from tidebook.functions import ordering
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 40)
+    job, sql = CASES[name]
+    assert_same(job(spark, sf_dir), con, sql)

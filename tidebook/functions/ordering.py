@@ -19,14 +19,14 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1024
 
 
-def position_within(partition_cols, order_cols) -> Column:
-    """1-based position inside each group."""
-    return F.row_number().over(Window.partitionBy(*partition_cols).orderBy(*order_cols))
+def text_lead(text: Column) -> Column:
+    """A number that orders strings as their first six UTF-8 bytes do (binary order)."""
+    return F.conv(F.rpad(F.substring(F.hex(text), 1, 12), 12, "0"), 16, 10).cast("double")
 
 
 def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
                     lead_descending: bool = False, name: str = "position",
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    rows_per_range: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` column numbering all rows by ``order_cols``.
 
     ``lead_key`` is a numeric expression that orders rows the same way as
@@ -34,6 +34,7 @@ def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
     nulls in it must sort where ``order_cols`` puts them, which callers
     arrange by mapping nulls to a sentinel.
     """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
     keyed = df.withColumn("_lead", lead_key.cast("double"))
     total = keyed.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(total / rows_per_range)))
@@ -62,3 +63,51 @@ def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
         offset = F.element_at(F.create_map(*starts), F.col("_range"))
     return (keyed.withColumn(name, (offset + local).cast("int"))
             .drop("_lead", "_range"))
+
+
+def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Column],
+                  lead_key: Column, lead_descending: bool = False, name: str = "position",
+                  rows_per_range: int | None = None) -> DataFrame:
+    """Add a 1-based ``name`` numbering rows inside each group by ``order_cols``.
+
+    Groups up to ``rows_per_range`` rows are numbered by an ordinary
+    partitioned window.  A larger group (one key holding a large share of
+    all rows) is cut into sub-ranges of its leading sort key, each numbered
+    by its own task, and every sub-range is shifted by the rows of the
+    sub-ranges before it; so no task ever holds a whole hot group.
+    ``lead_key`` must order rows as the first sort key does (see
+    :func:`global_position`).
+    """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
+    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
+    biggest = sizes.agg(F.max("_n")).first()[0] or 0
+    if biggest <= rows_per_range:
+        w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    keyed = df.withColumn("_lead", lead_key.cast("double"))
+    hot = sizes.filter(F.col("_n") > rows_per_range)
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    cuts = (keyed.join(hot.select(*partition_cols), partition_cols, "left_semi")
+            .groupBy(*partition_cols)
+            .agg(F.percentile_approx("_lead", probs, 2000).alias("_cuts"))
+            .join(hot, partition_cols)
+            .select(*partition_cols, F.array_distinct(F.filter(
+                "_cuts", lambda c, i: (i + 1) % F.greatest(
+                    F.lit(1), F.floor(F.lit(MAX_RANGES) * F.lit(rows_per_range) / F.col("_n"))
+                    .cast("int")) == 0)).alias("_cuts")))
+    if lead_descending:
+        sub = F.size(F.filter("_cuts", lambda c: c > F.col("_lead")))
+    else:
+        sub = F.size(F.filter("_cuts", lambda c: c < F.col("_lead")))
+    split = (keyed.join(cuts, partition_cols, "left")
+             .withColumn("_sub", F.coalesce(sub, F.lit(0))).drop("_cuts"))
+    local = F.row_number().over(Window.partitionBy(*partition_cols, "_sub").orderBy(*order_cols))
+    counts = split.groupBy(*partition_cols, "_sub").agg(F.count(F.lit(1)).alias("_m"))
+    before = Window.partitionBy(*partition_cols).orderBy("_sub").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*partition_cols, "_sub",
+                            F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"))
+    return (split.withColumn("_local", local)
+            .join(offsets, partition_cols + ["_sub"])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_lead", "_sub", "_local", "_offset"))

@@ -15,7 +15,7 @@ from tidebook.functions.labels import (
     ANGLER_LABEL, BOOKING_STATUS_LABELS, CAPTAIN_LABEL, MIXED_FISH, PORT_TBD,
     TRIP_STATUS_LABELS, boat_code, lookup,
 )
-from tidebook.functions.ordering import global_position, position_within
+from tidebook.functions.ordering import global_position, number_within, text_lead
 from tidebook.functions.text import WS, present, trim_ws
 
 ACTIVE_BOOKING = ("pending", "confirmed")
@@ -92,8 +92,11 @@ def angler_bookings(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
             .select("angler_id", F.col("id").alias("booking_id"), "trip_id", "seats_booked",
                     "status", "created_at")
             .join(t, "trip_id").join(b, "boat_id").join(c, "captain_id"))
-    pos = position_within(["angler_id"], [F.col("created_at").desc(), F.col("booking_id").desc()])
-    return rows.select("angler_id", pos.alias("position"), "booking_id", "trip_id",
+    rows = number_within(rows, ["angler_id"], [F.col("created_at").desc(),
+                                               F.col("booking_id").desc()],
+                         F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 62))),
+                         lead_descending=True)
+    return rows.select("angler_id", "position", "booking_id", "trip_id",
                        "seats_booked", "status", "created_at", "trip_date", "trip_depart_time",
                        "trip_return_time", "trip_price", "trip_status", "boat_id", "boat_name",
                        "meeting_port", "target_fish", "captain_name", "captain_phone")
@@ -116,11 +119,13 @@ def captain_queue(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
                     "status", "created_at", "contact_phone", "remark")
             .join(t, "trip_id").join(b, "boat_id").join(a, "angler_id"))
     pending_first = F.when(F.col("status") == "pending", 0).otherwise(1)
-    pos = position_within(["captain_id"], [pending_first, F.col("created_at").desc(),
-                                           F.col("booking_id").desc()])
+    # Pending first, then newest: one number that orders rows the same way.
+    lead = pending_first * F.lit(4e15) - F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 52)))
+    rows = number_within(rows, ["captain_id"], [pending_first, F.col("created_at").desc(),
+                                                F.col("booking_id").desc()], lead)
     display = F.when(present(F.col("angler_phone")), F.col("angler_phone")).otherwise(
         F.col("contact_phone"))
-    return rows.select("captain_id", pos.alias("position"), "booking_id", "trip_id",
+    return rows.select("captain_id", "position", "booking_id", "trip_id",
                        "angler_id", "seats_booked", "status", "created_at", "contact_phone",
                        "remark", "trip_date", "trip_depart_time", "trip_return_time",
                        "boat_id", "boat_name", "meeting_port", "angler_name", "angler_phone",
@@ -151,16 +156,18 @@ def trip_offers(trips: DataFrame, bookings: DataFrame, users: DataFrame,
 def child_lists(boat_images: DataFrame, boat_areas: DataFrame, catches: DataFrame,
                 boarding_points: DataFrame) -> DataFrame:
     """The four ordered child lists of every boat, with display positions."""
-    def one(df, kind, label, order):
-        return df.select(F.lit(kind).alias("kind"), F.col("id").alias("child_id"), "boat_id",
-                         position_within(["boat_id"], order).alias("position"),
-                         F.col(label).alias("label"))
-    return (one(boat_images, "image", "filename", [F.col("id").desc()])
-            .unionByName(one(boat_areas, "area", "name", [F.col("id").asc()]))
+    def one(df, kind, label, order, lead, descending=False):
+        numbered = number_within(df, ["boat_id"], order, lead, lead_descending=descending)
+        return numbered.select(F.lit(kind).alias("kind"), F.col("id").alias("child_id"),
+                               "boat_id", "position", F.col(label).alias("label"))
+    return (one(boat_images, "image", "filename", [F.col("id").desc()], F.col("id"), True)
+            .unionByName(one(boat_areas, "area", "name", [F.col("id").asc()], F.col("id")))
             .unionByName(one(catches, "catch", "photo",
-                             [F.col("shot_date").desc_nulls_last(), F.col("id").desc()]))
+                             [F.col("shot_date").desc_nulls_last(), F.col("id").desc()],
+                             F.coalesce(text_lead(F.col("shot_date")), F.lit(-1.0)), True))
             .unionByName(one(boarding_points, "boarding", "name",
-                             [F.col("sort_order").asc(), F.col("id").asc()])))
+                             [F.col("sort_order").asc(), F.col("id").asc()],
+                             F.col("sort_order"))))
 
 
 def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
@@ -170,12 +177,12 @@ def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
     captains = users.filter(F.col("role") == "captain").select(F.col("id").alias("captain_id"))
     rows = _maybe(boats, "captain_id", captain_id).join(captains, "captain_id", "left_semi")
     if full_rows:
-        pos = position_within(["captain_id"], [F.col("created_at").desc(), F.col("id").desc()])
-        return rows.select("captain_id", pos.alias("position"), *[c for c in boats.columns
-                                                                 if c != "captain_id"])
-    return rows.select("captain_id",
-                       position_within(["captain_id"], [F.col("id").asc()]).alias("position"),
-                       F.col("id").alias("boat_id"), "name")
+        rows = number_within(rows, ["captain_id"], [F.col("created_at").desc(), F.col("id").desc()],
+                             F.unix_micros("created_at"), lead_descending=True)
+        return rows.select("captain_id", "position", *[c for c in boats.columns
+                                                       if c != "captain_id"])
+    rows = number_within(rows, ["captain_id"], [F.col("id").asc()], F.col("id"))
+    return rows.select("captain_id", "position", F.col("id").alias("boat_id"), "name")
 
 
 def booking_amounts(bookings: DataFrame, trips: DataFrame) -> DataFrame:

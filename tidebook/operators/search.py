@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidebook.functions.dates import strict_date
-from tidebook.functions.ordering import global_position, position_within
+from tidebook.functions.ordering import global_position, number_within
 from tidebook.functions.text import like_contains
 
 OPEN_STATUSES = ("recruiting", "confirmed")
@@ -194,9 +194,10 @@ def open_trips(trips: DataFrame, as_of=DEFAULT_AS_OF, boat_id=None) -> DataFrame
     rows = open_trip_rows(trips, as_of)
     if boat_id is not None:
         rows = rows.filter(F.col("boat_id") == F.lit(boat_id))
-    return rows.select(
-        F.col("id").alias("trip_id"), "boat_id",
-        position_within(["boat_id"], ["depart_day", "id"]).alias("position"),
+    numbered = number_within(rows, ["boat_id"], [F.col("depart_day"), F.col("id")],
+                             F.unix_date("depart_day"))
+    return numbered.select(
+        F.col("id").alias("trip_id"), "boat_id", "position",
         F.col("depart_day").alias("depart_date"), "depart_time", "return_time",
         "available_seats", "price_per_seat", "status", "min_people", "note")
 
