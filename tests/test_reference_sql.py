@@ -130,6 +130,8 @@ def extra_cases():
         "extract_times": (jobs.extract_times, ann.EXTRACT_TIMES_SQL),
         "normalize_fields": (jobs.normalize_fields, changes.NORMALIZE_FIELDS_SQL),
         "filter_owned": (jobs.filter_owned, guards.FILTER_OWNED_SQL),
+        "extract_trip_dates": (jobs.extract_trip_dates, ann.EXTRACT_TRIP_DATES_SQL),
+        "extract_trips": (jobs.extract_trips, ann.EXTRACT_TRIPS_SQL),
     }
 
 
@@ -139,7 +141,8 @@ def test_extra_reference_sql(spark, sf_dir, con, name):
     assert_same(job(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["normalize_fields", "filter_owned", "extract_times",
+@pytest.mark.parametrize("name", ["extract_trip_dates", "extract_trips", "normalize_fields",
+                                  "filter_owned", "extract_times",
                                   "filter_by_role", "facility_tags", "load_tables",
                                   "classify_trip_status", "resolve_fallbacks"])
 def test_odd_rows_more(spark, name):

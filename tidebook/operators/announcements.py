@@ -416,3 +416,62 @@ SELECT doc_id,
        THEN {_trim_sql(f"replace(regexp_extract(clean, '{TIMES}', 2), '：', ':')")} END AS return_time
 FROM c
 """
+
+
+def _line_days_sql(year: int = DEFAULT_YEAR) -> str:
+    """Rows (doc_id, line_no, line, day, depart_date) of every dated line."""
+    rng = f"{WS}*-{WS}*([0-9]{{1,2}})"
+    return f"""
+l AS (
+  SELECT doc_id, unnest(range(0, len(lines))) AS line_no, unnest(lines) AS raw
+  FROM (SELECT doc_id, string_split(text, chr(10)) AS lines FROM announcements
+        WHERE text IS NOT NULL)
+), c AS (SELECT doc_id, line_no, {_clean_sql('raw')} AS line FROM l
+), m AS (
+  SELECT *, CASE WHEN regexp_extract(line, '{MONTH_DAY_CJK}', 1) <> ''
+                 THEN regexp_extract(line, '{MONTH_DAY_CJK}', 1)
+                 ELSE regexp_extract(line, '{MONTH_DAY_SLASH}', 1) END AS ms,
+            CASE WHEN regexp_extract(line, '{MONTH_DAY_CJK}', 1) <> ''
+                 THEN regexp_extract(line, '{MONTH_DAY_CJK}', 2)
+                 ELSE regexp_extract(line, '{MONTH_DAY_SLASH}', 2) END AS ds
+  FROM c
+), v AS (
+  SELECT *, try_cast(ms AS INTEGER) AS mo, try_cast(ds AS INTEGER) AS dy FROM m
+), w AS (
+  SELECT *, coalesce(mo BETWEEN 1 AND 12 AND dy BETWEEN 1 AND 31, false) AS valid,
+         try_cast(coalesce(
+           nullif(regexp_extract(line, ms || '{WS}*月{WS}*' || ds || '{rng}', 1), ''),
+           nullif(regexp_extract(line, ms || '{WS}*/{WS}*' || ds || '{rng}', 1), ''))
+           AS INTEGER) AS e
+  FROM v
+), d AS (
+  SELECT doc_id, line_no, line, mo,
+         CASE WHEN NOT valid THEN CAST([] AS BIGINT[]) WHEN e IS NULL THEN [CAST(dy AS BIGINT)]
+              WHEN e >= dy THEN range(dy, e + 1) ELSE CAST([] AS BIGINT[]) END AS days
+  FROM w
+), x AS (SELECT doc_id, line_no, line, mo, unnest(days) AS day FROM d
+), dated AS (
+  SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, line, day,
+         printf('%d-%02d-%02d', {year}, mo, day) AS depart_date FROM x
+)"""
+
+
+EXTRACT_TRIP_DATES_SQL = f"""
+WITH {_line_days_sql()}
+SELECT doc_id, line_no, depart_date FROM dated
+"""
+
+EXTRACT_TRIPS_SQL = f"""
+WITH {_line_days_sql()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id, depart_date ORDER BY line_no, day) AS rn
+  FROM dated
+)
+SELECT doc_id, depart_date,
+       CASE WHEN regexp_matches(line, '{STATUS_RECRUITING}') THEN 'recruiting'
+            WHEN regexp_matches(line, '{STATUS_FULL}') THEN 'full'
+            WHEN regexp_matches(line, '{STATUS_CONFIRMED}') THEN 'confirmed'
+            ELSE 'recruiting' END AS status,
+       left(line, 60) AS note
+FROM ranked WHERE rn = 1
+"""
