@@ -153,7 +153,7 @@ def test_odd_rows_more(spark, name):
 
 
 def change_cases():
-    from tidebook.operators import changes, imports
+    from tidebook.operators import changes, imports, uploads
     from tidebook.sources import snapshot
     return {
         "register_users": (jobs.register_users, changes.REGISTER_USERS_SQL),
@@ -168,6 +168,10 @@ def change_cases():
         "set_covers": (jobs.set_covers, changes.SET_COVERS_SQL),
         "delete_boats": (jobs.delete_boats, changes.DELETE_BOATS_SQL),
         "write_snapshot": (jobs.write_snapshot, snapshot.WRITE_SNAPSHOT_SQL),
+        "add_catches": (jobs.add_catches, changes.ADD_CATCHES_SQL),
+        "add_images": (jobs.add_images, changes.ADD_IMAGES_SQL),
+        "import_boats": (jobs.import_boats, changes.IMPORT_BOATS_SQL),
+        "ingest_images": (jobs.ingest_images, uploads.INGEST_IMAGES_SQL),
     }
 
 
@@ -177,7 +181,8 @@ def test_change_reference_sql(spark, sf_dir, con, name):
     assert_same(job(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["register_users", "publish_trips", "import_trips",
+@pytest.mark.parametrize("name", ["add_catches", "add_images", "import_boats", "ingest_images",
+                                  "register_users", "publish_trips", "import_trips",
                                   "import_boarding_points", "delete_children"])
 def test_odd_rows_changes(spark, name):
     import os

@@ -744,3 +744,63 @@ SELECT seq, reason, target_id AS boat_id,
        ELSE 0 END AS BIGINT) AS child_rows
 FROM j
 """
+
+
+
+def _upload_reason_sql() -> str:
+    return f"""CASE WHEN NOT {_is_captain_sql('b')} THEN 'wrong_role'
+         WHEN too_many OR too_large THEN 'bad_value'
+         WHEN NOT {_owns_sql('b')} THEN 'not_found'
+         WHEN admitted = 0 THEN 'missing_field' ELSE 'ok' END"""
+
+
+ADD_CATCHES_SQL = f"""
+WITH b AS ({uploads.batch_sql("route = 'catch_add'")}),
+j AS (SELECT seq, admitted, {_upload_reason_sql()} AS reason FROM b)
+SELECT seq, reason, CAST(CASE WHEN reason = 'ok' THEN admitted ELSE 0 END AS INTEGER) AS photos
+FROM j
+"""
+
+ADD_IMAGES_SQL = f"""
+WITH b AS ({uploads.batch_sql("route = 'image_upload'")}),
+j AS (SELECT seq, target_id, admitted, {_upload_reason_sql()} AS reason FROM b),
+firsts AS (
+  SELECT target_id, MIN(seq) AS first_seq FROM j
+  WHERE reason = 'ok' AND target_id IN (SELECT id FROM boats
+                                         WHERE cover_image IS NULL OR cover_image = '')
+  GROUP BY target_id
+)
+SELECT seq, reason, CAST(CASE WHEN reason = 'ok' THEN admitted ELSE 0 END AS INTEGER) AS images,
+       coalesce(seq = (SELECT first_seq FROM firsts f WHERE f.target_id = j.target_id), false)
+         AS cover_set
+FROM j
+"""
+
+IMPORT_BOATS_SQL = f"""
+WITH p AS (
+  SELECT *, {_field_sql('target_boat_id')} AS t_raw FROM form_posts WHERE route = 'import_save'
+), q AS (
+  SELECT *, {_present_sql('t_raw')} AS has_target,
+         regexp_replace(t_raw, '^{_SQL_WS}+|{_SQL_WS}+\\z', '', 'g') AS t_trim FROM p
+), r AS (
+  SELECT *, CASE WHEN has_target AND regexp_full_match(t_trim, '[+-]?[0-9]+')
+                 THEN try_cast(t_trim AS BIGINT) END AS target FROM q
+), j AS (
+  SELECT seq, has_target, target,
+    CASE WHEN NOT {_is_captain_sql('r')} THEN 'wrong_role'
+         WHEN has_target AND NOT coalesce((SELECT captain_id FROM boats b WHERE b.id = r.target)
+                                          = r.actor_id, false) THEN 'not_found'
+         WHEN NOT has_target AND NOT {_present_sql(_field_sql('boat_name'))} THEN 'missing_field'
+         WHEN NOT has_target AND nullif({_int_sql(_field_sql('seats'))}, 0) IS NULL
+           THEN 'bad_value'
+         ELSE 'ok' END AS reason
+  FROM r
+)
+SELECT seq, reason,
+       CASE WHEN reason = 'ok' AND has_target THEN target
+            WHEN reason = 'ok' THEN (SELECT coalesce(MAX(id), 0) FROM boats)
+              + COUNT(*) FILTER (WHERE reason = 'ok' AND NOT has_target)
+                OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS boat_id,
+       reason = 'ok' AND NOT has_target AS created
+FROM j
+"""
