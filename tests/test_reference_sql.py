@@ -200,3 +200,29 @@ def test_positions_with_tiny_ranges(spark, sf_dir, con, name, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 40)
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), con, sql)
+
+
+def ledger_cases():
+    return {
+        "submit_bookings": (jobs.submit_bookings, ledger.SUBMIT_BOOKINGS_SQL),
+        "cancel_bookings": (jobs.cancel_bookings, ledger.CANCEL_BOOKINGS_SQL),
+        "reject_bookings": (jobs.reject_bookings, ledger.REJECT_BOOKINGS_SQL),
+        "complete_bookings": (jobs.complete_bookings, ledger.COMPLETE_BOOKINGS_SQL),
+        "close_trips": (jobs.close_trips, ledger.CLOSE_TRIPS_SQL),
+        "confirm_trips": (jobs.confirm_trips, ledger.CONFIRM_TRIPS_SQL),
+        "reopen_trips": (jobs.reopen_trips, ledger.REOPEN_TRIPS_SQL),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(ledger_cases()))
+def test_single_action_ledger_sql(spark, sf_dir, con, name):
+    job, sql = ledger_cases()[name]
+    assert_same(job(spark, sf_dir), con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(ledger_cases()))
+def test_single_action_ledger_sql_on_odd_rows(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = ledger_cases()[name]
+    assert_same(job(spark, odd), duck(odd), sql)

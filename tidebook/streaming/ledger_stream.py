@@ -68,7 +68,7 @@ class _StreamSailing(_Sailing):
         return json.dumps({
             "trip": self.trip, "captain": self.captain, "boat": self.boat,
             "seeded_trip": self.seeded_trip, "last_seq": self.last_seq,
-            "bookings": [[k, v] for k, v in self.bookings.items()],
+            "bookings": [[k, v] for k, v in self.bookings.items()], "unnamed": self.unnamed,
             "active": [[k, v] for k, v in self.active.items()]})
 
     @classmethod
@@ -78,6 +78,7 @@ class _StreamSailing(_Sailing):
         s.trip, s.captain, s.boat = data["trip"], data["captain"], data["boat"]
         s.seeded_trip, s.last_seq = data["seeded_trip"], data["last_seq"]
         s.bookings = {k: v for k, v in data["bookings"]}
+        s.unnamed = data.get("unnamed", [])
         s.active = {k: v for k, v in data["active"]}
         return s
 
