@@ -211,6 +211,7 @@ def ledger_cases():
         "close_trips": (jobs.close_trips, ledger.CLOSE_TRIPS_SQL),
         "confirm_trips": (jobs.confirm_trips, ledger.CONFIRM_TRIPS_SQL),
         "reopen_trips": (jobs.reopen_trips, ledger.REOPEN_TRIPS_SQL),
+        "confirm_bookings": (jobs.confirm_bookings, ledger.CONFIRM_BOOKINGS_SQL),
     }
 
 
