@@ -172,6 +172,7 @@ def change_cases():
         "add_images": (jobs.add_images, changes.ADD_IMAGES_SQL),
         "import_boats": (jobs.import_boats, changes.IMPORT_BOATS_SQL),
         "ingest_images": (jobs.ingest_images, uploads.INGEST_IMAGES_SQL),
+        "save_imports": (jobs.save_imports, changes.SAVE_IMPORTS_SQL),
     }
 
 
@@ -181,7 +182,8 @@ def test_change_reference_sql(spark, sf_dir, con, name):
     assert_same(job(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["add_catches", "add_images", "import_boats", "ingest_images",
+@pytest.mark.parametrize("name", ["save_imports", "add_catches", "add_images", "import_boats",
+                                  "ingest_images",
                                   "register_users", "publish_trips", "import_trips",
                                   "import_boarding_points", "delete_children"])
 def test_odd_rows_changes(spark, name):
