@@ -173,6 +173,7 @@ def change_cases():
         "import_boats": (jobs.import_boats, changes.IMPORT_BOATS_SQL),
         "ingest_images": (jobs.ingest_images, uploads.INGEST_IMAGES_SQL),
         "save_imports": (jobs.save_imports, changes.SAVE_IMPORTS_SQL),
+        "delete_images": (jobs.delete_images, changes.DELETE_IMAGES_SQL),
     }
 
 
@@ -182,7 +183,7 @@ def test_change_reference_sql(spark, sf_dir, con, name):
     assert_same(job(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["save_imports", "add_catches", "add_images", "import_boats",
+@pytest.mark.parametrize("name", ["delete_images", "save_imports", "add_catches", "add_images", "import_boats",
                                   "ingest_images",
                                   "register_users", "publish_trips", "import_trips",
                                   "import_boarding_points", "delete_children"])

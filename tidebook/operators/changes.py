@@ -836,3 +836,54 @@ FROM verdict
 
 
 SAVE_IMPORTS_SQL = _save_imports_sql()
+
+
+# Deleting the cover hands it to the boat's lowest-id remaining image; a
+# recursive walk over each boat's delete posts in seq order states that.
+DELETE_IMAGES_SQL = f"""
+WITH RECURSIVE
+p AS (
+  SELECT seq, actor_id,
+         regexp_replace({_field_sql('child_id')}, '^{_SQL_WS}+|{_SQL_WS}+\\z', '', 'g') AS raw
+  FROM form_posts WHERE route = 'image_delete'
+),
+q AS (SELECT *, CASE WHEN regexp_full_match(raw, '[+-]?[0-9]+') THEN try_cast(raw AS BIGINT) END
+                  AS image_id FROM p),
+e AS (
+  SELECT q.seq, q.image_id, i.boat_id, i.filename,
+         coalesce((SELECT role FROM users u WHERE u.id = q.actor_id) = 'captain', false) AS captain,
+         i.id IS NOT NULL AND coalesce((SELECT captain_id FROM boats b WHERE b.id = i.boat_id)
+                                       = q.actor_id, false) AS owner,
+         row_number() OVER (PARTITION BY i.boat_id ORDER BY q.seq) AS rn
+  FROM q LEFT JOIN boat_images i ON i.id = q.image_id
+),
+walk AS (
+  SELECT b.id AS boat_id, CAST(0 AS BIGINT) AS rn, b.cover_image AS cover,
+         CAST([] AS BIGINT[]) AS gone, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS reason,
+         CAST(NULL AS BIGINT) AS image_id
+  FROM boats b WHERE b.id IN (SELECT boat_id FROM e)
+  UNION ALL
+  SELECT s.boat_id, s.rn,
+         CASE WHEN s.reason = 'ok' AND s.cover = s.filename
+              THEN (SELECT min_by(x.filename, x.id) FROM boat_images x
+                    WHERE x.boat_id = s.boat_id
+                      AND NOT list_contains(list_append(s.gone, s.image_id), x.id))
+              ELSE s.cover END,
+         CASE WHEN s.reason = 'ok' THEN list_append(s.gone, s.image_id) ELSE s.gone END,
+         s.seq, s.reason, s.image_id
+  FROM (
+    SELECT w.boat_id, e.rn, w.cover, w.gone, e.seq, e.image_id, e.filename,
+           CASE WHEN NOT e.captain THEN 'wrong_role'
+                WHEN NOT e.owner OR list_contains(w.gone, e.image_id) THEN 'not_found'
+                ELSE 'ok' END AS reason
+    FROM walk w JOIN e ON e.boat_id = w.boat_id AND e.rn = w.rn + 1
+  ) s
+)
+SELECT seq, reason, image_id, CASE WHEN reason = 'ok' THEN boat_id END AS boat_id,
+       CASE WHEN reason = 'ok' THEN cover END AS cover_image
+FROM walk WHERE seq IS NOT NULL
+UNION ALL
+SELECT seq, CASE WHEN NOT captain THEN 'wrong_role' ELSE 'not_found' END, image_id,
+       CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR)
+FROM e WHERE boat_id IS NULL OR boat_id NOT IN (SELECT id FROM boats)
+"""
