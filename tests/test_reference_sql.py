@@ -132,6 +132,7 @@ def extra_cases():
         "filter_owned": (jobs.filter_owned, guards.FILTER_OWNED_SQL),
         "extract_trip_dates": (jobs.extract_trip_dates, ann.EXTRACT_TRIP_DATES_SQL),
         "extract_trips": (jobs.extract_trips, ann.EXTRACT_TRIPS_SQL),
+        "extract_boarding_points": (jobs.extract_boarding_points, ann.EXTRACT_BOARDING_POINTS_SQL),
     }
 
 
@@ -230,3 +231,19 @@ def test_single_action_ledger_sql_on_odd_rows(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = ledger_cases()[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+
+def test_boarding_points_sql_with_a_dictionary_that_matches(spark, tmp_path):
+    """The given texts name none of the default harbours, so use their own."""
+    import datetime as dt
+    from tidebook.operators import announcements as ann
+    from tidebook.sources import schemas
+    # Made-up announcements naming harbours with times on either side.
+    texts = ["西汀碼頭 7:10\n9：00 am漁港東岸上船", "北澳碼頭", "8:30 西汀碼頭 北澳碼頭：9:15pm"]
+    rows = [(i + 1, 1, t, dt.datetime(2026, 6, 1)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, schemas.ANNOUNCEMENTS).write.parquet(str(tmp_path / "announcements.parquet"))
+    ports = ["漁港東岸", "西汀碼頭", "北澳碼頭"]
+    got = ann.extract_boarding_points(spark.read.parquet(str(tmp_path / "announcements.parquet")), ports)
+    assert_same(got, duck(str(tmp_path)), ann._boarding_points_sql(ports))
+    assert got.count() == 5

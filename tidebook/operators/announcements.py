@@ -475,3 +475,28 @@ SELECT doc_id, depart_date,
        left(line, 60) AS note
 FROM ranked WHERE rn = 1
 """
+
+
+
+def _boarding_points_sql(ports=None) -> str:
+    parts = []
+    for k, port in enumerate(dict.fromkeys(ports or DEFAULT_PORTS)):
+        pattern = _port_pattern(port)
+        time = (f"coalesce(nullif(regexp_extract(clean, '{pattern}', 1), ''), "
+                f"nullif(regexp_extract(clean, '{pattern}', 2), ''))")
+        parts.append(f"SELECT doc_id, {k} AS k, '{port}' AS name, "
+                     f"regexp_replace(replace({time}, '：', ':'), '{WS}', '', 'g') AS depart_time "
+                     f"FROM c WHERE contains(clean, '{port}')")
+    found = "\n  UNION ALL\n  ".join(parts)
+    return f"""
+WITH c AS (SELECT doc_id, {_clean_sql('text')} AS clean FROM announcements WHERE text IS NOT NULL),
+f AS (
+  {found}
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY k) - 1 AS INTEGER) AS position,
+       name, depart_time, CAST(NULL AS VARCHAR) AS map_link
+FROM f
+"""
+
+
+EXTRACT_BOARDING_POINTS_SQL = _boarding_points_sql()
