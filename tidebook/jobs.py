@@ -37,20 +37,24 @@ def search_boats(spark: SparkSession, path: str, **params) -> DataFrame:
 
 
 def boat_availability(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Per boat: earliest bookable date and free seats over its open sailings."""
     return search.boat_availability(load(spark, path).trips, as_of)
 
 
 def next_trip(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Each boat's next bookable sailing (earliest date, then lowest id)."""
     return search.next_trip(load(spark, path).trips, as_of)
 
 
 def _cards(spark, path, as_of):
+    """The tables and the unfiltered search cards."""
     t = load(spark, path)
     return t, search.search_cards(t.boats, t.users, t.trips, as_of)
 
 
 def sort_cards(spark: SparkSession, path: str, sort: str | None = None,
                as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Search cards numbered by one of the four sort keys (date_asc by default)."""
     _, cards = _cards(spark, path, as_of)
     return search.sort_cards(cards, sort).select("id", "position", "next_date", "next_price",
                                                  "total_seats")
@@ -58,40 +62,47 @@ def sort_cards(spark: SparkSession, path: str, sort: str | None = None,
 
 def filter_keyword(spark: SparkSession, path: str, q: str = DEFAULT_KEYWORD,
                    as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Cards whose boat name, fish, port or captain name contain ``q`` (SQL LIKE)."""
     _, cards = _cards(spark, path, as_of)
     return search.filter_keyword(cards, q).select("id", "name", "captain_name")
 
 
 def filter_next_date(spark: SparkSession, path: str, date_from=None, date_to=None,
                      as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Cards whose next bookable date lies within the inclusive bounds."""
     _, cards = _cards(spark, path, as_of)
     return search.filter_next_date(cards, date_from, date_to).select("id", "next_date")
 
 
 def filter_next_price(spark: SparkSession, path: str, price_min=None, price_max=None,
                       as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Cards whose next bookable price lies within the inclusive bounds."""
     _, cards = _cards(spark, path, as_of)
     return search.filter_next_price(cards, price_min, price_max).select("id", "next_price")
 
 
 def filter_sea_area(spark: SparkSession, path: str, sea_area: str = DEFAULT_SEA_AREA,
                     as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Cards of boats with a fishing ground in exactly ``sea_area``."""
     t, cards = _cards(spark, path, as_of)
     return search.filter_sea_area(cards, t.boat_areas, sea_area).select("id")
 
 
 def filter_port(spark: SparkSession, path: str, port: str = DEFAULT_PORT,
                 as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Cards whose meeting port or any boarding point contains ``port`` (SQL LIKE)."""
     t, cards = _cards(spark, path, as_of)
     return search.filter_port(cards, t.boarding_points, port).select("id")
 
 
 def open_trips(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF,
                boat_id=None) -> DataFrame:
+    """Open sailings (recruiting or confirmed, not past) numbered per boat by date."""
     return search.open_trips(load(spark, path).trips, as_of, boat_id)
 
 
 def listing_counts(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Open sailings per boat, and whether the boat shows in the plain search."""
     t = load(spark, path)
     return search.listing_counts(t.trips, t.boats, t.users, as_of)
 
@@ -101,70 +112,84 @@ def listing_counts(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -
 
 
 def boat_profiles(spark: SparkSession, path: str, boat_id=None) -> DataFrame:
+    """Every boat's columns plus its captain's name."""
     t = load(spark, path)
     return reports.boat_profiles(t.boats, t.users, boat_id)
 
 
 def fleet_summary(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    """Sailings, fishing grounds and catch photos per boat, newest boat first."""
     t = load(spark, path)
     return reports.fleet_summary(t.boats, t.trips, t.boat_areas, t.catches, captain_id)
 
 
 def captain_schedule(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    """All sailings with boat name, capacity and active booking count, latest first."""
     t = load(spark, path)
     return reports.captain_schedule(t.trips, t.boats, t.bookings, captain_id)
 
 
 def angler_bookings(spark: SparkSession, path: str, angler_id=None) -> DataFrame:
+    """Each angler's bookings in every status with sailing, boat and captain, newest first."""
     t = load(spark, path)
     return reports.angler_bookings(t.bookings, t.trips, t.boats, t.users, angler_id)
 
 
 def captain_queue(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    """Active bookings on each captain's boats, pending first, then newest."""
     t = load(spark, path)
     return reports.captain_queue(t.bookings, t.trips, t.boats, t.users, captain_id)
 
 
 def trip_offers(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Per angler and boat booked with: each open sailing booked, bookable or sold out."""
     t = load(spark, path)
     return reports.trip_offers(t.trips, t.bookings, t.users, as_of)
 
 
 def child_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Images, grounds, catches and boarding points of every boat, with positions."""
     t = load(spark, path)
     return reports.child_lists(t.boat_images, t.boat_areas, t.catches, t.boarding_points)
 
 
 def captain_boats(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    """Each captain's boats as an (id, name) pick list in id order."""
     t = load(spark, path)
     return reports.captain_boats(t.boats, t.users, captain_id)
 
 
 def booking_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Seats booked times the sailing's current price, for every booking."""
     t = load(spark, path)
     return reports.booking_amounts(t.bookings, t.trips)
 
 
 def facility_tags(spark: SparkSession, path: str) -> DataFrame:
+    """Each boat's facilities text split into ordered, trimmed tags."""
     return reports.facility_tags(load(spark, path).boats)
 
 
 def display_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Boat codes (#007) and Chinese labels for sailings, bookings and users."""
     t = load(spark, path)
     return reports.display_labels(t.boats, t.trips, t.bookings, t.users)
 
 
 def resolve_fallbacks(spark: SparkSession, path: str) -> DataFrame:
+    """Fish, port and boarding-place fallbacks shown on each boat's page."""
     t = load(spark, path)
     return reports.resolve_fallbacks(t.boats, t.boarding_points)
 
 
 def lookup_users(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts of every acting user in the command logs (no password hash)."""
     t = load(spark, path)
     return reports.lookup_users(t.users, t.ledger_commands, t.form_posts)
 
 
 def ledger_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Sailings whose stored free seats and held bookings cannot both be true."""
     t = load(spark, path)
     return reports.ledger_audit(t.trips, t.boats, t.bookings)
 
@@ -172,23 +197,28 @@ def ledger_audit(spark: SparkSession, path: str) -> DataFrame:
 # --- weather ----------------------------------------------------------------
 
 def decode_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Wind, rain, weather code, wave height and sea temperature of every payload."""
     return weather.decode_weather(load(spark, path).observations)
 
 
 def wind_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Beaufort level of every stored observation's wind speed."""
     return weather.wind_levels(load(spark, path).observations)
 
 
 def weather_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Chinese weather label of every stored observation's weather code."""
     return weather.weather_labels(load(spark, path).observations)
 
 
 def area_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Every fishing ground with its latest stored weather (ok=false without data)."""
     t = load(spark, path)
     return weather.area_weather(t.boat_areas, t.observations)
 
 
 def area_markers(spark: SparkSession, path: str) -> DataFrame:
+    """Per boat, its grounds as JSON map markers plus rounded display values."""
     t = load(spark, path)
     return weather.area_markers(t.boat_areas, t.observations)
 
@@ -202,53 +232,65 @@ def read_announcements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, path: str) -> DataFrame:
+    """Announcements without emoji or decoration, with ASCII parentheses, trimmed."""
     return announcements.clean_texts(load(spark, path).announcements)
 
 
 def extract_price(spark: SparkSession, path: str) -> DataFrame:
+    """Seat price after a currency mark, else before '/位'."""
     return announcements.extract_price(load(spark, path).announcements)
 
 
 def extract_boat_name(spark: SparkSession, path: str) -> DataFrame:
+    """Boat name by label, numbered form or brackets, first rule that matches."""
     return announcements.extract_boat_name(load(spark, path).announcements)
 
 
 def extract_trip_dates(spark: SparkSession, path: str,
                        year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """Sailing dates named on each announcement line, ranges expanded."""
     return announcements.extract_trip_dates(load(spark, path).announcements, year)
 
 
 def classify_trip_status(spark: SparkSession, path: str) -> DataFrame:
+    """Status of each non-empty announcement line from its keywords."""
     return announcements.classify_trip_status(load(spark, path).announcements)
 
 
 def extract_trips(spark: SparkSession, path: str,
                   year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """Dated sailings per announcement, first line per date, with status and note."""
     return announcements.extract_trips(load(spark, path).announcements, year)
 
 
 def extract_boarding_points(spark: SparkSession, path: str, ports=None) -> DataFrame:
+    """Dictionary harbours named in each announcement, with their times."""
     return announcements.extract_boarding_points(load(spark, path).announcements, ports)
 
 
 def extract_inclusions(spark: SparkSession, path: str) -> DataFrame:
+    """What the seat price includes, by label or from the first food or bait item."""
     return announcements.extract_inclusions(load(spark, path).announcements)
 
 
 def extract_facilities(spark: SparkSession, path: str, terms=None) -> DataFrame:
+    """Dictionary facility terms named in each announcement, in dictionary order."""
     return announcements.extract_facilities(load(spark, path).announcements, terms)
 
 
 def extract_contacts(spark: SparkSession, path: str) -> DataFrame:
+    """WhatsApp link, WeChat id and phone named in each announcement."""
     return announcements.extract_contacts(load(spark, path).announcements)
 
 
 def extract_times(spark: SparkSession, path: str) -> DataFrame:
+    """Departure and return times stated together in each announcement."""
     return announcements.extract_times(load(spark, path).announcements)
 
 
 def extract_announcements(spark: SparkSession, path: str,
                           year: int = announcements.DEFAULT_YEAR) -> DataFrame:
+    """One nested record per non-blank announcement."""
     kept, _ = announcements.read_announcements(load(spark, path).announcements)
     return announcements.extract_announcements(kept, year)
 
@@ -256,15 +298,18 @@ def extract_announcements(spark: SparkSession, path: str,
 # --- ledger -------------------------------------------------------------------
 
 def _replay_inputs(spark, path):
+    """The tables and the five inputs of a ledger replay."""
     t = load(spark, path)
     return t, (t.trips, t.boats, t.bookings, t.users, t.ledger_commands)
 
 
 def read_commands(spark: SparkSession, path: str) -> DataFrame:
+    """The command log typed, one row per command."""
     return commands.read_commands(load(spark, path).ledger_commands)
 
 
 def drop_duplicate_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Submits from anglers already holding an active booking on the sailing."""
     t = load(spark, path)
     return ledger.drop_duplicate_requests(t.ledger_commands, t.bookings)
 
@@ -277,6 +322,7 @@ def replay_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _action(action):
+    """A job replaying only the commands of one action."""
     def run(spark: SparkSession, path: str) -> DataFrame:
         _, args = _replay_inputs(spark, path)
         return ledger.action_outcomes(*args, action)
@@ -296,11 +342,13 @@ reopen_trips = _action("reopen_trip")
 
 
 def filter_by_role(spark: SparkSession, path: str) -> DataFrame:
+    """Commands of both logs accepted or refused by the actor's role."""
     t = load(spark, path)
     return guards.filter_by_role(t.ledger_commands, t.form_posts, t.users)
 
 
 def filter_owned(spark: SparkSession, path: str) -> DataFrame:
+    """Captain commands whose target belongs, through its boat, to the actor."""
     t = load(spark, path)
     children = {n: t[n] for n in guards.CHILD_DELETE_ROUTES.values()}
     return guards.filter_owned(t.form_posts, t.ledger_commands, t.boats, t.trips, t.bookings,
@@ -310,89 +358,107 @@ def filter_owned(spark: SparkSession, path: str) -> DataFrame:
 # --- validated changes from form posts ---------------------------------------------
 
 def normalize_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Typed boat profile fields of every create and update post."""
     return changes.normalize_fields(load(spark, path).form_posts)
 
 
 def register_users(spark: SparkSession, path: str) -> DataFrame:
+    """Sign-up posts judged and numbered (new user ids above the largest)."""
     t = load(spark, path)
     return changes.register_users(t.form_posts, t.users).report
 
 
 def create_boats(spark: SparkSession, path: str) -> DataFrame:
+    """Boat creation posts judged and numbered."""
     t = load(spark, path)
     return changes.create_boats(t.form_posts, t.users, t.boats).report
 
 
 def update_boats(spark: SparkSession, path: str) -> DataFrame:
+    """Boat edit posts judged; the seats each accepted edit writes."""
     t = load(spark, path)
     return changes.update_boats(t.form_posts, t.users, t.boats).report
 
 
 def add_boarding_points(spark: SparkSession, path: str) -> DataFrame:
+    """Boarding point posts judged and numbered."""
     t = load(spark, path)
     return changes.add_boarding_points(t.form_posts, t.users, t.boats, t.boarding_points).report
 
 
 def add_areas(spark: SparkSession, path: str) -> DataFrame:
+    """Fishing ground posts judged and numbered, with the coordinates written."""
     t = load(spark, path)
     return changes.add_areas(t.form_posts, t.users, t.boats, t.boat_areas).report
 
 
 def add_catches(spark: SparkSession, path: str) -> DataFrame:
+    """Catch photo posts judged, with the number of photos each adds."""
     t = load(spark, path)
     return changes.add_catches(t.form_posts, t.users, t.boats, t.catches).report
 
 
 def add_images(spark: SparkSession, path: str) -> DataFrame:
+    """Gallery upload posts judged, with images added and whether the cover was set."""
     t = load(spark, path)
     return changes.add_images(t.form_posts, t.users, t.boats, t.boat_images).report
 
 
 def set_covers(spark: SparkSession, path: str) -> DataFrame:
+    """Cover posts judged, with the cover each accepted post sets."""
     t = load(spark, path)
     return changes.set_covers(t.form_posts, t.users, t.boats, t.boat_images).report
 
 
 def delete_images(spark: SparkSession, path: str) -> DataFrame:
+    """Image deletion posts judged, with each boat's cover afterwards."""
     t = load(spark, path)
     return changes.delete_images(t.form_posts, t.users, t.boats, t.boat_images).report
 
 
 def delete_children(spark: SparkSession, path: str) -> DataFrame:
+    """Boarding point, ground and catch deletion posts judged."""
     t = load(spark, path)
     children = {n: t[n] for n in ("boarding_points", "boat_areas", "catches")}
     return changes.delete_children(t.form_posts, t.users, t.boats, children).report
 
 
 def publish_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Sailing publication posts judged and numbered, with seats and minimum people."""
     t = load(spark, path)
     return changes.publish_trips(t.form_posts, t.users, t.boats, t.trips).report
 
 
 def delete_boats(spark: SparkSession, path: str) -> DataFrame:
+    """Boat deletion posts judged, with the child rows each removes."""
     t = load(spark, path)
     children = {n: t[n] for n in changes.BOAT_CHILD_TABLES}
     return changes.delete_boats(t.form_posts, t.users, t.boats, children, t.bookings).report
 
 
 def ingest_images(spark: SparkSession, path: str) -> DataFrame:
+    """Every uploaded file admitted or refused, with its stored name."""
     return uploads.ingest_images(load(spark, path).form_posts)
 
 
 def import_boats(spark: SparkSession, path: str) -> DataFrame:
+    """Boat part of each saved import: the boat updated or created."""
     t = load(spark, path)
     return imports.import_boats(imports.drafts_from_posts(t.form_posts), t.users, t.boats).report
 
 
 def import_boarding_points(spark: SparkSession, path: str) -> DataFrame:
+    """Boarding point rows of each saved import draft."""
     return imports.import_boarding_points(imports.drafts_from_posts(load(spark, path).form_posts))
 
 
 def import_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Sailing rows of each saved import draft, flagged when they cannot be stored."""
     return imports.import_trips(imports.drafts_from_posts(load(spark, path).form_posts))
 
 
 def save_imports(spark: SparkSession, path: str) -> DataFrame:
+    """Saved imports judged all-or-nothing, with boat id and counts."""
     t = load(spark, path)
     return imports.save_imports(imports.drafts_from_posts(t.form_posts), t.users, t.boats,
                                 t.boarding_points, t.trips).report
@@ -418,6 +484,7 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the marketplace tables that breaks a declared rule."""
     t = load(spark, path)
     return quality.check_constraints({n: t[n] for n in quality.NOT_NULL})
 
