@@ -46,6 +46,7 @@ def present(col: Column) -> Column:
 
 
 def empty_to_null(col: Column) -> Column:
+    """The value, or null when it is null or ''."""
     return F.when(present(col), col)
 
 
@@ -55,6 +56,7 @@ def fold_ascii(col: Column) -> Column:
 
 
 def fold_ascii_str(text: str) -> str:
+    """A Python string with ASCII letters lower-cased (as fold_ascii does in Spark)."""
     return text.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
 
 

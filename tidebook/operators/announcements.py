@@ -103,6 +103,7 @@ def facilities_of(clean: Column, terms=None) -> Column:
 
 
 def contacts_of(clean: Column) -> Column:
+    """WhatsApp link, WeChat id and phone in the cleaned text, each leftmost."""
     return F.struct(first_match(clean, WHATSAPP, 0).alias("whatsapp_link"),
                     first_match(clean, WECHAT, 1).alias("wechat"),
                     first_match(clean, PHONE, 0).alias("contact_phone"))
@@ -238,18 +239,22 @@ def read_announcements(announcements: DataFrame):
 
 
 def clean_texts(announcements: DataFrame) -> DataFrame:
+    """One cleaned text per announcement with text."""
     return texts(announcements).select("doc_id", clean_text(F.col("text")).alias("text"))
 
 
 def extract_price(announcements: DataFrame) -> DataFrame:
+    """Seat price per announcement, read from the raw text."""
     return texts(announcements).select("doc_id", price_of(F.col("text")).alias("price_per_seat"))
 
 
 def extract_boat_name(announcements: DataFrame) -> DataFrame:
+    """Boat name per announcement, read from the raw text."""
     return texts(announcements).select("doc_id", boat_name_of(F.col("text")).alias("boat_name"))
 
 
 def extract_trip_dates(announcements: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per announcement line and date it names."""
     return (texts(announcements)
             .select("doc_id", F.explode(line_records(F.col("text"), year)).alias("r"))
             .select("doc_id", F.col("r.line_no").cast("int").alias("line_no"),
@@ -258,6 +263,7 @@ def extract_trip_dates(announcements: DataFrame, year: int = DEFAULT_YEAR) -> Da
 
 
 def classify_trip_status(announcements: DataFrame) -> DataFrame:
+    """Status of every non-empty cleaned line."""
     lines = texts(announcements).select(
         "doc_id", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("line_no", "line"))
     return (lines.select("doc_id", F.col("line_no").cast("int"),
@@ -267,6 +273,7 @@ def classify_trip_status(announcements: DataFrame) -> DataFrame:
 
 
 def extract_trips(announcements: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Dated sailings per announcement: first line per date, status and note."""
     return (texts(announcements)
             .select("doc_id", F.explode(trips_of(F.col("text"), year)).alias("t"))
             .select("doc_id", "t.depart_date", "t.status", "t.note"))
@@ -277,6 +284,7 @@ def _cleaned(announcements: DataFrame) -> DataFrame:
 
 
 def extract_boarding_points(announcements: DataFrame, ports=None) -> DataFrame:
+    """One row per dictionary harbour named, in dictionary order."""
     return (_cleaned(announcements)
             .select("doc_id", F.posexplode(boarding_points_of(F.col("clean"), ports))
                     .alias("position", "p"))
@@ -285,21 +293,25 @@ def extract_boarding_points(announcements: DataFrame, ports=None) -> DataFrame:
 
 
 def extract_inclusions(announcements: DataFrame) -> DataFrame:
+    """What the price includes, per announcement."""
     return _cleaned(announcements).select(
         "doc_id", inclusions_of(F.col("clean")).alias("price_includes"))
 
 
 def extract_facilities(announcements: DataFrame, terms=None) -> DataFrame:
+    """Facility terms named, comma-joined in dictionary order."""
     return _cleaned(announcements).select(
         "doc_id", facilities_of(F.col("clean"), terms).alias("facilities"))
 
 
 def extract_contacts(announcements: DataFrame) -> DataFrame:
+    """WhatsApp link, WeChat id and phone per announcement."""
     return _cleaned(announcements).select("doc_id", contacts_of(F.col("clean")).alias("c")).select(
         "doc_id", "c.whatsapp_link", "c.wechat", "c.contact_phone")
 
 
 def extract_times(announcements: DataFrame) -> DataFrame:
+    """Departure and return times stated together, per announcement."""
     return _cleaned(announcements).select("doc_id", times_of(F.col("clean")).alias("t")).select(
         "doc_id", "t.depart_time", "t.return_time")
 

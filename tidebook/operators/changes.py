@@ -93,6 +93,7 @@ def posts_of(form_posts: DataFrame, routes, names) -> DataFrame:
 
 
 def with_role(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Adds the actor's role and ``_captain`` (the actor is a captain)."""
     roles = users.select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
     return posts.join(roles, "actor_id", "left").withColumn(
         "_captain", F.coalesce(F.col("_role") == "captain", F.lit(False)))
@@ -228,6 +229,7 @@ def update_boats(form_posts: DataFrame, users: DataFrame, boats: DataFrame) -> C
 # --- boat children ------------------------------------------------------------------
 
 def add_boarding_points(form_posts, users, boats, boarding_points) -> ChangeResult:
+    """Boarding points from their owners' posts; sort order defaults to 0."""
     names = ["name", "depart_time", "map_link", "sort_order"]
     posts = with_owned_target(with_role(posts_of(form_posts, "boarding_point_add", names), users),
                               boats)
@@ -249,6 +251,7 @@ def add_boarding_points(form_posts, users, boats, boarding_points) -> ChangeResu
 
 
 def add_areas(form_posts, users, boats, boat_areas) -> ChangeResult:
+    """Fishing grounds from their owners' posts; coordinates read as numbers, 0 included."""
     names = ["name", "longitude", "latitude", "sea_area", "description"]
     posts = with_owned_target(with_role(posts_of(form_posts, "area_add", names), users), boats)
     b = F.col("b")

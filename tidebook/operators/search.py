@@ -280,6 +280,7 @@ _SORT_ORDER_SQL = {
 
 
 def sort_cards_sql(sort) -> str:
+    """Reference SQL for the cards numbered by ``sort``."""
     order = _SORT_ORDER_SQL.get(sort, _SORT_ORDER_SQL["date_asc"])
     return f"""
 WITH {_CARDS_CTE}
@@ -316,6 +317,7 @@ FROM open_t o GROUP BY o.boat_id
 
 
 def keyword_sql(q: str) -> str:
+    """Reference SQL for the keyword filter."""
     pattern = "%" + fold_sql(q) + "%"
     return f"""
 WITH {_CARDS_CTE}
@@ -326,6 +328,7 @@ WHERE {_like('name', pattern)} OR {_like('target_fish', pattern)}
 
 
 def fold_sql(q: str) -> str:
+    """The needle folded as the LIKE test folds it, quoted for SQL."""
     from tidebook.functions.text import fold_ascii_str
     return fold_ascii_str(q).replace("'", "''")
 
@@ -336,6 +339,7 @@ def _like(col: str, pattern: str) -> str:
 
 
 def sea_area_sql(sea_area: str) -> str:
+    """Reference SQL for the sea-area filter."""
     value = sea_area.replace("'", "''")
     return f"""
 WITH {_CARDS_CTE}
@@ -345,6 +349,7 @@ WHERE EXISTS (SELECT 1 FROM boat_areas a WHERE a.boat_id = c.id AND a.sea_area =
 
 
 def port_sql(port: str) -> str:
+    """Reference SQL for the port filter."""
     pattern = "%" + fold_sql(port) + "%"
     return f"""
 WITH {_CARDS_CTE}
@@ -356,6 +361,7 @@ WHERE {_like('c.meeting_port', pattern)}
 
 
 def next_date_sql(date_from, date_to) -> str:
+    """Reference SQL for the next-date bounds."""
     conds = ["TRUE"]
     if date_from is not None:
         conds.append(f"next_date >= DATE '{date_from}'")
@@ -365,6 +371,7 @@ def next_date_sql(date_from, date_to) -> str:
 
 
 def next_price_sql(price_min, price_max) -> str:
+    """Reference SQL for the next-price bounds."""
     conds = ["TRUE"]
     if price_min is not None:
         conds.append(f"next_price >= {float(price_min)}")

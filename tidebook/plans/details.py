@@ -28,6 +28,7 @@ def _desc(col: str) -> Column:
 
 
 def boat_details(t, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """One nested detail record per boat with a captain (see the module notes)."""
     profile = reports.boat_profiles(t.boats, t.users)
     images = _ordered(t.boat_images, [_desc("id")], [F.col("id"), F.col("filename")], "images")
     points = _ordered(t.boarding_points, [F.col("sort_order"), F.col("id")],

@@ -71,6 +71,7 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame:
 
 
 def check_constraints(tables: dict) -> DataFrame:
+    """One row per (table, row, rule, column) broken, over the eight tables in ``tables``."""
     parts = []
     for table in NOT_NULL:
         df = tables[table]

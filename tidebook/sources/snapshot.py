@@ -21,6 +21,7 @@ MANIFEST = "_manifest"
 
 
 def new_snapshot_id() -> str:
+    """A snapshot id from the current UTC time, sortable by age."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 

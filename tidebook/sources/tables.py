@@ -15,10 +15,12 @@ from tidebook.sources import schemas
 
 
 def table_path(base: str, name: str) -> str:
+    """Where a table's Parquet data lives under a tables directory."""
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One table read with its declared schema."""
     return spark.read.schema(schemas.ALL[name]).parquet(table_path(base, name))
 
 
@@ -54,6 +56,7 @@ class Tables:
 
 
 def load(spark: SparkSession, base: str) -> Tables:
+    """A lazy bundle of every table under ``base``."""
     return Tables(spark, base)
 
 

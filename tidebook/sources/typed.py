@@ -26,6 +26,7 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, path: str) -> dict:
+    """Every table read and typed (see :func:`typed_table`)."""
     return {n: typed_table(read_table(spark, path, n), n) for n in schemas.ALL}
 
 

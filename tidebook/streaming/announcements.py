@@ -25,6 +25,7 @@ def draft_stream(stream: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def run_announcement_drafts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                             year: int = DEFAULT_YEAR, files_per_batch: int = 1):
+    """Turn every announcement file available now into drafts in ``sink``; resumable."""
     stream = file_stream(spark, schemas.ANNOUNCEMENTS, source, files_per_batch)
     return (draft_stream(stream, year).writeStream.format("parquet")
             .option("path", sink).option("checkpointLocation", checkpoint)

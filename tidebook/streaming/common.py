@@ -25,6 +25,7 @@ def drain(query) -> None:
 
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream's Parquet sink read back as a batch."""
     return spark.read.schema(schema).parquet(path)
 
 

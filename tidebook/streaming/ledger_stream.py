@@ -160,6 +160,7 @@ def ledger_stream(stream: DataFrame, trips, boats, bookings, users) -> DataFrame
 
 def run_ledger_stream(spark: SparkSession, source: str, tables, sink: str, checkpoint: str,
                       files_per_batch: int = 1):
+    """Apply every command file available now and write outcomes to ``sink``; resumable."""
     stream = file_stream(spark, schemas.LEDGER_COMMANDS, source, files_per_batch)
     outcomes = ledger_stream(stream, tables.trips, tables.boats, tables.bookings, tables.users)
     return (outcomes.writeStream.format("parquet").option("path", sink)
