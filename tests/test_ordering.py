@@ -48,3 +48,17 @@ def test_positions_within_groups_split_hot_groups(spark):
     assert rows_of(got.select("id", "g", "k", "position")) == rows_of(want)
     small = number_within(df, ["g"], order, F.col("k"), lead_descending=True)
     assert rows_of(small.select("id", "g", "k", "position")) == rows_of(want)
+
+
+def test_max_before_splits_hot_groups(spark):
+    from tidebook.functions.ordering import max_before
+    rng = random.Random(11)
+    # One hot group; many rows share an instant (they must not see each other).
+    rows = [(i, 1 if rng.random() < 0.8 else 2, rng.randint(0, 60), rng.randint(0, 10 ** 6))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, g long, at long, v long")
+    w = Window.partitionBy("g").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    want = rows_of(df.withColumn("m", F.max("v").over(w)))
+    got = max_before(df, ["g"], "at", "v", "m", rows_per_range=200)
+    assert rows_of(got.select("id", "g", "at", "v", "m")) == want
+    assert rows_of(max_before(df, ["g"], "at", "v", "m").select("id", "g", "at", "v", "m")) == want

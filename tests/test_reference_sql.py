@@ -173,7 +173,7 @@ def change_cases():
         "add_images": (jobs.add_images, changes.ADD_IMAGES_SQL),
         "import_boats": (jobs.import_boats, changes.IMPORT_BOATS_SQL),
         "ingest_images": (jobs.ingest_images, uploads.INGEST_IMAGES_SQL),
-        "save_imports": (jobs.save_imports, changes.SAVE_IMPORTS_SQL),
+        "save_imports": (jobs.save_imports, imports.SAVE_IMPORTS_SQL),
         "delete_images": (jobs.delete_images, changes.DELETE_IMAGES_SQL),
     }
 
@@ -247,3 +247,13 @@ def test_boarding_points_sql_with_a_dictionary_that_matches(spark, tmp_path):
     got = ann.extract_boarding_points(spark.read.parquet(str(tmp_path / "announcements.parquet")), ports)
     assert_same(got, duck(str(tmp_path)), ann._boarding_points_sql(ports))
     assert got.count() == 5
+
+
+def test_late_arrivals_with_tiny_ranges(spark, sf_dir, con, monkeypatch):
+    """The batch definition with every sailing split into many time ranges."""
+    from tidebook.functions import ordering
+    from tidebook.sources.tables import load
+    from tidebook.streaming import late_arrivals
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
+    got = late_arrivals.late_arrivals(load(spark, sf_dir).ledger_commands)
+    assert_same(got, con, late_arrivals.LATE_ARRIVALS_SQL)

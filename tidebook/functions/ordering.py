@@ -111,3 +111,43 @@ def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Col
             .join(offsets, partition_cols + ["_sub"])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_lead", "_sub", "_local", "_offset"))
+
+
+def max_before(df: DataFrame, partition_cols: list[str], at: str, value: str, name: str,
+               rows_per_range: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` in the group at a strictly earlier ``at``.
+
+    ``at`` is a numeric column (a time in microseconds, say).  Rows at the
+    same instant never see each other.  A group larger than
+    ``rows_per_range`` is cut into ranges of ``at`` (equal instants stay
+    together); each range takes its own running maximum and the maximum of
+    all earlier ranges, so no task holds a whole hot group.
+    """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
+    def earlier(*keys):
+        return (Window.partitionBy(*keys).orderBy(F.col(at))
+                .rangeBetween(Window.unboundedPreceding, -1))
+
+    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
+    biggest = sizes.agg(F.max("_n")).first()[0] or 0
+    if biggest <= rows_per_range:
+        return df.withColumn(name, F.max(value).over(earlier(*partition_cols)))
+    hot = sizes.filter(F.col("_n") > rows_per_range)
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    cuts = (df.join(hot.select(*partition_cols), partition_cols, "left_semi")
+            .groupBy(*partition_cols)
+            .agg(F.array_distinct(F.percentile_approx(F.col(at).cast("double"), probs, 2000))
+                 .alias("_cuts")))
+    split = (df.join(cuts, partition_cols, "left")
+             .withColumn("_sub", F.coalesce(F.size(F.filter(
+                 "_cuts", lambda c: c < F.col(at).cast("double"))), F.lit(0)))
+             .drop("_cuts"))
+    tops = split.groupBy(*partition_cols, "_sub").agg(F.max(value).alias("_top"))
+    before = (Window.partitionBy(*partition_cols).orderBy("_sub")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = tops.select(*partition_cols, "_sub", F.max("_top").over(before).alias("_carried"))
+    local = F.max(value).over(earlier(*partition_cols, "_sub"))
+    return (split.withColumn("_local", local)
+            .join(carried, partition_cols + ["_sub"])
+            .withColumn(name, F.greatest("_local", "_carried"))
+            .drop("_sub", "_local", "_carried"))

@@ -814,32 +814,6 @@ FROM j
 
 
 
-def _save_imports_sql() -> str:
-    from tidebook.operators.imports import IMPORT_BOARDING_POINTS_SQL, IMPORT_TRIPS_SQL
-    return _IMPORT_JUDGE_CTE + f"""
-, trips_rows AS ({IMPORT_TRIPS_SQL}), point_rows AS ({IMPORT_BOARDING_POINTS_SQL}),
-verdict AS (
-  SELECT j.seq, j.has_target, j.target,
-         CASE WHEN j.reason <> 'ok' THEN j.reason
-              WHEN NOT coalesce((SELECT bool_and(storable) FROM trips_rows x WHERE x.seq = j.seq), true)
-                THEN 'bad_value'
-              ELSE 'ok' END AS reason,
-         CAST((SELECT COUNT(*) FROM trips_rows x WHERE x.seq = j.seq) AS INTEGER) AS trip_count,
-         CAST((SELECT COUNT(*) FROM point_rows x WHERE x.seq = j.seq) AS INTEGER) AS boarding_count
-  FROM j
-)
-SELECT seq, reason,
-       CASE WHEN reason = 'ok' AND has_target THEN target
-            WHEN reason = 'ok' THEN (SELECT coalesce(MAX(id), 0) FROM boats)
-              + COUNT(*) FILTER (WHERE reason = 'ok' AND NOT has_target)
-                OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS boat_id,
-       trip_count, boarding_count
-FROM verdict
-"""
-
-
-SAVE_IMPORTS_SQL = _save_imports_sql()
-
 
 # Deleting the cover hands it to the boat's lowest-id remaining image; a
 # recursive walk over each boat's delete posts in seq order states that.

@@ -14,12 +14,13 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType, LongType, StructField, StructType, TimestampType,
 )
 
+from tidebook.functions.ordering import max_before
 from tidebook.session import ship_by_value
 from tidebook.sources import schemas
 from tidebook.streaming.common import file_stream
@@ -39,14 +40,13 @@ _NONE = -(2 ** 63)
 
 def late_arrivals(ledger_commands: DataFrame) -> DataFrame:
     """Batch definition: one row per distinct seq with its lateness."""
-    cmds = ledger_commands.select("seq", "trip_id", "ts", "received_at").dropDuplicates(["seq"])
-    at = F.unix_micros("received_at")
-    earlier = (Window.partitionBy("trip_id").orderBy(at)
-               .rangeBetween(Window.unboundedPreceding, -1))
-    return cmds.select(
+    cmds = (ledger_commands.select("seq", "trip_id", "ts", "received_at").dropDuplicates(["seq"])
+            .withColumn("_at", F.unix_micros("received_at")))
+    flagged = max_before(cmds, ["trip_id"], "_at", "seq", "_prior")
+    return flagged.select(
         "seq", "trip_id", "ts", "received_at",
-        (at - F.unix_micros("ts")).alias("delay_us"),
-        F.coalesce(F.max("seq").over(earlier) > F.col("seq"), F.lit(False)).alias("late"))
+        (F.col("_at") - F.unix_micros("ts")).alias("delay_us"),
+        F.coalesce(F.col("_prior") > F.col("seq"), F.lit(False)).alias("late"))
 
 
 def _flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
