@@ -70,3 +70,25 @@ def test_announcements_link_to_the_next_saved_import(spark):
     assert out[1].reviewed and out[1].boat_name == "改名" and out[1].trip_dates == []
     assert not out[2].reviewed and out[2].boat_name == "潮星" and out[2].seats == "18"
     assert not out[3].reviewed and out[3].boat_type == "出海艇"
+
+
+def test_review_links_with_tiny_ranges_match_a_brute_force(spark, monkeypatch):
+    import random
+    from tidebook.functions import ordering
+    rng = random.Random(4)
+    docs = [(i, rng.choice([7, 8]), "x", T0 + dt.timedelta(minutes=rng.randint(0, 300)))
+            for i in range(1, 120)]
+    saves = [(1000 + i, T0 + dt.timedelta(minutes=m), a, "import_save", None, "{}")
+             for i, (m, a) in enumerate(sorted((rng.randint(0, 300), rng.choice([7, 8]))
+                                              for _ in range(40)))]
+    want = {}
+    for doc_id, actor, _, at in docs:
+        later = [(ts, seq) for seq, ts, a, *_ in saves if a == actor and ts >= at]
+        want[doc_id] = min(later)[1] if later else None
+    d = spark.createDataFrame(docs, schemas.ANNOUNCEMENTS)
+    drafts = imports.drafts_from_posts(spark.createDataFrame(saves, schemas.FORM_POSTS))
+    for size in (None, 10):
+        if size:
+            monkeypatch.setattr(ordering, "ROWS_PER_RANGE", size)
+        got = {r.doc_id: r.review_seq for r in imports.link_reviews(d, drafts).collect()}
+        assert got == want

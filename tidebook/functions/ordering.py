@@ -114,11 +114,11 @@ def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Col
 
 
 def max_before(df: DataFrame, partition_cols: list[str], at: str, value: str, name: str,
-               rows_per_range: int | None = None) -> DataFrame:
+               rows_per_range: int | None = None, inclusive: bool = False) -> DataFrame:
     """Add ``name``: the largest ``value`` in the group at a strictly earlier ``at``.
 
     ``at`` is a numeric column (a time in microseconds, say).  Rows at the
-    same instant never see each other.  A group larger than
+    same instant never see each other, unless ``inclusive``, when they do.  A group larger than
     ``rows_per_range`` is cut into ranges of ``at`` (equal instants stay
     together); each range takes its own running maximum and the maximum of
     all earlier ranges, so no task holds a whole hot group.
@@ -126,7 +126,7 @@ def max_before(df: DataFrame, partition_cols: list[str], at: str, value: str, na
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     def earlier(*keys):
         return (Window.partitionBy(*keys).orderBy(F.col(at))
-                .rangeBetween(Window.unboundedPreceding, -1))
+                .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
 
     sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
     biggest = sizes.agg(F.max("_n")).first()[0] or 0
