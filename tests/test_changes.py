@@ -218,3 +218,9 @@ def test_delete_boats_and_children(spark):
         1: ("bad_state", 0), 2: ("ok", 1), 3: ("not_found", 0), 4: ("wrong_role", 0)}
     assert [r.id for r in result.tables["boats"].collect()] == [5]
     assert [r.id for r in result.tables["trips"].collect()] == [50]
+
+
+def test_delete_images_with_tiny_ranges(spark, monkeypatch):
+    from tidebook.functions import ordering
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 3)
+    test_delete_images_matches_brute_force(spark)

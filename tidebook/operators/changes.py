@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidebook.functions.body import decimal_id, fields
 from tidebook.functions.dates import strict_date
 from tidebook.functions.jsnum import js_float, js_int, nonzero
-from tidebook.functions.ordering import global_position
+from tidebook.functions.ordering import global_position, max_before
 from tidebook.functions.text import empty_to_null, present
 from tidebook.operators import uploads
 
@@ -363,7 +363,7 @@ def delete_images(form_posts, users, boats, boat_images) -> ChangeResult:
     and from then on it is always the lowest-id image still present.  The
     lowest remaining id after each delete comes from one window per boat
     over images (keyed by the seq that deletes them) and deletes, in
-    descending key order.
+    descending key order, split into ranges for a boat with very many rows.
     """
     posts = with_role(posts_of(form_posts, "image_delete", ["child_id"]), users)
     images = boat_images.select(F.col("id").alias("image_id"), F.col("boat_id").alias("_ib"),
@@ -382,19 +382,22 @@ def delete_images(form_posts, users, boats, boat_images) -> ChangeResult:
             .agg(F.min("seq").alias("_hit_seq")))
     touched = done.select("boat_id").distinct()
     gone = done.select("image_id", F.col("seq").alias("_gone_at"))
+    # On a time line reversed by deleting seq (never-deleted images last of
+    # all), the images still present after a delete are exactly those at a
+    # strictly earlier point, and the lowest id among them is the largest
+    # (-id, filename): a split running maximum (max_before).
     image_events = (boat_images.join(touched, "boat_id", "left_semi")
                     .join(gone, boat_images["id"] == gone["image_id"], "left")
-                    .select("boat_id", F.coalesce(F.col("_gone_at"), F.lit(LATEST)).alias("_key"),
-                            F.lit(1).alias("_kind"), F.struct(F.col("id"), F.col("filename")).alias("_img"),
+                    .select("boat_id",
+                            (-F.coalesce(F.col("_gone_at"), F.lit(LATEST))).alias("_at"),
+                            F.struct((-F.col("id")).alias("nid"), F.col("filename")).alias("_img"),
                             F.lit(None).cast("long").alias("seq")))
-    delete_events = done.select("boat_id", F.col("seq").alias("_key"), F.lit(0).alias("_kind"),
-                                F.lit(None).cast("struct<id:bigint,filename:string>").alias("_img"),
+    delete_events = done.select("boat_id", (-F.col("seq")).alias("_at"),
+                                F.lit(None).cast("struct<nid:bigint,filename:string>").alias("_img"),
                                 "seq")
-    w = (Window.partitionBy("boat_id").orderBy(F.col("_key").desc(), F.col("_kind").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    remaining = (image_events.unionByName(delete_events)
-                 .withColumn("_lowest", F.min("_img").over(w))
-                 .filter(F.col("_kind") == 0)
+    remaining = (max_before(image_events.unionByName(delete_events), ["boat_id"], "_at", "_img",
+                            "_lowest")
+                 .filter(F.col("seq").isNotNull())
                  .select("seq", F.col("_lowest.filename").alias("_lowest_name")))
     after = (done.join(hits, "boat_id", "left").join(remaining, "seq", "left")
              .select("seq", "boat_id", F.when(F.col("seq") >= F.col("_hit_seq"), F.col("_lowest_name"))
