@@ -35,9 +35,11 @@ def apply_form_posts(t) -> ChangeResult:
     tables = {n: t[n] for n in ("users", "boats", "boat_images", "boarding_points",
                                 "boat_areas", "trips", "catches", "bookings")}
 
-    def take(result, route=None, names=None):
+    def take(result, route=None, names=None, last=()):
+        # A table no later stage reads is left lazy: the snapshot reads it once.
         for name in names or list(result.tables):
-            tables[name] = materialize(result.tables[name])
+            table = result.tables[name]
+            tables[name] = table if name in last else materialize(table)
         reports.append(result.report if route is None else _route_report(result.report, route))
 
     take(changes.register_users(posts, tables["users"]), "register")
@@ -72,7 +74,8 @@ def apply_form_posts(t) -> ChangeResult:
         ("image_cover", lambda: changes.set_covers(live, tables["users"], tables["boats"],
                                                    tables["boat_images"])),
         ("image_delete", lambda: changes.delete_images(live, tables["users"], tables["boats"],
-                                                       tables["boat_images"])),
+                                                       tables["boat_images"]),
+         ("boat_images",)),
         ("boarding_point_add", lambda: changes.add_boarding_points(
             live, tables["users"], tables["boats"], tables["boarding_points"])),
         ("area_add", lambda: changes.add_areas(live, tables["users"], tables["boats"],
@@ -81,18 +84,20 @@ def apply_form_posts(t) -> ChangeResult:
                                                   tables["catches"])),
         ("child_delete", lambda: changes.delete_children(
             live, tables["users"], tables["boats"],
-            {n: tables[n] for n in ("boarding_points", "boat_areas", "catches")})),
+            {n: tables[n] for n in ("boarding_points", "boat_areas", "catches")}),
+         ("boarding_points", "boat_areas", "catches")),
         ("trip_publish", lambda: changes.publish_trips(live, tables["users"], tables["boats"],
-                                                       tables["trips"])),
+                                                       tables["trips"]), ("trips",)),
     ]
-    for route, step in steps:
+    for route, step, *rest in steps:
+        last = rest[0] if rest else ()
         result = step()
         if route == "child_delete":
             result.report = (result.report.join(live.select("seq", "route"), "seq")
                              .select("seq", "route", "reason"))
-            take(result)
+            take(result, last=last)
         else:
-            take(result, route)
+            take(result, route, last=last)
 
     removed = gone.select(F.col("_gone_boat").alias("id"))
     tables["boats"] = tables["boats"].join(removed, "id", "left_anti")
