@@ -30,6 +30,11 @@ ship_by_value(__name__)
 OUTPUT = StructType([StructField("seq", LongType()), StructField("trip_id", LongType()),
                      StructField("ts", TimestampType()), StructField("received_at", TimestampType()),
                      StructField("delay_us", LongType()), StructField("late", BooleanType())])
+# What the state function returns: times as microseconds, so no local time
+# zone (and no daylight-saving gap) ever touches them in pandas.
+FLAGGED = StructType([StructField("seq", LongType()), StructField("trip_id", LongType()),
+                      StructField("ts_us", LongType()), StructField("at_us", LongType()),
+                      StructField("late", BooleanType())])
 STATE = StructType([StructField("max_seq", LongType())])
 
 # How long a redelivered copy may trail the original (received_at is the
@@ -53,30 +58,33 @@ def _flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
     """Flag one sailing's commands of a micro-batch against the state."""
     pdf = pd.concat(list(batches), ignore_index=True)
     seen = state.get[0] if state.exists else None
-    pdf = pdf.sort_values(["received_at", "seq"], kind="stable")
+    pdf = pdf.sort_values(["at_us", "seq"], kind="stable")
     # Highest seq among commands received strictly before each instant,
     # kept in int64 (a float would lose precision on large seq values).
-    per_instant = pdf.groupby("received_at", sort=True)["seq"].max()
+    per_instant = pdf.groupby("at_us", sort=True)["seq"].max()
     before = per_instant.cummax().shift(1, fill_value=_NONE)
-    prior = pdf["received_at"].map(before).astype("int64")
+    prior = pdf["at_us"].map(before).astype("int64")
     if seen is not None:
         prior = np.maximum(prior, seen)
     late = (prior > pdf["seq"]).astype(bool)
-    delay = (pdf["received_at"] - pdf["ts"]) // pd.Timedelta(microseconds=1)
     top = int(pdf["seq"].max())
     state.update((top if seen is None else max(seen, top),))
-    yield pd.DataFrame({"seq": pdf["seq"], "trip_id": pdf["trip_id"], "ts": pdf["ts"],
-                        "received_at": pdf["received_at"], "delay_us": delay.astype("int64"),
-                        "late": late})
+    yield pd.DataFrame({"seq": pdf["seq"], "trip_id": pdf["trip_id"], "ts_us": pdf["ts_us"],
+                        "at_us": pdf["at_us"], "late": late})
 
 
 def late_arrival_stream(stream: DataFrame) -> DataFrame:
     """Streaming form: drop redelivered copies, flag against per-sailing state."""
     deduped = (stream.select("seq", "trip_id", "ts", "received_at")
                .withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicatesWithinWatermark(["seq"]))
-    return deduped.groupBy("trip_id").applyInPandasWithState(
-        _flag, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+               .dropDuplicatesWithinWatermark(["seq"])
+               .select("seq", "trip_id", F.unix_micros("ts").alias("ts_us"),
+                       F.unix_micros("received_at").alias("at_us")))
+    flagged = deduped.groupBy("trip_id").applyInPandasWithState(
+        _flag, FLAGGED, STATE, "append", GroupStateTimeout.NoTimeout)
+    return flagged.select("seq", "trip_id", F.timestamp_micros("ts_us").alias("ts"),
+                          F.timestamp_micros("at_us").alias("received_at"),
+                          (F.col("at_us") - F.col("ts_us")).alias("delay_us"), "late")
 
 
 def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str,
