@@ -6,8 +6,6 @@ ids in them belong to nobody.
 
 import datetime as dt
 
-import pytest
-
 from tidebook.operators import announcements as ann
 
 
