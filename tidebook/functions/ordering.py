@@ -67,7 +67,7 @@ def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
 
 def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Column],
                   lead_key: Column, lead_descending: bool = False, name: str = "position",
-                  rows_per_range: int | None = None) -> DataFrame:
+                  rows_per_range: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Add a 1-based ``name`` numbering rows inside each group by ``order_cols``.
 
     Groups up to ``rows_per_range`` rows are numbered by an ordinary
@@ -76,11 +76,17 @@ def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Col
     by its own task, and every sub-range is shifted by the rows of the
     sub-ranges before it; so no task ever holds a whole hot group.
     ``lead_key`` must order rows as the first sort key does (see
-    :func:`global_position`).
+    :func:`global_position`).  ``bound`` is an optional cheaper DataFrame
+    with at least as many rows as ``df`` (a base table that ``df`` only
+    joins to unique keys); when it is small enough no group can be hot,
+    and the check over ``df`` itself is skipped.
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
-    biggest = sizes.agg(F.max("_n")).first()[0] or 0
+    if bound is not None and bound.count() <= rows_per_range:
+        biggest = 0
+    else:
+        biggest = sizes.agg(F.max("_n")).first()[0] or 0
     if biggest <= rows_per_range:
         w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
         return df.withColumn(name, F.row_number().over(w).cast("int"))

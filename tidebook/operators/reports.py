@@ -95,7 +95,7 @@ def angler_bookings(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
     rows = number_within(rows, ["angler_id"], [F.col("created_at").desc(),
                                                F.col("booking_id").desc()],
                          F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 62))),
-                         lead_descending=True)
+                         lead_descending=True, bound=bookings)
     return rows.select("angler_id", "position", "booking_id", "trip_id",
                        "seats_booked", "status", "created_at", "trip_date", "trip_depart_time",
                        "trip_return_time", "trip_price", "trip_status", "boat_id", "boat_name",
@@ -122,7 +122,8 @@ def captain_queue(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
     # Pending first, then newest: one number that orders rows the same way.
     lead = pending_first * F.lit(4e15) - F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 52)))
     rows = number_within(rows, ["captain_id"], [pending_first, F.col("created_at").desc(),
-                                                F.col("booking_id").desc()], lead)
+                                                F.col("booking_id").desc()], lead,
+                         bound=bookings)
     display = F.when(present(F.col("angler_phone")), F.col("angler_phone")).otherwise(
         F.col("contact_phone"))
     return rows.select("captain_id", "position", "booking_id", "trip_id",
