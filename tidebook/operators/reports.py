@@ -179,10 +179,10 @@ def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
     rows = _maybe(boats, "captain_id", captain_id).join(captains, "captain_id", "left_semi")
     if full_rows:
         rows = number_within(rows, ["captain_id"], [F.col("created_at").desc(), F.col("id").desc()],
-                             F.unix_micros("created_at"), lead_descending=True)
+                             F.unix_micros("created_at"), lead_descending=True, bound=boats)
         return rows.select("captain_id", "position", *[c for c in boats.columns
                                                        if c != "captain_id"])
-    rows = number_within(rows, ["captain_id"], [F.col("id").asc()], F.col("id"))
+    rows = number_within(rows, ["captain_id"], [F.col("id").asc()], F.col("id"), bound=boats)
     return rows.select("captain_id", "position", F.col("id").alias("boat_id"), "name")
 
 

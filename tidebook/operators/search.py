@@ -195,7 +195,7 @@ def open_trips(trips: DataFrame, as_of=DEFAULT_AS_OF, boat_id=None) -> DataFrame
     if boat_id is not None:
         rows = rows.filter(F.col("boat_id") == F.lit(boat_id))
     numbered = number_within(rows, ["boat_id"], [F.col("depart_day"), F.col("id")],
-                             F.unix_date("depart_day"))
+                             F.unix_date("depart_day"), bound=trips)
     return numbered.select(
         F.col("id").alias("trip_id"), "boat_id", "position",
         F.col("depart_day").alias("depart_date"), "depart_time", "return_time",
