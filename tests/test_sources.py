@@ -65,3 +65,15 @@ def test_captain_boats_full_rows_newest_first(spark):
                                    for i, d in ((5, 1), (6, 3), (7, 3))], schemas.BOATS)
     rows = reports.captain_boats(boats, users, full_rows=True).orderBy("position").collect()
     assert [r.id for r in rows] == [7, 6, 5]
+
+
+def test_read_log_csv(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up form posts, one with a body holding a comma and a quote.
+    with open(os.path.join(folder, "posts.csv"), "w", encoding="utf-8") as f:
+        f.write("seq,ts,actor_id,route,target_id,body\n")
+        f.write('1,2026-06-01 00:00:00,7,register,,"{""username"": ""a,b""}"\n')
+        f.write("2,2026-06-01 00:00:01,x,boat_update,5,{}\n")
+    rows = {r.seq: r for r in read_log(spark, folder, "form_posts", "csv").collect()}
+    assert rows[1].body == '{"username": "a,b"}' and rows[1][CORRUPT] is None
+    assert rows[2][CORRUPT] is not None

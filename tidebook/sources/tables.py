@@ -79,7 +79,9 @@ def read_log(spark: SparkSession, path: str, name: str, fmt: str = "json") -> Da
     if fmt == "json":
         return reader.json(path)
     if fmt == "csv":
-        return reader.option("header", "true").option("multiLine", "true").csv(path)
+        # Quotes inside a quoted field are doubled (RFC 4180), as JSON bodies need.
+        return (reader.option("header", "true").option("multiLine", "true")
+                .option("escape", '"').csv(path))
     raise ValueError(f"unsupported log format: {fmt}")
 
 
