@@ -224,3 +224,26 @@ def test_delete_images_with_tiny_ranges(spark, monkeypatch):
     from tidebook.functions import ordering
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 3)
     test_delete_images_matches_brute_force(spark)
+
+
+def test_store_images_copies_admitted_files(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="uploads-")
+    os.makedirs(os.path.join(root, "in"))
+    # Small made-up files standing in for uploaded photos.
+    for name, data in (("a1", b"\x89PNG-one"), ("b2", b"text"), ("c3", b"\xff\xd8-three")):
+        with open(os.path.join(root, "in", name), "wb") as f:
+            f.write(data)
+    files = [{"path": "/in/a1", "original_name": "A.PNG", "mime_type": "image/png", "size_bytes": 8},
+             {"path": "/in/b2", "original_name": "b.txt", "mime_type": "text/plain", "size_bytes": 4},
+             {"path": "/in/missing", "original_name": "m.jpg", "mime_type": "image/jpeg", "size_bytes": 1},
+             {"path": "/in/c3", "original_name": "c", "mime_type": "image/jpeg", "size_bytes": 8}]
+    p = posts(spark, [(1, CAPTAIN, "image_upload", 6, {"files": files})])
+    manifest = uploads.file_rows(p)
+    target = os.path.join(tempfile.mkdtemp(prefix="store-"), "images")
+    report = {r.position: (r.stored_name, r.stored) for r in
+              uploads.store_images(spark, manifest, root, target).collect()}
+    assert report == {0: ("u1-0.png", True), 2: ("u1-2.jpg", False), 3: ("u1-3.jpg", True)}
+    kept = {r.stored_name: bytes(r.content) for r in spark.read.parquet(target).collect()}
+    assert kept == {"u1-0.png": b"\x89PNG-one", "u1-3.jpg": b"\xff\xd8-three"}
