@@ -77,3 +77,14 @@ def test_read_log_csv(spark):
     rows = {r.seq: r for r in read_log(spark, folder, "form_posts", "csv").collect()}
     assert rows[1].body == '{"username": "a,b"}' and rows[1][CORRUPT] is None
     assert rows[2][CORRUPT] is not None
+
+
+def test_typed_tables_and_bundle_replace(spark, sf_dir):
+    from tidebook.sources.tables import load
+    from tidebook.sources.typed import typed_tables
+    typed = typed_tables(spark, sf_dir)
+    assert dict(typed["trips"].dtypes)["depart_date"] == "date"
+    assert typed["ledger_commands"].count() == typed["ledger_commands"].distinct().count()
+    t = load(spark, sf_dir)
+    swapped = t.replace(boats=t.boats.limit(0))
+    assert swapped.boats.count() == 0 and swapped.users.count() == t.users.count()
