@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tidebook job relies on: UTC session time, ANSI mode
@@ -49,21 +49,37 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """A folder that the driver and every executor can read and write.
+
+    That is the session's checkpoint folder.  Where none is set, a session in
+    local mode gets a temporary one; on a cluster the caller must set
+    ``spark.checkpoint.dir``, as a machine's own folder is invisible to others.
+    """
+    found = checkpoint_dir(spark)
+    if found is None:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidebook-"))
+        found = spark.sparkContext.getCheckpointDir()
+    return found.rstrip("/")
+
+
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A path for a new folder of its own under the shared folder."""
+    return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers, and cut its lineage.
 
-    With a shared checkpoint folder the result is written there as Parquet
-    (one job; an RDD checkpoint would compute it twice) and read back, so
-    a lost executor never forces upstream work to rerun and later plans
-    stay small.  Without one the result is persisted to memory and disk,
-    which still survives executor loss by recomputation.
+    The result is written to the shared folder as Parquet (one job; an RDD
+    checkpoint would compute it twice) and read back, so a lost executor
+    never forces upstream work to rerun and later plans stay small.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base:
-        path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
