@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import sys
 from collections.abc import Callable
 from types import ModuleType
@@ -27,12 +28,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Letters(dict):
+    """How the tokenizer writes single letters before it merges them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        written = self[letter] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return written
+
+
 class _Words(dict):
     """Ids of words as bytes.  When full, words not met again since the last time are forgotten."""
 
     def __init__(self, tokenizer: Tokenizer, prefix: str):
         super().__init__()
         self.tokenizer, self.prefix, self.older = tokenizer, prefix, {}
+        self.model, self.letters = tokenizer.model, _Letters(tokenizer)
         self.ends = {mark: _encode(tokenizer, mark) for mark in ",."}
 
     def __missing__(self, word: str) -> bytes:
@@ -41,6 +56,10 @@ class _Words(dict):
             # A letter and the punctuation after it never share a token.
             if word[-1:] in (",", ".") and word[-2:-1].isalpha():
                 return self[word[:-1]] + self.ends[word[-1]]
+            if word.isalpha() and max(word) < "\u0100":
+                # Latin letters are one unit to merge, so the steps before can be skipped.
+                unit = "".join(map(self.letters.__getitem__, self.prefix + word))
+                ids = _packed([token.id for token in self.model.tokenize(unit)])
             else:
                 ids = _encode(self.tokenizer, self.prefix + word)
         self[word] = ids
@@ -52,9 +71,12 @@ class _Words(dict):
             self.clear()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return b"".join([i.to_bytes(ID_BYTES, "little")
-                     for i in tokenizer.encode(text, add_special_tokens=False).ids])
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _worker_words(definition: str) -> tuple[_Words, _Words]:
