@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from tidebook.operators import announcements, imports
-from tidebook.plans import details, form_posts
+from tidebook.plans import announcement_import, details, form_posts
 from tidebook.sources import schemas
 from tidebook.sources.tables import Tables
 
@@ -57,38 +57,30 @@ def test_posts_after_a_boat_is_deleted_are_refused(spark):
     assert result.tables["boarding_points"].count() == 0
 
 
-def test_announcements_link_to_the_next_saved_import(spark):
-    docs = spark.createDataFrame([(1, 7, "【海風】\n8/1 成團", T0), (2, 7, "【潮星】", T0 + dt.timedelta(hours=5)),
-                                  (3, 8, "【無】", T0)], schemas.ANNOUNCEMENTS)
+def test_a_saved_import_reviews_one_announcement(spark):
+    docs = spark.createDataFrame([(1, 7, "【海風】\n8/1 成團", T0), (2, 7, "【潮星】", T0), (3, 8, "【無】", T0)],
+                                 schemas.ANNOUNCEMENTS)
     saves = spark.createDataFrame(
-        [(100, T0 + dt.timedelta(hours=1), 7, "import_save", None,
+        [(100, T0, 7, "import_save", None,
           json.dumps({"boat_name": "改名", "trip_dates": []}, ensure_ascii=False))], schemas.FORM_POSTS)
+    # Two announcements name the same save; others name a missing save and a missing announcement.
+    links = spark.createDataFrame([(2, 100), (1, 100), (3, 999), (50, 100)], schemas.IMPORT_REVIEWS)
     drafts = imports.drafts_from_posts(saves)
-    linked = announcements.extract_announcements(docs).join(imports.link_reviews(docs, drafts),
-                                                            "doc_id", "left")
+    linked = announcements.extract_announcements(docs).join(
+        imports.link_reviews(docs, drafts, links), "doc_id", "left")
     out = {r.seq: r for r in imports.draft_imports(linked, drafts).collect()}
-    assert out[1].reviewed and out[1].boat_name == "改名" and out[1].trip_dates == []
+    assert out[1].review_seq == 100 and out[1].boat_name == "改名" and len(out[1].trip_dates) == 1
     assert not out[2].reviewed and out[2].boat_name == "潮星" and out[2].seats == "18"
     assert not out[3].reviewed and out[3].boat_type == "出海艇"
 
 
-def test_review_links_with_tiny_ranges_match_a_brute_force(spark, monkeypatch):
-    import random
-    from tidebook.functions import ordering
-    rng = random.Random(4)
-    docs = [(i, rng.choice([7, 8]), "x", T0 + dt.timedelta(minutes=rng.randint(0, 300)))
-            for i in range(1, 120)]
-    saves = [(1000 + i, T0 + dt.timedelta(minutes=m), a, "import_save", None, "{}")
-             for i, (m, a) in enumerate(sorted((rng.randint(0, 300), rng.choice([7, 8]))
-                                              for _ in range(40)))]
-    want = {}
-    for doc_id, actor, _, at in docs:
-        later = [(ts, seq) for seq, ts, a, *_ in saves if a == actor and ts >= at]
-        want[doc_id] = min(later)[1] if later else None
-    d = spark.createDataFrame(docs, schemas.ANNOUNCEMENTS)
-    drafts = imports.drafts_from_posts(spark.createDataFrame(saves, schemas.FORM_POSTS))
-    for size in (None, 10):
-        if size:
-            monkeypatch.setattr(ordering, "ROWS_PER_RANGE", size)
-        got = {r.doc_id: r.review_seq for r in imports.link_reviews(d, drafts).collect()}
-        assert got == want
+def test_importing_two_pastes_and_one_save_creates_the_reviewed_boat_once(spark):
+    users = [(7, "cap", "x", "captain", "n", None, T0)]
+    docs = [(1, 7, "【海風】", T0), (2, 7, "【潮星】", T0)]
+    posts = [(100, T0, 7, "import_save", None, json.dumps({"boat_name": "改名"}, ensure_ascii=False))]
+    t = base_tables(spark, users=spark.createDataFrame(users, schemas.USERS),
+                    announcements=spark.createDataFrame(docs, schemas.ANNOUNCEMENTS),
+                    form_posts=spark.createDataFrame(posts, schemas.FORM_POSTS),
+                    import_reviews=spark.createDataFrame([(1, 100)], schemas.IMPORT_REVIEWS))
+    saved = announcement_import.import_announcements(t)
+    assert sorted(r.name for r in saved.tables["boats"].collect()) == ["改名", "潮星"]

@@ -1,10 +1,13 @@
 """Every query that has reference SQL returns what DuckDB returns for it."""
 
+import os
+
 import pytest
 
 from tidebook import jobs
 from tidebook.operators import commands, ledger, reports, search, weather
 from tidebook.sources import quality
+from tidebook.sources.tables import load
 
 from .oracle import assert_same, duck
 
@@ -257,3 +260,30 @@ def test_late_arrivals_with_tiny_ranges(spark, sf_dir, con, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
     got = late_arrivals.late_arrivals(load(spark, sf_dir).ledger_commands)
     assert_same(got, con, late_arrivals.LATE_ARRIVALS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (jobs.lookup_usernames, reports.LOOKUP_USERNAMES_SQL),
+    (jobs.captain_boat_rows, reports.CAPTAIN_BOAT_ROWS_SQL),
+    (jobs.seat_occupancy, reports.SEAT_OCCUPANCY_SQL),
+    (jobs.captain_earnings, reports.CAPTAIN_EARNINGS_SQL),
+    (jobs.sailing_weather, weather.SAILING_WEATHER_SQL),
+])
+def test_account_seat_and_weather_reports(spark, folder, job, sql):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, path), duck(path), sql)
+
+
+def test_uploaded_sailings_are_appended_without_breaking_rules(spark, sf_dir):
+    before = load(spark, sf_dir)
+    after = jobs.append_rows(spark, sf_dir)
+    added = after.join(before.trips, "id", "left_anti")
+    assert 0 < added.count() <= before.new_trips.count()
+    assert added.where("status is null or created_at is null or available_seats is null").count() == 0
+    assert added.join(before.boats, added.boat_id == before.boats.id, "left_anti").count() == 0
+
+
+def test_markers_show_rain_and_weather_label(spark, sf_dir):
+    text = " ".join(r.markers_json for r in jobs.area_markers(spark, sf_dir).collect())
+    assert '"precipitation":' in text and '"label":"' in text

@@ -8,14 +8,17 @@ uses when nobody supplies a value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidebook.functions.dates import strict_date
 from tidebook.operators import (
     announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
 )
 from tidebook.plans import announcement_import, details, form_posts
-from tidebook.session import checkpoint_dir, materialize
-from tidebook.sources import quality, schemas, snapshot, typed
+from tidebook.session import materialize, shared_dir
+from tidebook.sources import append, quality, schemas, snapshot, typed
 from tidebook.sources.tables import load, table_path
 from tidebook.streaming import announcements as stream_announcement_drafts
 from tidebook.streaming import common as stream_common
@@ -159,6 +162,30 @@ def captain_boats(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
     return reports.captain_boats(t.boats, t.users, captain_id)
 
 
+def captain_boat_rows(spark: SparkSession, path: str, captain_id=None) -> DataFrame:
+    """Each captain's boats with all their columns, newest first."""
+    t = load(spark, path)
+    return reports.captain_boats(t.boats, t.users, captain_id, full_rows=True)
+
+
+def seat_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Seats held on every sailing against the seats it opened with."""
+    t = load(spark, path)
+    return reports.seat_occupancy(t.trips, t.bookings)
+
+
+def captain_earnings(spark: SparkSession, path: str) -> DataFrame:
+    """Confirmed and completed bookings per captain and month of sailing."""
+    t = load(spark, path)
+    return reports.captain_earnings(t.bookings, t.trips, t.boats)
+
+
+def lookup_usernames(spark: SparkSession, path: str) -> DataFrame:
+    """The account that holds each username typed in sign-up posts, if any."""
+    t = load(spark, path)
+    return reports.lookup_usernames(t.users, t.form_posts)
+
+
 def booking_amounts(spark: SparkSession, path: str) -> DataFrame:
     """Seats booked times the sailing's current price, for every booking."""
     t = load(spark, path)
@@ -217,6 +244,12 @@ def area_weather(spark: SparkSession, path: str) -> DataFrame:
     return weather.area_weather(t.boat_areas, t.observations)
 
 
+def sailing_weather(spark: SparkSession, path: str) -> DataFrame:
+    """The roughest wind and waves at each sailing's grounds on its day."""
+    t = load(spark, path)
+    return weather.sailing_weather(t.trips, t.boat_areas, t.observations)
+
+
 def area_markers(spark: SparkSession, path: str) -> DataFrame:
     """Per boat, its grounds as JSON map markers plus rounded display values."""
     t = load(spark, path)
@@ -466,14 +499,17 @@ def save_imports(spark: SparkSession, path: str) -> DataFrame:
 
 def draft_imports(spark: SparkSession, path: str,
                   year: int = announcements.DEFAULT_YEAR) -> DataFrame:
-    """Prefilled drafts for every non-blank announcement, with the captain's
-    next saved import as the reviewer's values."""
+    """Prefilled drafts for every non-blank announcement; values that its
+    reviewer saved win.  ``seq`` is the saved post."""
     t = load(spark, path)
     kept, _ = announcements.read_announcements(t.announcements)
     saved = imports.drafts_from_posts(t.form_posts)
     linked = announcements.extract_announcements(kept, year).join(
-        imports.link_reviews(kept, saved), "doc_id", "left")
-    return imports.draft_imports(linked, saved)
+        imports.link_reviews(t.announcements, saved, t.import_reviews), "doc_id", "left")
+    scalars = [c for c in imports.SCALAR_FIELDS if c != "target_boat_id"]
+    return imports.draft_imports(linked, saved).select(
+        F.col("seq").alias("doc_id"), F.col("review_seq").alias("seq"), *scalars,
+        "boarding_names", "trip_dates")
 
 
 # --- sources and data quality -------------------------------------------------------
@@ -489,11 +525,27 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     return quality.check_constraints({n: t[n] for n in quality.NOT_NULL})
 
 
+def append_rows(spark: SparkSession, path: str, now: dt.datetime | None = None) -> DataFrame:
+    """The sailings with the uploaded ones appended under new ids and declared defaults.
+
+    Uploaded rows that the sailings table could not hold are left out: an
+    unknown boat, an impossible date, no seats or price, another status.
+    """
+    t = load(spark, path)
+    boats = t.boats.select(F.col("id").alias("boat_id"))
+    whole = strict_date(F.col("depart_date")).isNotNull() & F.col("available_seats").isNotNull() \
+        & F.col("price_per_seat").isNotNull() \
+        & (F.col("status").isNull() | F.col("status").isin(*quality.CHECKS["trips", "status"]))
+    rows = t.new_trips.where(whole).join(boats, "boat_id", "left_semi")
+    return append.append_rows(t.trips, rows, "trips", now or dt.datetime.now(dt.timezone.utc),
+                              order=("row_no",))
+
+
 def write_snapshot(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Write the eight tables as a new published snapshot under ``root``.
 
     Without ``root`` the snapshot goes to a ``snapshots`` folder in the
-    session's shared checkpoint folder, or in its warehouse folder.
+    session's shared folder.
     """
     t = load(spark, path)
     root = root or _snapshot_root(spark)
@@ -505,11 +557,8 @@ def write_snapshot(spark: SparkSession, path: str, root: str | None = None) -> D
 def ledger_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
     """Flagged commands, produced by the streaming job over the command log.
 
-    The log is read as a stream into a new folder of the shared checkpoint
-    folder; without one, the batch definition gives the same rows.
+    The log is read as a stream into a new folder of the shared folder.
     """
-    if checkpoint_dir(spark) is None:
-        return late_arrivals.late_arrivals(load(spark, path).ledger_commands)
     folder = stream_common.run_folder(spark, "late-arrivals")
     stream_common.drain(late_arrivals.run_late_arrivals(
         spark, table_path(path, "ledger_commands"), folder + "/out", folder + "/checkpoint"))
@@ -518,14 +567,7 @@ def ledger_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_announcements(spark: SparkSession, path: str,
                          year: int = announcements.DEFAULT_YEAR) -> DataFrame:
-    """Import drafts written by the streaming extraction job, read back.
-
-    Without a shared checkpoint folder for the stream's sink and state, the
-    same drafts are computed as a batch.
-    """
-    if checkpoint_dir(spark) is None:
-        kept, _ = announcements.read_announcements(load(spark, path).announcements)
-        return imports.draft_imports(announcements.extract_announcements(kept, year))
+    """Import drafts written by the streaming extraction job, read back."""
     folder = stream_common.run_folder(spark, "announcement-drafts")
     stream_common.drain(stream_announcement_drafts.run_announcement_drafts(
         spark, table_path(path, "announcements"), folder + "/out", folder + "/checkpoint", year))
@@ -564,19 +606,12 @@ def import_announcements(spark: SparkSession, path: str,
 
 
 def _snapshot_root(spark: SparkSession) -> str:
-    """Where snapshots go by default: the shared checkpoint folder, else the warehouse."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/snapshots"
+    """Where snapshots go by default: a folder that all machines share."""
+    return shared_dir(spark) + "/snapshots"
 
 
 def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger outcomes produced by the streaming ledger over the command log.
-
-    Without a shared checkpoint folder for the stream's state, the batch
-    replay gives the same outcomes.
-    """
-    if checkpoint_dir(spark) is None:
-        return replay_ledger(spark, path)
+    """Ledger outcomes produced by the streaming ledger over the command log."""
     folder = stream_common.run_folder(spark, "ledger")
     stream_common.drain(ledger_stream.run_ledger_stream(
         spark, table_path(path, "ledger_commands"), load(spark, path), folder + "/out",

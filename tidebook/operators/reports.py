@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tidebook.functions.body import fields
 from tidebook.functions.dates import strict_date
 from tidebook.functions.labels import (
     ANGLER_LABEL, BOOKING_STATUS_LABELS, CAPTAIN_LABEL, MIXED_FISH, PORT_TBD,
@@ -180,8 +181,7 @@ def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
     if full_rows:
         rows = number_within(rows, ["captain_id"], [F.col("created_at").desc(), F.col("id").desc()],
                              F.unix_micros("created_at"), lead_descending=True, bound=boats)
-        return rows.select("captain_id", "position", *[c for c in boats.columns
-                                                       if c != "captain_id"])
+        return rows.select(*boats.columns, "position")
     rows = number_within(rows, ["captain_id"], [F.col("id").asc()], F.col("id"), bound=boats)
     return rows.select("captain_id", "position", F.col("id").alias("boat_id"), "name")
 
@@ -246,6 +246,48 @@ def lookup_users(users: DataFrame, ledger_commands: DataFrame,
             .select("id", "username", "role", "name", "phone"))
 
 
+def lookup_usernames(users: DataFrame, form_posts: DataFrame) -> DataFrame:
+    """The account that holds each username typed in sign-up posts, by exact spelling."""
+    typed = (form_posts.where(F.col("route") == "register")
+             .select(fields(F.col("body"), ["username"])["username"].alias("username"))
+             .where("username <> ''").distinct())
+    # Narrow before joining: only accounts somebody typed are grouped.
+    held = (users.join(typed, "username", "left_semi").groupBy("username")
+            .agg(F.min("id").alias("user_id")))
+    accounts = users.select(F.col("id").alias("user_id"), "role", "name", "phone")
+    return (typed.join(held.join(accounts, "user_id"), "username", "left")
+            .select("username", "user_id", "role", "name", "phone"))
+
+
+def seat_occupancy(trips: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Seats held by confirmed and completed bookings against the seats each sailing opened with."""
+    held = (bookings.where(F.col("status").isin(*HELD_BOOKING))
+            .groupBy(F.col("trip_id").alias("id")).agg(F.sum(F.col("seats_booked").cast("long")).alias("held")))
+    taken = F.coalesce("held", F.lit(0).cast("long"))
+    opened = F.col("available_seats") + taken
+    return trips.join(held, "id", "left").select(
+        F.col("id").alias("trip_id"), "boat_id", "depart_date", "status", "available_seats",
+        taken.alias("held_seats"), opened.alias("opening_seats"),
+        F.when(opened > 0, taken / opened).alias("occupancy"))
+
+
+def captain_earnings(bookings: DataFrame, trips: DataFrame, boats: DataFrame) -> DataFrame:
+    """Bookings, seats and amount of held bookings per captain and month of sailing.
+
+    Bookings are summed per sailing before the joins; a date that is no real
+    day has month null.
+    """
+    seats = F.col("seats_booked").cast("long")
+    held = (bookings.where(F.col("status").isin(*HELD_BOOKING)).groupBy("trip_id")
+            .agg(F.count("*").alias("n"), F.sum(seats).alias("s")))
+    month = F.when(strict_date(F.col("depart_date")).isNotNull(), F.substring("depart_date", 1, 7))
+    sailings = trips.select(F.col("id").alias("trip_id"), "boat_id", "price_per_seat", month.alias("month"))
+    owners = boats.select(F.col("id").alias("boat_id"), "captain_id")
+    return (held.join(sailings, "trip_id").join(owners, "boat_id").groupBy("captain_id", "month")
+            .agg(F.sum("n").alias("bookings"), F.sum("s").alias("seats"),
+                 F.sum(F.col("s") * F.col("price_per_seat")).alias("amount")))
+
+
 def ledger_audit(trips: DataFrame, boats: DataFrame, bookings: DataFrame) -> DataFrame:
     """Sailings whose free seats and held bookings cannot both be true."""
     held = (bookings.filter(F.col("status").isin(*HELD_BOOKING))
@@ -426,3 +468,42 @@ FROM boats b LEFT JOIN (
   SELECT boat_id, list(name ORDER BY sort_order, id) AS names FROM boarding_points GROUP BY boat_id
 ) p ON p.boat_id = b.id
 """
+
+LOOKUP_USERNAMES_SQL = """
+WITH typed AS (
+  SELECT DISTINCT json_extract_string(body, '$.username') AS username FROM form_posts
+  WHERE route = 'register' AND json_valid(body)
+)
+SELECT t.username, u.id AS user_id, u.role, u.name, u.phone
+FROM typed t LEFT JOIN users u
+  ON u.id = (SELECT min(id) FROM users h WHERE h.username = t.username)
+WHERE t.username <> ''
+"""
+
+CAPTAIN_BOAT_ROWS_SQL = """
+SELECT b.*, CAST(row_number() OVER (PARTITION BY captain_id ORDER BY created_at DESC, id DESC) AS INTEGER) AS position
+FROM boats b WHERE captain_id IN (SELECT id FROM users WHERE role = 'captain')
+"""
+
+SEAT_OCCUPANCY_SQL = """
+WITH t AS (
+  SELECT id AS trip_id, boat_id, depart_date, status, available_seats,
+         CAST(coalesce((SELECT sum(seats_booked) FROM bookings b
+                        WHERE b.trip_id = trips.id AND b.status IN ('confirmed', 'completed')), 0) AS BIGINT) AS held_seats
+  FROM trips
+)
+SELECT *, available_seats + held_seats AS opening_seats,
+       CASE WHEN available_seats + held_seats > 0 THEN held_seats / (available_seats + held_seats) END AS occupancy
+FROM t
+"""
+
+CAPTAIN_EARNINGS_SQL = """
+SELECT captain_id,
+       CASE WHEN regexp_full_match(depart_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND try_strptime(depart_date, '%Y-%m-%d') IS NOT NULL THEN depart_date[1:7] END AS month,
+       count(*) AS bookings, CAST(sum(seats_booked) AS BIGINT) AS seats,
+       sum(seats_booked * t.price_per_seat) AS amount
+FROM bookings k JOIN trips t ON t.id = k.trip_id JOIN boats b ON b.id = t.boat_id
+WHERE k.status IN ('confirmed', 'completed')
+GROUP BY ALL
+"""

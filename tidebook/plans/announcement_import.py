@@ -1,7 +1,7 @@
 """End-to-end announcement import.
 
 Pasted announcements are read (blank ones rejected), extracted, linked to
-the captain's next saved review and turned into drafts where the
+the import that their reviewer saved and turned into drafts where the
 reviewer's values win, then saved all-or-nothing per draft as boats,
 boarding points and sailings.
 """
@@ -21,7 +21,7 @@ def import_announcements(t, year: int = announcements.DEFAULT_YEAR) -> ChangeRes
     kept, blank = announcements.read_announcements(t.announcements)
     reviews = imports.drafts_from_posts(t.form_posts)
     extracted = announcements.extract_announcements(kept, year).join(
-        imports.link_reviews(kept, reviews), "doc_id", "left")
+        imports.link_reviews(t.announcements, reviews, t.import_reviews), "doc_id", "left")
     drafts = imports.draft_imports(extracted, reviews)
     saved = imports.save_imports(drafts, t.users, t.boats, t.boarding_points, t.trips)
     report = saved.report.withColumnRenamed("seq", "doc_id").unionByName(

@@ -57,6 +57,12 @@ ANNOUNCEMENTS = _schema(("doc_id", L), ("actor_id", L), ("text", S), ("received_
 OBSERVATIONS = _schema(("latitude", D), ("longitude", D), ("fetched_at", TS),
                        ("forecast_json", S), ("marine_json", S))
 
+# Which announcement (doc_id) a saved import (seq) came from.
+IMPORT_REVIEWS = _schema(("doc_id", L), ("seq", L))
+
+# Bulk uploads: rows without ids, numbered in upload order.
+NEW_TRIPS = _schema(("row_no", L), *((f.name, f.dataType) for f in TRIPS if f.name != "id"))
+
 # The eight tables of the marketplace itself, in dependency order.
 MARKETPLACE = {
     "users": USERS,
@@ -75,6 +81,8 @@ INPUTS = {
     "form_posts": FORM_POSTS,
     "announcements": ANNOUNCEMENTS,
     "observations": OBSERVATIONS,
+    "import_reviews": IMPORT_REVIEWS,
+    "new_trips": NEW_TRIPS,
 }
 
 ALL = {**MARKETPLACE, **INPUTS}

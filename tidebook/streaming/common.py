@@ -6,15 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.session import checkpoint_dir
+from tidebook.session import shared_dir
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's sink and checkpoint, in the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError("streaming runs need spark.checkpoint.dir or explicit folders")
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    """A new folder for one run's sink and checkpoint, in the session's shared folder."""
+    return f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def drain(query) -> None:

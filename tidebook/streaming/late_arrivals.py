@@ -4,8 +4,9 @@ A command is *late* when another command of the same sailing with a higher
 seq was received strictly earlier: the ledger has then already moved past
 it.  ``late_arrivals`` states the result over the whole log; the streaming
 job produces the same rows from the log read as a stream in arrival order,
-keeping only the highest seq seen per sailing as state, so its state is
-one number per sailing however long the log grows.
+keeping three numbers per sailing and the seqs seen, to drop redelivered
+copies however late they come.  Files must arrive in the order of their
+commands; one that does not stops the job, and no command is left out.
 """
 
 from __future__ import annotations
@@ -35,11 +36,10 @@ OUTPUT = StructType([StructField("seq", LongType()), StructField("trip_id", Long
 FLAGGED = StructType([StructField("seq", LongType()), StructField("trip_id", LongType()),
                       StructField("ts_us", LongType()), StructField("at_us", LongType()),
                       StructField("late", BooleanType())])
-STATE = StructType([StructField("max_seq", LongType())])
+# The latest instant seen, the highest seq received before it and the highest at it.
+STATE = StructType([StructField("last_us", LongType()), StructField("before", LongType()),
+                    StructField("at_last", LongType())])
 
-# How long a redelivered copy may trail the original (received_at is the
-# same for exact copies, so any positive delay suffices).
-DEDUP_DELAY = "1 hour"
 _NONE = -(2 ** 63)
 
 
@@ -57,18 +57,23 @@ def late_arrivals(ledger_commands: DataFrame) -> DataFrame:
 def _flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Flag one sailing's commands of a micro-batch against the state."""
     pdf = pd.concat(list(batches), ignore_index=True)
-    seen = state.get[0] if state.exists else None
+    last, before_last, at_last = state.get if state.exists else (_NONE, _NONE, _NONE)
     pdf = pdf.sort_values(["at_us", "seq"], kind="stable")
     # Highest seq among commands received strictly before each instant,
     # kept in int64 (a float would lose precision on large seq values).
+    if pdf["at_us"].iloc[0] < last:
+        raise ValueError("command files are not in the order in which commands were received")
     per_instant = pdf.groupby("at_us", sort=True)["seq"].max()
     before = per_instant.cummax().shift(1, fill_value=_NONE)
     prior = pdf["at_us"].map(before).astype("int64")
-    if seen is not None:
-        prior = np.maximum(prior, seen)
+    earlier = max(before_last, at_last)
+    prior = np.maximum(prior, np.where(pdf["at_us"] == last, before_last, earlier))
     late = (prior > pdf["seq"]).astype(bool)
-    top = int(pdf["seq"].max())
-    state.update((top if seen is None else max(seen, top),))
+    newest = int(per_instant.index[-1])
+    if newest == last:
+        state.update((last, before_last, max(at_last, int(per_instant.iloc[-1]))))
+    else:
+        state.update((newest, max(earlier, int(before.iloc[-1])), int(per_instant.iloc[-1])))
     yield pd.DataFrame({"seq": pdf["seq"], "trip_id": pdf["trip_id"], "ts_us": pdf["ts_us"],
                         "at_us": pdf["at_us"], "late": late})
 
@@ -76,8 +81,7 @@ def _flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
 def late_arrival_stream(stream: DataFrame) -> DataFrame:
     """Streaming form: drop redelivered copies, flag against per-sailing state."""
     deduped = (stream.select("seq", "trip_id", "ts", "received_at")
-               .withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicatesWithinWatermark(["seq"])
+               .dropDuplicates(["seq"])
                .select("seq", "trip_id", F.unix_micros("ts").alias("ts_us"),
                        F.unix_micros("received_at").alias("at_us")))
     flagged = deduped.groupBy("trip_id").applyInPandasWithState(

@@ -38,7 +38,6 @@ ship_by_value(__name__)
 
 OUTPUT = StructType([StructField(n, t) for n, t in OUTCOME_FIELDS])
 STATE = StructType([StructField("state", StringType())])
-DEDUP_DELAY = "1 hour"
 
 
 class _StreamSailing(_Sailing):
@@ -149,8 +148,7 @@ def seeded_commands(commands: DataFrame, trips: DataFrame, boats: DataFrame,
 
 def ledger_stream(stream: DataFrame, trips, boats, bookings, users) -> DataFrame:
     """Outcome stream of the ledger over a stream of raw command rows."""
-    deduped = (stream.withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicatesWithinWatermark(["seq"]))
+    deduped = stream.dropDuplicates(["seq"])
     rows = seeded_commands(typed_commands(deduped), trips, boats, bookings, users)
     return rows.groupBy("key").applyInPandasWithState(
         _apply, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
