@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_ROWS = 1           # documents in a block
-GROUP_ROWS = 20_000      # documents ranked together in one window, about
+GROUP_ROWS = 2_000       # documents ranked together in one window, about
 TEMPER = 0.5             # default weights are shares of documents to this power
 LARGEST_WEIGHT = 20      # and the largest source gets this one
 
