@@ -25,7 +25,8 @@ DEFAULT_YEAR = 2026
 
 # Harbours the extractor recognises as boarding points, in report order.
 DEFAULT_PORTS = ["嘉亨灣", "嘉亨湾", "三家村", "三家邨", "西灣河", "筲箕灣", "香港仔", "青衣",
-                 "长洲", "长洲碼頭"]
+                 "长洲", "长洲碼頭", "北澳碼頭", "東涌灣", "石角村", "鯉灣", "白沙渡", "漁港東岸",
+                 "南堤", "西汀碼頭", "龍尾灣", "青洲", "青洲碼頭", "珊瑚角", "大潭口", "浮標灣"]
 
 # Facility terms the extractor recognises, in report order.
 DEFAULT_FACILITY_TERMS = ["頂流機", "顶流机", "洗手間", "洗手间", "熱水", "热水", "微波爐",
