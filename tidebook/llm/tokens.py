@@ -21,6 +21,9 @@ ID_BYTES = 4             # ids are little-endian unsigned 32-bit integers
 _CACHED_WORDS = 600_000  # words in each of the cache's two generations
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = re.compile(r"\s\s")
+_LINE_START = re.compile(r"(?<=\S\n)(?=\S)")
+# Letters never share a token with punctuation after them, unless it is an apostrophe.
+_LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~\n].*)", re.DOTALL)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,29 +45,39 @@ class _Letters(dict):
 
 
 class _Words(dict):
-    """Ids of words as bytes.  When full, words not met again since the last time are forgotten."""
+    """Ids of words as bytes.  When full, words not met again since the last time are forgotten.
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    ``alone`` has the ids of text that no space precedes; it is the cache itself if left out.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, prefix: str, alone: _Words | None = None):
         super().__init__()
         self.tokenizer, self.prefix, self.older = tokenizer, prefix, {}
         self.model, self.letters = tokenizer.model, _Letters(tokenizer)
-        self.ends = {mark: _encode(tokenizer, mark) for mark in ",."}
+        self.alone = self if alone is None else alone
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            # A letter and the punctuation after it never share a token.
-            if word[-1:] in (",", ".") and word[-2:-1].isalpha():
-                return self[word[:-1]] + self.ends[word[-1]]
-            if word.isalpha() and max(word) < "\u0100":
-                # Latin letters are one unit to merge, so the steps before can be skipped.
-                unit = "".join(map(self.letters.__getitem__, self.prefix + word))
-                ids = _packed([token.id for token in self.model.tokenize(unit)])
+            if word.isalpha():
+                ids = self._letters_only(word)
+            elif "\n" in word and len(lines := _LINE_START.split(word)) > 1:
+                # Rarely met again, so not worth remembering.
+                return self[lines[0]] + b"".join(map(self.alone.__getitem__, lines[1:]))
+            elif parts := _LETTERS_FIRST.fullmatch(word):
+                ids = self[parts[1]] + self.alone[parts[2]]
             else:
                 ids = _encode(self.tokenizer, self.prefix + word)
         self[word] = ids
         return ids
 
+    def _letters_only(self, word: str) -> bytes:
+        if max(word) >= "\u0100":
+            return _encode(self.tokenizer, self.prefix + word)
+        # Latin letters are one unit to merge, so the steps before can be skipped.
+        unit = "".join(map(self.letters.__getitem__, self.prefix + word))
+        return _packed([token.id for token in self.model.tokenize(unit)])
+
     def trim(self) -> None:
         if len(self) > _CACHED_WORDS:
             self.older = dict(self)
@@ -86,7 +99,8 @@ def _worker_words(definition: str) -> tuple[_Words, _Words]:
     if key not in kept:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
-        kept[key] = _Words(tokenizer, ""), _Words(tokenizer, " ")
+        alone = _Words(tokenizer, "")
+        kept[key] = alone, _Words(tokenizer, " ", alone)
     return kept[key]
 
 
