@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tidebook import jobs
-from tidebook.operators import commands, ledger, reports, search, weather
+from tidebook.operators import commands, ledger, rebooking, reports, search, weather
 from tidebook.sources import quality
 from tidebook.sources.tables import load
 
@@ -269,6 +269,7 @@ def test_late_arrivals_with_tiny_ranges(spark, sf_dir, con, monkeypatch):
     (jobs.seat_occupancy, reports.SEAT_OCCUPANCY_SQL),
     (jobs.captain_earnings, reports.CAPTAIN_EARNINGS_SQL),
     (jobs.sailing_weather, weather.SAILING_WEATHER_SQL),
+    (jobs.rebook_offers, rebooking.REBOOK_OFFERS_SQL),
 ])
 def test_account_seat_and_weather_reports(spark, folder, job, sql):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)

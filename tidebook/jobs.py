@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidebook.functions.dates import strict_date
 from tidebook.operators import (
-    announcements, changes, commands, guards, imports, ledger, reports, search, uploads, weather,
+    announcements, changes, commands, guards, imports, ledger, rebooking, reports, search, uploads, weather,
 )
 from tidebook.plans import announcement_import, details, form_posts
 from tidebook.session import materialize, shared_dir
@@ -180,6 +180,12 @@ def captain_earnings(spark: SparkSession, path: str) -> DataFrame:
     return reports.captain_earnings(t.bookings, t.trips, t.boats)
 
 
+def rebook_offers(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Another sailing for every active booking on a closed one."""
+    t = load(spark, path)
+    return rebooking.rebook_offers(t.bookings, t.trips, t.boats, t.boat_areas, as_of)
+
+
 def lookup_usernames(spark: SparkSession, path: str) -> DataFrame:
     """The account that holds each username typed in sign-up posts, if any."""
     t = load(spark, path)
