@@ -35,8 +35,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids, packed into training sequences: one row per piece."""
-    return packing.pack(docs, read_definition(tokenizer_path("byte_bpe_50k.json")))
+    """The documents' token ids, packed into training sequences: one row per piece.
+
+    Along sequence_id the documents keep the order of the mixture, but for
+    the few hundred among which packing chooses.
+    """
+    return packing.pack(mixing.stored_order(docs), read_definition(tokenizer_path("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -6,8 +6,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidebook.llm import archive, coder, mixing, neighbours, packing, token_files, tokens
 
 DOCS = "doc_id long, text string, ids string, position string"
@@ -90,6 +92,25 @@ def test_mixture_stays_within_one_block_of_the_weights(spark):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_packed_sequences_follow_the_mixture_over_several_files(spark, scratch_dir):
+    """Later files are larger, so reading alone would begin with the last ones."""
+    rows = [(i, "word " * (20 + i * 7 % 31), "hot" if i % 3 == 0 else f"s{i % 19}") for i in range(12_000)]
+    filler = F.expr("array_join(transform(sequence(0, position div 500), x -> sha2(string(position * 99 + x), 256)), '')")
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    folder = os.path.join(scratch_dir, "mixed")
+    mixed = mixing.mix(table).select("row.*", "position").withColumn("filler", filler)
+    mixed.repartitionByRange(12, "position").sortWithinPartitions("position").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    assert [r.position for r in mixing.stored_order(stored).select("position").collect()] == list(range(len(rows)))
+
+    pieces = corpus_pipeline.packed_sequences(spark, stored, "").where("start = 0").orderBy("sequence_id")
+    packed = [rows[p.doc_id][2] == "hot" for p in pieces.select("doc_id").collect()]
+    wanted = [r.source == "hot" for r in stored.orderBy("position").select("source").collect()]
+    assert len(packed) == len(rows)
+    # Packing chooses among that many waiting documents, so no beginning can differ by more.
+    assert np.abs(np.cumsum(packed) - np.cumsum(wanted)).max() <= packing.WAITING
+
+
 def test_archive_gives_back_every_record(spark, scratch_dir):
     pages = [(1, "http://a/", "same", 0), (2, None, "same", 0), (3, "http://b/\r\nX: y", "other", 0), (4, "u", None, 0),
              (5, "u", "", 0), (6, "u", "é" * 100_000, 0), (None, "u", "same", 0)]

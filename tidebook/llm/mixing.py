@@ -160,3 +160,17 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFram
     """The documents, all columns kept, sorted so that files read in order hold the mixture."""
     return (mix(docs, weights).select("row", "position").repartitionByRange("position")
             .sortWithinPartitions("position").select("row.*"))
+
+
+def stored_order(docs: DataFrame) -> DataFrame:
+    """Documents read from files that ``mix_documents`` filled, in the order of the mixture.
+
+    Spark deals files to tasks by size, so reading alone does not keep it.
+    ``docs`` must come straight from the files.
+    """
+    name = F.col("_metadata.file_name")
+    # Names are numbered; where the number outgrows its padding, longer names come later.
+    place = {"length": F.length(name), "name": name, "at": F.col("_metadata.row_index")}
+    return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                        *(c.alias(k) for k, c in place.items()))
+            .repartitionByRange(*place).sortWithinPartitions(*place).select("row.*"))
