@@ -55,12 +55,13 @@ def test_simhash_groups_equal_comparing_all_pairs(spark):
     assert [found[i].fingerprint for i, _ in rows] == [f"{p:016x}" for p in prints]
 
 
-def test_dropping_near_duplicates_keeps_columns_one_of_each_and_rows_without_id(spark):
+def test_dropping_near_duplicates_keeps_columns_and_one_of_each_group(spark):
     docs = spark.createDataFrame(
-        [(1, "a b c d", 5, "p"), (2, "a b c d", 6, "q"), (1, "a b c d", 5, "p"), (None, "a b c d", 7, "r")], DOCS)
+        [(1, "a b c d", 5, "p"), (2, "a b c d", 6, "q"), (1, "a b c d", 5, "p"), (None, "a b c d", 7, "r"),
+         (None, "e f g h", 8, "s"), (None, "e f g h", 8, "t"), (None, "E F  g h", 8, "u"), (None, "i j k l", 9, "v")], DOCS)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.component_id for r in kept.collect()) == [5, 7]
+    assert sorted(r.component_id for r in kept.collect()) == [5, 8, 9]
 
 
 def test_empty_tables(spark):

@@ -115,9 +115,10 @@ def name_components(members: DataFrame, links: DataFrame) -> DataFrame:
     """Name each component after its smallest ``first_id``.
 
     ``members`` has one row (id, first_id) per vertex and ``links`` (a, b)
-    joins ids; returns (id, component_id) for every member.
+    joins ids; returns (id, component_id, root) for every member, where root
+    is one member's id and tells components without any ``first_id`` apart.
     """
     rooted = members.join(components(links), "id", "left").select(
         "id", "first_id", F.coalesce("root", "id").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(named, "root").select("id", "component_id")
+    return rooted.join(named, "root").select("id", "component_id", "root")

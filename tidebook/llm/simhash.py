@@ -108,6 +108,21 @@ def _close_links(max_bits: int):
     return find
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's (doc_id, print), and every fingerprint's (print, component_id, root)."""
+    prints = materialize(docs.select("doc_id", fingerprint_column("text", words).alias("print")))
+    first = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    keys = F.array(*(F.struct(F.lit(i).alias("strips"),
+                              F.col("print").bitwiseAND(F.lit(mask)).alias("bits"))
+                     for i, mask in enumerate(_strips(max_bits))))
+    members = first.select("print", F.inline(keys))
+    links = (deal_pairs(members, ["strips", "bits"], "print", BLOCK)
+             .select("group", "left", "right", "print")
+             .mapInArrow(_close_links(max_bits), "a long, b long"))
+    component = name_components(first.withColumnRenamed("print", "id"), links)
+    return prints, component.withColumnRenamed("id", "print")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
@@ -119,17 +134,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
     documents but never name a component, so theirs may be null.  Repeated
     rows stay repeated.  An empty table gives an empty result.
     """
-    prints = materialize(docs.select("doc_id", fingerprint_column("text", words).alias("print")))
-    first = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    keys = F.array(*(F.struct(F.lit(i).alias("strips"),
-                              F.col("print").bitwiseAND(F.lit(mask)).alias("bits"))
-                     for i, mask in enumerate(_strips(max_bits))))
-    members = first.select("print", F.inline(keys))
-    links = (deal_pairs(members, ["strips", "bits"], "print", BLOCK)
-             .select("group", "left", "right", "print")
-             .mapInArrow(_close_links(max_bits), "a long, b long"))
-    component = name_components(first.withColumnRenamed("print", "id"), links)
-    return prints.join(component.withColumnRenamed("id", "print"), "print").select(
+    prints, component = _grouped(docs, words, max_bits)
+    return prints.join(component, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -137,10 +143,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
                          max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one left of each group: that with the smallest doc_id.
 
-    All columns are kept.  Of rows repeated under one doc_id one stays.  Rows
-    without doc_id cannot be told apart and are all kept.
+    All columns are kept.  Of rows repeated under one doc_id one stays.  A row
+    without doc_id stays only where no document of its group has one, and then
+    as the only one.
     """
-    kept = (near_duplicates(docs, words, max_bits).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    prints, component = _grouped(docs, words, max_bits)
+    kept = prints.join(component, "print").where("doc_id = component_id").select("doc_id").distinct()
+    unnamed = component.where("component_id is null").groupBy("root").agg(F.min("print").alias("print"))
+    rows = docs.where("doc_id is null").select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        fingerprint_column("text", words).alias("print"))
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
+        rows.join(unnamed, "print", "left_semi").dropDuplicates(["print"]).select("row.*")))
