@@ -53,6 +53,20 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.restore("t h e c l o w n", model).replace(" ", "") == "theclown"
 
 
+def test_long_symbol_and_spaced_disguises_are_restored_whole(spark):
+    """The insults are made up for the test."""
+    corpus = spark.createDataFrame([("the loser is as daft as an ass and the ass met a clown",)] * 20, "text string")
+    model = toxicity.language_model(toxicity.count_characters(corpus))
+    disguised = {"l" + "o" * 90 + "ser": "loser", "a$$": "ass", "@$$": "ass", "@$$!!": "ass", "clown!": "clown",
+                 "cl0wn!!!": "clown", "clown$$": "clown", "l.o.s.e.r!": "loser", "the!)!": "the", "$100": "$100"}
+    assert {word: toxicity.plain_word(word, model) for word in disguised} == disguised
+    of = toxicity.restored_words(model)()
+    loser = set(of("loser")[0])
+    for text in ("l o s e r.", "you l o s e r!", '"l o s e r", he said', "l o s e r"):
+        assert loser <= set(of(text)[0]), text
+    assert len(of("_" * 200 + "name " + "x1y2" * 20_000)[0])
+
+
 def test_held_out_is_a_fixed_fifth(spark):
     from zlib import crc32
     rows = spark.range(200).select("id", linear.held_out("id").alias("held")).collect()

@@ -37,10 +37,17 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
               "€": "e", "£": "l", "¥": "y"}
 _LEET = re.escape("".join(STANDS_FOR))
-_DISGUISED = re.compile(rf"[a-z][{_LEET}]+[a-z]|^[{_LEET}]+[a-z]|[a-z][0-9@$|+]+$|([a-z])\1\1")
-_APART = re.compile(r"(?<!\S)(?:\S[ .\-_*~]{1,2}){2,}\S(?!\S)")
+_DISGUISED = re.compile(rf"[a-z][{_LEET}]+[a-z]|^[{_LEET}]+[a-z]|[a-z][0-9@$|+!]+$|([a-z])\1\1"
+                        rf"|^[@$|+!]{{2,}}$|^@[{_LEET}]+$|[@$|+!][^a-z0-9]*[@$|+!]$")
 _EDGES = " \t.,;:?\"'`)]}>*%&#~^_-…«»“”„’"
-_TRAILING = re.compile(r"[!$|+@]{2,}$|!$")
+# Letters set apart, between punctuation; a lone dash or star may stand among them.
+_APART = re.compile(r"(?<!\S)[\"'`(\[{<«“„]*((?:[^\s.\-_*~][ .\-_*~]{1,2}|[.\-_*~] ){2,}\S)"
+                    rf"[!$|+@{re.escape(_EDGES.strip())}]*+(?!\S)")
+# Symbols that may also be punctuation at the end of a word, and how unlikely that is
+# for one or two of them; for more it is as likely as for an exclamation mark.
+_MARKS = {"!": -1.0, "$": -6.0, "|": -6.0, "+": -6.0, "@": -6.0}
+_TAIL = "".join(_MARKS) + _EDGES
+_UNDOUBLED = -6.0        # two equal characters seldom stand for one letter, more of them often do
 
 
 def _symbol(letter: str) -> int:
@@ -98,39 +105,52 @@ def restore(word: str, model: np.ndarray) -> str:
     """The likeliest plain reading of a disguised word, by Viterbi over its lattice.
 
     Spaces and dots between letters may be dropped or end a word, so the
-    reading can hold several words.
+    reading can hold several words.  Symbols at the end are letters or
+    punctuation, whichever is likelier.
     """
-    paths = {0: (0.0, "")}
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     room = SYMBOLS ** (ORDER - 1)
-    for run in re.finditer(r"(.)\1*", word):
+    chance = model.data
+    tail = len(word.rstrip(_TAIL))
+    for run in re.finditer(r"(?s)(.)\1*", word):
         letter, times = run[1], len(run[0])
         if letter in " .-_*~":
             options = [("", 0.0), (" ", -2.0)]
+        elif run.start() >= tail and letter in _EDGES:
+            continue
         else:
             readings = STANDS_FOR.get(letter, letter)
-            lengths = (times,) if times < 2 else (1, 2)
-            options = [(r * n, 0.0) for r in readings for n in lengths]
-        best: dict[int, tuple[float, str]] = {}
+            options = [(r * min(times, 2), 0.0) for r in readings]
+            if times > 1:
+                options += [(r, _UNDOUBLED if times == 2 else 0.0) for r in readings]
+            if run.start() >= tail:
+                options.append(("", _MARKS["!" if times > 2 else letter]))
+        best: dict[int, tuple[float, tuple | None]] = {}
         for before, (score, text) in paths.items():
             for piece, cost in options:
                 at, total = before, score + cost
                 for c in piece:
                     at = at * SYMBOLS + _symbol(c)
-                    total += float(model[at])
+                    total += chance[at]
                     at %= room
                 if at not in best or best[at][0] < total:
-                    best[at] = (total, text + piece)
+                    best[at] = (total, (text, piece) if piece else text)
         paths = best
-    return max((score + float(model[at * SYMBOLS]), text) for at, (score, text) in paths.items())[1]
+    text = max(paths.items(), key=lambda path: path[1][0] + chance[path[0] * SYMBOLS])[1][1]
+    pieces = []
+    while text:
+        text, piece = text
+        pieces.append(piece)
+    return "".join(reversed(pieces))
 
 
 def plain_word(word: str, model: np.ndarray) -> str:
     """A lower-case word without its punctuation and accents, restored if it is disguised."""
-    word = _TRAILING.sub("", word.strip(_EDGES)).strip(_EDGES)
+    word = word.strip(_EDGES)
     if not word.isascii():
         word = "".join(c for c in unicodedata.normalize("NFKD", word)
                        if unicodedata.category(c) not in ("Mn", "Cf"))
-    if len(word) <= 40 and (_DISGUISED.search(word) or _APART.fullmatch(word)):
+    if _DISGUISED.search(word) or _APART.fullmatch(word):
         return restore(word, model)
     return word
 
@@ -154,7 +174,7 @@ def restored_words(model: np.ndarray, bits: int = BITS):
             words = set(text.split())
             for apart in _APART.finditer(text):
                 # Long runs are read piece by piece, overlapping by half.
-                run = apart[0]
+                run = apart[1]
                 for at in range(0, len(run), 40):
                     words.update(readings[run[at:at + 80]])
             pairs = chain.from_iterable(map(codes.__getitem__, words))
