@@ -96,3 +96,14 @@ def test_urls_are_judged_by_the_longest_rule_and_then_by_trees(spark):
         assert found[i].verdict in ([verdict] if verdict else ["allow", "block"])
     assert urls.judge(pages.limit(0), RULES).count() == 0
     assert {r.verdict for r in urls.judge(pages, []).collect()} == {"allow"}
+
+
+def test_sites_outside_the_sample_keep_their_known_share(spark):
+    """Only the site tells the urls apart, and the trees learn from fewer urls than there are sites."""
+    sites = [(i, f"http://s{100 + i}.org/{'ab'[i % 2]}/{k}") for i in range(300) for k in range(10)]
+    asked = [(1000 + i, f"http://s{100 + i}.org/c/1") for i in range(300)]
+    pages = spark.createDataFrame(sites + asked, "page_id long, url string")
+    rules = [Rule("allow", "org", "/a/"), Rule("block", "org", "/b/")]
+    found = urls.judge(pages, rules, rows=200).where("rule is null").collect()
+    assert len(found) == 300
+    assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)

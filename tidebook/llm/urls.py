@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.session import materialize
+
 SAMPLE_ROWS = 20_000     # most labelled urls the trees are trained on
 TREES = 12
 DEPTH = 4
@@ -86,12 +88,26 @@ def lexical(urls: DataFrame) -> tuple[DataFrame, list[str]]:
     return urls.withColumns(features), list(features)
 
 
+def _blocked_shares(labelled: DataFrame, suffixes: dict[str, int]) -> dict[str, DataFrame]:
+    """For each kind of host suffix, how often all labelled urls under it are blocked."""
+    hosts = _suffix(max(suffixes.values())).alias("host")
+    hosts = materialize(labelled.groupBy(hosts).agg(F.sum("label").alias("blocked"), F.count("*").alias("urls")))
+    blocked, total = hosts.agg(F.sum("blocked"), F.sum("urls")).first()
+    # Both verdicts weigh alike, however many urls each has.
+    against = F.sum("blocked") * (total / 2 / blocked)
+    weight = against + F.sum(F.col("urls") - F.col("blocked")) * (total / 2 / (total - blocked))
+    share = (against + _SMOOTH / 2) / (weight + _SMOOTH)
+    return {name: hosts.groupBy(_suffix(n).alias(name)).agg(share.alias(name + "_blocked"))
+            for name, n in suffixes.items()}
+
+
 def judge(pages: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per page: page_id, host, path, rule (the one that decided, or null), verdict, blocked.
 
     ``pages`` needs page_id and url; other columns are ignored.  The trees are
     trained on at most ``rows`` urls that rules decide, drawn by a hash of the
-    url; ``blocked`` is their estimate that a url belongs to the blocked ones
+    url, but how often a host suffix is blocked is counted over all of them;
+    ``blocked`` is their estimate that a url belongs to the blocked ones
     (1 or 0 where a rule decides).  If the rules decide no url or all alike,
     the rest gets that one verdict, or allow.  Null urls have empty parts and
     are judged like others; repeated rows stay repeated.
@@ -111,9 +127,7 @@ def judge(pages: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> DataF
         drawn = drawn.withColumn("weight", F.when(F.col("label") == 1, total / 2 / blocked)
                                  .otherwise(total / 2 / (total - blocked)))
         suffixes = {"suffix": 1, "site": 2}
-        share = (F.sum(F.col("label") * F.col("weight")) + _SMOOTH / 2) / (F.sum("weight") + _SMOOTH)
-        rated = {name: drawn.groupBy(_suffix(n).alias(name)).agg(share.alias(name + "_blocked"))
-                 for name, n in suffixes.items()}
+        rated = _blocked_shares(parts.where("label is not null"), suffixes)
 
         def features(urls: DataFrame) -> tuple[DataFrame, list[str]]:
             urls, names = lexical(urls)
