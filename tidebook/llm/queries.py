@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm import (
     archive, mixing, neighbours, packing, pivots, quality, simhash, token_files, toxicity,
-    urls,
+    urls, whitening,
 )
 from tidebook.llm.tokens import read_definition, tokenizer_path
 from tidebook.llm.urls import Rule
@@ -91,3 +91,8 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_definition(tokenizer_path("word_bpe_49k.json")))
     return token_files.read_ids(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings' four leading whitened components: one row per vector and component."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
