@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm import (
-    archive, mixing, neighbours, packing, pivots, quality, simhash, token_files, toxicity,
+    archive, mixing, neighbours, packing, pivots, quality, repeats, simhash, token_files, toxicity,
     urls, whitening,
 )
 from tidebook.llm.tokens import read_definition, tokenizer_path
@@ -96,3 +96,11 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings' four leading whitened components: one row per vector and component."""
     return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    left = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.reduce("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
