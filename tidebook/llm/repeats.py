@@ -16,9 +16,9 @@ but over its phrases:
   that agree in ``length`` bytes are repetitions.
 
 So bytes are compared only around the ends of repeated passages, and copies of
-a text cost no more than names.  A trigger shared by very many different
-phrases, such as a common line's, is not sorted in one task: there the strings
-are grouped by hashes of 128 bits over all tasks.
+a text cost no more than names.  A trigger shared by many different phrases,
+such as a common line's, is not sorted in one task: there the strings are
+grouped by hashes of 128 bits over all tasks.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from tidebook.llm.groups import whole_groups
 from tidebook.session import materialize
 
 LENGTH = 200             # bytes of a string that may occur once only
-SORTED_TOGETHER = 1000   # most phrases of one trigger that one task sorts
+SORTED_TOGETHER = 16     # most phrases of one trigger that one task sorts
 _TRIGGER = 50            # bytes under a rolling hash, at most
 _PART = 1 << 20          # strings of a text parsed at once
 _STRINGS = 50_000        # strings sorted at once, about
@@ -225,13 +225,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(
         F.coalesce("doc_id", F.xxhash64("text")).alias("row"), F.hash("text").alias("tie"), "doc_id", "text")
     parsed = texts.mapInArrow(_parsed(length), f"{_PLACE}, trigger long, name long")
-    shared = parsed.groupBy("trigger").count().where("count > 1").select("trigger")
+    # Written tables, as joins with them can split a trigger that very many phrases have.
+    shared = materialize(parsed.groupBy("trigger").count().where("count > 1").select("trigger"))
     parsed = materialize(parsed.join(shared, "trigger", "left_semi"))
 
     place = F.struct("row", "tie", "first", "last")
     dictionary = materialize(parsed.groupBy("trigger", "name").agg(F.count("*").alias("times"), F.min(place).alias("at")))
     whole = parsed.join(dictionary.where("times > 1"), ["trigger", "name"], "left_semi")
-    kinds = dictionary.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = materialize(dictionary.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     listed = (dictionary.join(kinds, "trigger").groupBy("at.row", "at.tie")
               .agg(F.collect_list(F.struct("at.first", "at.last", "trigger", "kinds")).alias("phrases")))
     cut = materialize(texts.join(listed, ["row", "tie"]).select("row", "tie", "text", "phrases").mapInArrow(
