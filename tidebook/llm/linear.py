@@ -84,8 +84,8 @@ def fit(docs: DataFrame, labels: DataFrame, features: Callable, ftrl: Ftrl,
     drawn = (labels.where("label is not null and doc_id is not null")
              .groupBy("doc_id").agg(F.max("label").alias("label"))
              .orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(rows))
-    # One text per id, should a document be repeated.
-    marked = docs.select("doc_id", "text").join(drawn, "doc_id")
+    # At most ``rows`` ids go to every task, so the texts stay where they are.
+    marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of = features()
@@ -96,7 +96,7 @@ def fit(docs: DataFrame, labels: DataFrame, features: Callable, ftrl: Ftrl,
                                 "x": [x.astype("<f4").tobytes() for _, x in found]})
 
     def learn(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.drop_duplicates("doc_id")
+        batch = batch.drop_duplicates("doc_id")     # one text per id, should a document be repeated
         order = np.random.default_rng(1).permutation(len(batch))
         batch = batch.sort_values("doc_id").iloc[order]
         examples = [(np.frombuffer(a, "<i4"), np.frombuffer(x, "<f4"), y)
