@@ -38,7 +38,9 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "€": "e", "£": "l", "¥": "y"}
 _LEET = re.escape("".join(STANDS_FOR))
 _DISGUISED = re.compile(rf"[a-z][{_LEET}]+[a-z]|^[{_LEET}]+[a-z]|[a-z][0-9@$|+!]+$|([a-z])\1\1"
-                        rf"|^[@$|+!]{{2,}}$|^@[{_LEET}]+$|[@$|+!][^a-z0-9]*[@$|+!]$")
+                        rf"|^[@$|+!]{{2,}}$|^@[{_LEET}]+$")
+# Two symbols or more at the end, read backwards so that long words take one pass.
+_SYMBOLS_LAST = re.compile(r"[@$|+!][^a-z0-9@$|+!]*[@$|+!]")
 _EDGES = " \t.,;:?\"'`)]}>*%&#~^_-…«»“”„’"
 # Letters set apart, between punctuation; a lone dash or star may stand among them.
 _APART = re.compile(r"(?<!\S)[\"'`(\[{<«“„]*((?:[^\s.\-_*~][ .\-_*~]{1,2}|[.\-_*~] ){2,}\S)"
@@ -150,7 +152,7 @@ def plain_word(word: str, model: np.ndarray) -> str:
     if not word.isascii():
         word = "".join(c for c in unicodedata.normalize("NFKD", word)
                        if unicodedata.category(c) not in ("Mn", "Cf"))
-    if _DISGUISED.search(word) or _APART.fullmatch(word):
+    if _DISGUISED.search(word) or _SYMBOLS_LAST.match(word[::-1]) or _APART.fullmatch(word):
         return restore(word, model)
     return word
 
