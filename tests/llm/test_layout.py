@@ -14,13 +14,12 @@ from tidebook.llm import archive, coder, mixing, neighbours, packing, token_file
 
 DOCS = "doc_id long, text string, ids string, position string"
 TEXTS = ["Hello there, general.  Two  spaces", "", None, "naïve café\n\n new lines \t", "x" * 3000, "it's <|endoftext|> 12.5%",
-         "words and more words. " * 900, "ΑΣ ΑΣ 你好 　 wide", "Hello there, general.  Two  spaces"]
+         "İstanbul, İ. İ-İ ǅ!", "words and more words. " * 900, "ΑΣ ΑΣ 你好 　 wide", "Hello there, general.  Two  spaces"]
 
 
 def tokenizer(name):
     definition = tokens.read_definition(tokens.tokenizer_path(name))
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     return definition, lambda text, end: [*plain.encode(text or "", add_special_tokens=False).ids, end]
 
 

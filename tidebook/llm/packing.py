@@ -14,7 +14,7 @@ no padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +149,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END_ID, max_tokens: int
         raise ValueError("max_tokens must be a power of two and every limit at least 1")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer), Packer(max_tokens, max_segments, max_loss or max_tokens)
+        with encoder(tokenizer) as encode:
+            yield from packed(batches, encode)
+
+    def packed(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[pa.RecordBatch]:
+        packer = Packer(max_tokens, max_segments, max_loss or max_tokens)
         end = end_id.to_bytes(ID_BYTES, "little")
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []

@@ -18,7 +18,7 @@ output and works on any file system that Spark knows.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -81,7 +81,11 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID
     Rows without doc_id come first; repeated rows stay repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), end_id.to_bytes(ID_BYTES, "little")
+        with encoder(tokenizer) as encode:
+            yield from segments(batches, encode)
+
+    def segments(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[pa.RecordBatch]:
+        end = end_id.to_bytes(ID_BYTES, "little")
         part, number, doc_ids, counts, held, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def segment() -> pa.RecordBatch:

@@ -8,22 +8,27 @@ the tokenizer once and remembers its ids.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import struct
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import islice
 from types import ModuleType
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4             # ids are little-endian unsigned 32-bit integers
 _CACHED_WORDS = 600_000  # words in each of the cache's two generations
+_KEPT_WORDS = 50_000     # words that a worker remembers between tasks; the first ones met are frequent
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = re.compile(r"\s\s")
 _LINE_START = re.compile(r"(?<=\S\n)(?=\S)")
 # Letters never share a token with punctuation after them, unless it is an apostrophe.
-_LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~\n].*)", re.DOTALL)
+# In lower case a dotted capital I ends in a mark, which may.
+_LETTERS_FIRST = re.compile(r"([^\W\d_\u0130]+)([!-&(-/:-@\[-`{-~\n].*)", re.DOTALL)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -83,6 +88,11 @@ class _Words(dict):
             self.older = dict(self)
             self.clear()
 
+    def forget(self) -> None:
+        """Keep a bounded part for the worker's next task."""
+        self.older = dict(islice(self.items(), _KEPT_WORDS))
+        self.clear()
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -98,23 +108,26 @@ def _worker_words(definition: str) -> tuple[_Words, _Words]:
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in kept:
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         alone = _Words(tokenizer, "")
         kept[key] = alone, _Words(tokenizer, " ", alone)
     return kept[key]
 
 
-def encoder(definition: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids as bytes; null is empty.
+@contextmanager
+def encoder(definition: str) -> Iterator[Callable[[str | None], bytes]]:
+    """For a task, a function from a text to its ids as bytes; null is empty.
 
     ``definition`` is the content of a tokenizers JSON file.  No special
-    tokens are added, and their names in a text are ordinary text.
+    tokens are added; where a text holds the name of one, the name is one id.
     """
     first, others = _worker_words(definition)
+    names = [token["content"] for token in json.loads(definition)["added_tokens"]]
 
     def ids(text: str | None) -> bytes:
         if not text:
             return b""
+        if any(name in text for name in names):
+            return _encode(first.tokenizer, text)
         first.trim()
         others.trim()
         if _SPACES.search(text) or text[0] == " " or text[-1] == " ":
@@ -123,7 +136,11 @@ def encoder(definition: str) -> Callable[[str | None], bytes]:
             start, *rest = text.split(" ")
         return first[start] + b"".join(map(others.__getitem__, rest))
 
-    return ids
+    try:
+        yield ids
+    finally:
+        first.forget()
+        others.forget()
 
 
 def read_definition(path: str) -> str:
