@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from tidebook.operators import announcements, imports
-from tidebook.plans import announcement_import, details, form_posts
+from tidebook.plans import announcement_import, details, site_replay
 from tidebook.sources import schemas
 from tidebook.sources.tables import Tables
 
@@ -40,6 +40,19 @@ def test_boat_without_children_gets_empty_lists(spark):
     assert [(o.angler_id, o.booked) for o in rows[5].offers] == [(2, [50])]
 
 
+def test_grounds_show_rain_and_the_weather_in_words(spark):
+    users = spark.createDataFrame([(1, "c", "h", "captain", "Cap", None, T0)], schemas.USERS)
+    boats = spark.createDataFrame([(5, 1, "b5", "t", None, 8) + (None,) * 13 + (T0,)], schemas.BOATS)
+    areas = spark.createDataFrame([(1, 5, "near", 114.0, 22.0, None, None, T0), (2, 5, "far", 1.0, 2.0, None, None, T0)],
+                                  schemas.BOAT_AREAS)
+    now = {"current": {"wind_speed_10m": 3.0, "precipitation": 1.5, "weather_code": 0}}
+    seen = spark.createDataFrame([(22.0, 114.0, T0, json.dumps(now), None)], schemas.OBSERVATIONS)
+    t = base_tables(spark, users=users, boats=boats, boat_areas=areas, observations=seen)
+    near, far = details.boat_details(t).first().areas
+    assert (near.ok, near.precipitation, near.label) == (True, 1.5, "晴")
+    assert (far.ok, far.precipitation, far.label) == (False, None, None)
+
+
 def test_posts_after_a_boat_is_deleted_are_refused(spark):
     users = spark.createDataFrame([(1, "c", "h", "captain", "Cap", None, T0)], schemas.USERS)
     boats = spark.createDataFrame([(5, 1, "b5", "t", None, 8) + (None,) * 13 + (T0,)], schemas.BOATS)
@@ -50,7 +63,7 @@ def test_posts_after_a_boat_is_deleted_are_refused(spark):
          for s, route, b in [(1, "boarding_point_add", point), (2, "boat_delete", {}),
                              (3, "boat_update", body), (4, "teleport", {})]], schemas.FORM_POSTS)
     t = base_tables(spark, users=users, boats=boats, form_posts=posts)
-    result = form_posts.apply_form_posts(t)
+    result = site_replay.replay_site(t, commands=False)
     reasons = {r.seq: r.reason for r in result.report.collect()}
     assert reasons == {1: "ok", 2: "ok", 3: "not_found", 4: "bad_value"}
     assert result.tables["boats"].count() == 0

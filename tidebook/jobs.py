@@ -16,7 +16,7 @@ from tidebook.functions.dates import strict_date
 from tidebook.operators import (
     announcements, changes, commands, guards, imports, ledger, rebooking, reports, search, uploads, weather,
 )
-from tidebook.plans import announcement_import, details, form_posts
+from tidebook.plans import announcement_import, details, site_replay
 from tidebook.session import materialize, shared_dir
 from tidebook.sources import append, quality, schemas, snapshot, typed
 from tidebook.sources.tables import load, table_path
@@ -587,22 +587,37 @@ def boat_details(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) ->
     return details.boat_details(load(spark, path), as_of)
 
 
+def _publish_replay(spark: SparkSession, result: site_replay.SiteResult, root: str | None) -> tuple[str, str]:
+    """Write the replayed tables as a snapshot, with rejected posts and outcomes beside them; its root and id."""
+    root, snap_id = root or _snapshot_root(spark), snapshot.new_snapshot_id()
+    snapshot.write_snapshot(spark, {n: result.tables[n] for n in schemas.MARKETPLACE}, root, snap_id)
+    beside = f"{root.rstrip('/')}/{snap_id}"
+    result.report.where("reason <> 'ok'").write.parquet(f"{beside}/_rejects")
+    if result.outcomes is not None:
+        result.outcomes.write.parquet(f"{beside}/_outcomes")
+    return root, snap_id
+
+
 def apply_form_posts(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Apply every form post, publish the new tables as a snapshot, return the report.
+    """Apply every form post in seq order, publish the new tables as a snapshot, return the report.
 
     The snapshot goes under ``root`` (default: a ``snapshots`` folder in the
     shared checkpoint folder) and the report of rejected posts beside it.
     """
-    result = form_posts.apply_form_posts(load(spark, path))
-    report = materialize(result.report)
-    base = root or _snapshot_root(spark)
-    if base:
-        snap_id = snapshot.new_snapshot_id()
-        snapshot.write_snapshot(spark, {n: result.tables[n] for n in schemas.MARKETPLACE}, base,
-                                snap_id)
-        report.filter(F.col("reason") != "ok").write.mode("errorifexists").parquet(
-            f"{base.rstrip('/')}/{snap_id}/_rejects")
-    return report
+    result = site_replay.replay_site(load(spark, path), commands=False)
+    _publish_replay(spark, result, root)
+    return result.report
+
+
+def replay_site(spark: SparkSession, path: str, root: str | None = None, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """Replay form posts and booking commands in one order; the search cards of the new snapshot.
+
+    The snapshot goes under ``root`` as with :func:`apply_form_posts`, with
+    one outcome per command beside it.
+    """
+    root, snap_id = _publish_replay(spark, site_replay.replay_site(load(spark, path)), root)
+    t = snapshot.read_snapshot(spark, root, snap_id)
+    return search.search_boats(t["boats"], t["users"], t["trips"], t["boat_areas"], t["boarding_points"], as_of)
 
 
 def import_announcements(spark: SparkSession, path: str,

@@ -138,7 +138,7 @@ def first_per_key(candidates: DataFrame, key: str) -> DataFrame:
         "_first", F.col("seq") == F.col("_first_seq")).drop("_first_seq")
 
 
-def _profile_values(b: Column, name_field: str = "name") -> list[Column]:
+def profile_values(b: Column, name_field: str = "name") -> list[Column]:
     """The 16 typed profile columns from decoded body fields."""
     cols = [b[name_field].alias("name"), b["boat_type"].alias("boat_type"),
             nonzero(js_float(b["length_m"])).alias("length_m"), js_int(b["seats"]).alias("seats")]
@@ -159,7 +159,7 @@ def _profile_values(b: Column, name_field: str = "name") -> list[Column]:
 def normalize_fields(form_posts: DataFrame) -> DataFrame:
     """Typed boat profile fields of every create and update post."""
     posts = posts_of(form_posts, ["boat_create", "boat_update"], PROFILE_FIELDS)
-    return posts.select("seq", *_profile_values(F.col("b")))
+    return posts.select("seq", *profile_values(F.col("b")))
 
 
 def register_users(form_posts: DataFrame, users: DataFrame) -> ChangeResult:
@@ -200,7 +200,7 @@ def create_boats(form_posts: DataFrame, users: DataFrame, boats: DataFrame) -> C
     report = judged.join(new.select("seq", "boat_id"), "seq", "left").select("seq", "reason", "boat_id")
     added = new.select(F.col("boat_id").alias("id"), F.col("actor_id").alias("captain_id"),
                        F.lit(None).cast("string").alias("cover_image"),
-                       *_profile_values(b), F.col("ts").alias("created_at")).select(*BOAT_COLUMNS)
+                       *profile_values(b), F.col("ts").alias("created_at")).select(*BOAT_COLUMNS)
     return ChangeResult({"boats": boats.unionByName(added)}, report)
 
 
@@ -217,7 +217,7 @@ def update_boats(form_posts: DataFrame, users: DataFrame, boats: DataFrame) -> C
     ok = F.col("reason") == "ok"
     report = judged.select("seq", "reason", F.col("target_id").alias("boat_id"),
                            F.when(ok, js_int(b["seats"])).alias("seats"))
-    latest = (judged.filter(ok).select("target_id", "seq", F.struct(*_profile_values(b)).alias("p"))
+    latest = (judged.filter(ok).select("target_id", "seq", F.struct(*profile_values(b)).alias("p"))
               .groupBy("target_id").agg(F.max_by("p", "seq").alias("p")))
     merged = boats.join(latest, boats["id"] == latest["target_id"], "left")
     hit = F.col("target_id").isNotNull()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidebook.functions.labels import WEATHER_CODE_LABELS, lookup
 from tidebook.operators import reports, search, weather
 
 
@@ -44,7 +45,8 @@ def boat_details(t, as_of=search.DEFAULT_AS_OF) -> DataFrame:
         "area_id")
     areas = _ordered(ground, [F.col("area_id")],
                      [F.col("area_id").alias("id"), "name", "longitude", "latitude", "sea_area",
-                      "description", "ok", "wind_speed", "wind_level", "weather_code",
+                      "description", "ok", "wind_speed", "wind_level", "precipitation", "weather_code",
+                      lookup(WEATHER_CODE_LABELS, F.col("weather_code")).alias("label"),
                       "wave_height", "sea_temperature"], "areas")
     trips = _ordered(search.open_trip_rows(t.trips, as_of),
                      [F.col("depart_day"), F.col("id")],

@@ -12,6 +12,8 @@ from tidebook.sources.tables import read_table
 
 # Tables whose rows may be delivered more than once (exact copies).
 REDELIVERED = ("ledger_commands", "observations")
+# The raw exports of the site; reviews and bulk uploads come from elsewhere.
+RAW = (*schemas.MARKETPLACE, "ledger_commands", "form_posts", "announcements", "observations")
 # Text columns holding a typed date.
 DATE_COLUMNS = {"trips": "depart_date", "catches": "shot_date"}
 
@@ -31,13 +33,13 @@ def typed_tables(spark: SparkSession, path: str) -> dict:
 
 
 def load_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per table: rows read, rows kept after dropping repeats, and bad dates.
+    """Per raw table: rows read, rows kept after dropping repeats, and bad dates.
 
     One aggregate per table; a redelivered copy is a row equal in every
     column to another, so rows kept is the count of distinct whole rows.
     """
     parts = []
-    for name in schemas.ALL:
+    for name in RAW:
         raw = read_table(spark, path, name)
         if name in REDELIVERED:
             kept = F.count_distinct(F.struct(*raw.columns))
@@ -56,7 +58,7 @@ def load_report(spark: SparkSession, path: str) -> DataFrame:
 
 def _load_report_sql() -> str:
     parts = []
-    for name in schemas.ALL:
+    for name in RAW:
         kept = (f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name}))" if name in REDELIVERED
                 else "COUNT(*)")
         if name in DATE_COLUMNS:
