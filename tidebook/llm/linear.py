@@ -13,6 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,36 @@ class Codes(dict):
             self.clear()
 
 
+class _Lists:
+    """Lists of numbers taken from columns of bytes, end to end in one array."""
+
+    def __init__(self, kind: str):
+        self.kind, self.parts, self.sizes = np.dtype(kind), [], []
+
+    def add(self, column: pa.BinaryArray) -> None:
+        _, offsets, data = column.buffers()
+        ends = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
+        self.sizes.append(np.diff(ends) // self.kind.itemsize)
+        self.parts.append(np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]].copy().view(self.kind))
+
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """All numbers, and where each list ends."""
+        return np.concatenate(self.parts), np.cumsum(np.concatenate(self.sizes), dtype=np.int64)
+
+
+class _Examples:
+    """Training examples in a given order; values that were left out are ones."""
+
+    def __init__(self, places, values, marks: np.ndarray, order: np.ndarray):
+        self.places, self.values, self.marks, self.order = places, values, marks, order.tolist()
+
+    def __iter__(self):
+        part = lambda lists, i: lists[0][lists[1][i - 1] if i else 0:lists[1][i]]
+        for i in self.order:
+            at, x = part(self.places, i), part(self.values, i)
+            yield at, x if len(x) else np.ones(len(at), np.float32), self.marks[i]
+
+
 def train(examples: Iterator[tuple[np.ndarray, np.ndarray, int]] | list, ftrl: Ftrl,
           bits: int = BITS) -> np.ndarray:
     """Weights from (distinct feature numbers, values, 0 or 1) examples; the last weight is the bias."""
@@ -93,18 +124,24 @@ def fit(docs: DataFrame, labels: DataFrame, features: Callable, ftrl: Ftrl,
             found = [of(t) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
                                 "at": [a.astype("<i4").tobytes() for a, _ in found],
-                                "x": [x.astype("<f4").tobytes() for _, x in found]})
-
-    def learn(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.drop_duplicates("doc_id")     # one text per id, should a document be repeated
-        order = np.random.default_rng(1).permutation(len(batch))
-        batch = batch.sort_values("doc_id").iloc[order]
-        examples = [(np.frombuffer(a, "<i4"), np.frombuffer(x, "<f4"), y)
-                    for a, x, y in zip(batch["at"], batch["x"], batch["label"])]
-        return pd.DataFrame({"weights": [train(examples, ftrl, bits).tobytes()]})
+                                "x": [b"" if (x == 1).all() else x.astype("<f4").tobytes() for _, x in found]})
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few large arrays, as many small ones would leave the worker's memory in pieces.
+        ids, marks, places, values = [], [], _Lists("<i4"), _Lists("<f4")
+        for batch in filter(len, batches):
+            ids.append(batch.column("doc_id").to_numpy())
+            marks.append(batch.column("label").to_numpy())
+            places.add(batch.column("at"))
+            values.add(batch.column("x"))
+        if ids:
+            known, order = np.unique(np.concatenate(ids), return_index=True)    # one text per id, should a document be repeated
+            order = order[np.random.default_rng(1).permutation(len(known))]
+            weights = train(_Examples(places.joined(), values.joined(), np.concatenate(marks), order), ftrl, bits)
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
     found = (marked.mapInPandas(extract, "doc_id long, label int, at binary, x binary")
-             .groupBy().applyInPandas(learn, "weights binary").collect())
+             .repartition(1).mapInArrow(learn, "weights binary").collect())
     if not found:
         return np.zeros((1 << bits) + 1, np.float32)
     return np.frombuffer(bytes(found[0]["weights"]), np.float32)
