@@ -20,6 +20,18 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Shuffles keep 23 partitions, however small, so that sorted rows lie in many ranges."""
+    wanted = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sf_dir():
     return data_dir("sf0.01")

@@ -220,9 +220,7 @@ def test_delete_boats_and_children(spark):
     assert [r.id for r in result.tables["trips"].collect()] == [50]
 
 
-def test_delete_images_with_tiny_ranges(spark, monkeypatch):
-    from tidebook.functions import ordering
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 3)
+def test_delete_images_over_many_ranges(spark, many_ranges):
     test_delete_images_matches_brute_force(spark)
 
 

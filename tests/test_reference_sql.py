@@ -201,10 +201,8 @@ def test_odd_rows_changes(spark, name):
 @pytest.mark.parametrize("name", ["open_trips", "angler_bookings", "captain_queue", "child_lists",
                                   "captain_boats", "fleet_summary", "captain_schedule",
                                   "search_boats"])
-def test_positions_with_tiny_ranges(spark, sf_dir, con, name, monkeypatch):
-    """Force every group and result to be split into many ranges."""
-    from tidebook.functions import ordering
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 40)
+def test_positions_over_many_ranges(spark, sf_dir, con, name, many_ranges):
+    """Results and large groups are split into many ranges."""
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), con, sql)
 
@@ -252,12 +250,10 @@ def test_boarding_points_sql_with_a_dictionary_that_matches(spark, tmp_path):
     assert got.count() == 5
 
 
-def test_late_arrivals_with_tiny_ranges(spark, sf_dir, con, monkeypatch):
-    """The batch definition with every sailing split into many time ranges."""
-    from tidebook.functions import ordering
+def test_late_arrivals_over_many_ranges(spark, sf_dir, con, many_ranges):
+    """The batch definition with busy sailings split into many time ranges."""
     from tidebook.sources.tables import load
     from tidebook.streaming import late_arrivals
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
     got = late_arrivals.late_arrivals(load(spark, sf_dir).ledger_commands)
     assert_same(got, con, late_arrivals.LATE_ARRIVALS_SQL)
 

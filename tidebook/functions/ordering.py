@@ -1,159 +1,69 @@
-"""Display positions over ordered results without a single-partition window.
-
-``row_number()`` over an unpartitioned window moves every row into one
-task.  :func:`global_position` instead cuts the rows into contiguous ranges
-of the leading sort key (approximate quantiles), numbers rows inside each
-range with a partitioned window and adds the count of all earlier ranges.
-Only the per-range counts, at most ``MAX_RANGES`` numbers, reach the driver,
-and they enter the final plan as literals.  Up to ``ROWS_PER_RANGE`` rows
-form a single range.
+"""Positions and running maxima over whole results, by one method at every size.
+
+``row_number()`` over an unpartitioned window, or over one group that holds
+much of a table, moves all those rows into one task.  Here the rows are sorted
+over all tasks instead: Spark cuts them into ranges of the full sort key, so
+neither a large group nor many equal leading keys end up together.  The sorted
+rows are stored once with their place in their range.  What lies in earlier
+ranges is then added from a small table with a row per range (and group).
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
+from tidebook.session import materialize
 
+_PLACE_BITS = 33         # how many low bits of Spark's increasing ids count within a task
 
-def text_lead(text: Column) -> Column:
-    """A number that orders strings as their first six UTF-8 bytes do (binary order)."""
-    return F.conv(F.rpad(F.substring(F.hex(text), 1, 12), 12, "0"), 16, 10).cast("double")
 
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows stored in sorted order, with the ``_range`` each lies in and its ``_place`` there, from 0."""
+    stored = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    found = F.shiftright("_place", _PLACE_BITS)
+    return stored.withColumn("_range", found).withColumn("_place", F.col("_place") - F.shiftleft(found, _PLACE_BITS))
 
-def global_position(df: DataFrame, order_cols: list[Column], lead_key: Column,
-                    lead_descending: bool = False, name: str = "position",
-                    rows_per_range: int | None = None) -> DataFrame:
-    """Add a 1-based ``name`` column numbering all rows by ``order_cols``.
 
-    ``lead_key`` is a numeric expression that orders rows the same way as
-    the first sort key (ascending, or descending when ``lead_descending``);
-    nulls in it must sort where ``order_cols`` puts them, which callers
-    arrange by mapping nulls to a sentinel.
-    """
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    keyed = df.withColumn("_lead", lead_key.cast("double"))
-    total = keyed.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(total / rows_per_range)))
-    if ranges == 1:
-        bucket = F.lit(0)
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(c for c in keyed.approxQuantile("_lead", probs, 0.0005)))
-        bounds = F.array(*[F.lit(float(c)) for c in cuts])
-        if lead_descending:
-            bucket = F.size(F.filter(bounds, lambda b: b > F.col("_lead")))
-        else:
-            bucket = F.size(F.filter(bounds, lambda b: b < F.col("_lead")))
-    keyed = keyed.withColumn("_range", bucket)
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
-    if ranges == 1:
-        offset = F.lit(0)
-    else:
-        # Rows per range (at most MAX_RANGES numbers) turned into literal
-        # offsets, so the final plan reads its input once.
-        sizes = dict(keyed.groupBy("_range").count().collect())
-        running, starts = 0, []
-        for r in sorted(sizes):
-            starts += [F.lit(r), F.lit(running)]
-            running += sizes[r]
-        offset = F.element_at(F.create_map(*starts), F.col("_range"))
-    return (keyed.withColumn(name, (offset + local).cast("int"))
-            .drop("_lead", "_range"))
-
-
-def number_within(df: DataFrame, partition_cols: list[str], order_cols: list[Column],
-                  lead_key: Column, lead_descending: bool = False, name: str = "position",
-                  rows_per_range: int | None = None, bound: DataFrame | None = None) -> DataFrame:
-    """Add a 1-based ``name`` numbering rows inside each group by ``order_cols``.
-
-    Groups up to ``rows_per_range`` rows are numbered by an ordinary
-    partitioned window.  A larger group (one key holding a large share of
-    all rows) is cut into sub-ranges of its leading sort key, each numbered
-    by its own task, and every sub-range is shifted by the rows of the
-    sub-ranges before it; so no task ever holds a whole hot group.
-    ``lead_key`` must order rows as the first sort key does (see
-    :func:`global_position`).  ``bound`` is an optional cheaper DataFrame
-    with at least as many rows as ``df`` (a base table that ``df`` only
-    joins to unique keys); when it is small enough no group can be hot,
-    and the check over ``df`` itself is skipped.
-    """
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
-    if bound is not None and bound.count() <= rows_per_range:
-        biggest = 0
-    else:
-        biggest = sizes.agg(F.max("_n")).first()[0] or 0
-    if biggest <= rows_per_range:
-        w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    keyed = df.withColumn("_lead", lead_key.cast("double"))
-    hot = sizes.filter(F.col("_n") > rows_per_range)
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    cuts = (keyed.join(hot.select(*partition_cols), partition_cols, "left_semi")
-            .groupBy(*partition_cols)
-            .agg(F.percentile_approx("_lead", probs, 2000).alias("_cuts"))
-            .join(hot, partition_cols)
-            .select(*partition_cols, F.array_distinct(F.filter(
-                "_cuts", lambda c, i: (i + 1) % F.greatest(
-                    F.lit(1), F.floor(F.lit(MAX_RANGES) * F.lit(rows_per_range) / F.col("_n"))
-                    .cast("int")) == 0)).alias("_cuts")))
-    if lead_descending:
-        sub = F.size(F.filter("_cuts", lambda c: c > F.col("_lead")))
-    else:
-        sub = F.size(F.filter("_cuts", lambda c: c < F.col("_lead")))
-    split = (keyed.join(cuts, partition_cols, "left")
-             .withColumn("_sub", F.coalesce(sub, F.lit(0))).drop("_cuts"))
-    local = F.row_number().over(Window.partitionBy(*partition_cols, "_sub").orderBy(*order_cols))
-    counts = split.groupBy(*partition_cols, "_sub").agg(F.count(F.lit(1)).alias("_m"))
-    before = Window.partitionBy(*partition_cols).orderBy("_sub").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*partition_cols, "_sub",
-                            F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"))
-    return (split.withColumn("_local", local)
-            .join(offsets, partition_cols + ["_sub"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_lead", "_sub", "_local", "_offset"))
-
-
-def max_before(df: DataFrame, partition_cols: list[str], at: str, value: str, name: str,
-               rows_per_range: int | None = None, inclusive: bool = False) -> DataFrame:
+def _join_groups(df: DataFrame, facts: DataFrame, groups: list[str]) -> DataFrame:
+    """Add the facts known of each row's group; null is a group like any other."""
+    facts = facts.select(*(F.col(g).alias(f"_of_{g}") if g in groups else F.col(g) for g in facts.columns))
+    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups))
+    return df.join(facts, same).drop(*(f"_of_{g}" for g in groups))
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name``, a BIGINT that numbers all rows from 1 in the given order."""
+    rows = _in_ranges(df, order)
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    return (rows.join(starts, "_range").withColumn(name, F.col("_start") + F.col("_place") + 1)
+            .drop("_range", "_place", "_start"))
+
+
+def number_within(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name``, a BIGINT that numbers each group's rows from 1 in the given order."""
+    ranked = global_position(df, [*map(F.col, groups), *order], "_rank")
+    firsts = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"))
+    return (_join_groups(ranked, firsts, groups).withColumn(name, F.col("_rank") - F.col("_first") + 1)
+            .drop("_rank", "_first"))
+
+
+def max_before(df: DataFrame, groups: list[str], at: str, value: str, name: str,
+               inclusive: bool = False) -> DataFrame:
     """Add ``name``: the largest ``value`` in the group at a strictly earlier ``at``.
 
     ``at`` is a numeric column (a time in microseconds, say).  Rows at the
-    same instant never see each other, unless ``inclusive``, when they do.  A group larger than
-    ``rows_per_range`` is cut into ranges of ``at`` (equal instants stay
-    together); each range takes its own running maximum and the maximum of
-    all earlier ranges, so no task holds a whole hot group.
+    same instant never see each other, unless ``inclusive``, when they do.
     """
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    def earlier(*keys):
-        return (Window.partitionBy(*keys).orderBy(F.col(at))
-                .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-
-    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
-    biggest = sizes.agg(F.max("_n")).first()[0] or 0
-    if biggest <= rows_per_range:
-        return df.withColumn(name, F.max(value).over(earlier(*partition_cols)))
-    hot = sizes.filter(F.col("_n") > rows_per_range)
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    cuts = (df.join(hot.select(*partition_cols), partition_cols, "left_semi")
-            .groupBy(*partition_cols)
-            .agg(F.array_distinct(F.percentile_approx(F.col(at).cast("double"), probs, 2000))
-                 .alias("_cuts")))
-    split = (df.join(cuts, partition_cols, "left")
-             .withColumn("_sub", F.coalesce(F.size(F.filter(
-                 "_cuts", lambda c: c < F.col(at).cast("double"))), F.lit(0)))
-             .drop("_cuts"))
-    tops = split.groupBy(*partition_cols, "_sub").agg(F.max(value).alias("_top"))
-    before = (Window.partitionBy(*partition_cols).orderBy("_sub")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = tops.select(*partition_cols, "_sub", F.max("_top").over(before).alias("_carried"))
-    local = F.max(value).over(earlier(*partition_cols, "_sub"))
-    return (split.withColumn("_local", local)
-            .join(carried, partition_cols + ["_sub"])
-            .withColumn(name, F.greatest("_local", "_carried"))
-            .drop("_sub", "_local", "_carried"))
+    rows = _in_ranges(df, [*map(F.col, groups), F.col(at)])     # equal instants share a range
+    near = (Window.partitionBy("_range", *groups).orderBy(at)
+            .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("_range", *groups).agg(F.max(value).alias("_top"))
+               .select("_range", *groups, F.max("_top").over(earlier).alias("_carried")))
+    return (_join_groups(rows.withColumn("_near", F.max(value).over(near)), carried, ["_range", *groups])
+            .withColumn(name, F.greatest("_near", "_carried")).drop("_range", "_place", "_near", "_carried"))

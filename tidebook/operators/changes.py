@@ -123,8 +123,7 @@ def high_water(table: DataFrame) -> int:
 
 def number_rows(rows: DataFrame, base: int, order=("seq",), name: str = "id") -> DataFrame:
     """Give ``rows`` ids base+1, base+2, ... in the given column order."""
-    return global_position(rows, [F.col(c) for c in order], F.col(order[0]), name=name) \
-        .withColumn(name, (F.col(name) + F.lit(base)).cast("long"))
+    return global_position(rows, [F.col(c) for c in order], name).withColumn(name, F.col(name) + F.lit(base))
 
 
 def first_per_key(candidates: DataFrame, key: str) -> DataFrame:
@@ -283,7 +282,7 @@ def _upload_posts(form_posts, route, names, users, boats) -> DataFrame:
 
 def _admitted_files(judged: DataFrame) -> DataFrame:
     ok_posts = judged.filter(F.col("reason") == "ok")
-    files = uploads.file_rows(ok_posts.select("seq", "body")).filter(F.col("admitted"))
+    files = uploads.file_rows(ok_posts.select("seq", "body")).filter(F.col("admitted")).drop("reason")
     return files.join(ok_posts.drop("body"), "seq")
 
 

@@ -8,7 +8,7 @@ use :func:`tidebook.functions.ordering.global_position`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidebook.functions.body import fields
 from tidebook.functions.dates import strict_date
@@ -16,7 +16,7 @@ from tidebook.functions.labels import (
     ANGLER_LABEL, BOOKING_STATUS_LABELS, CAPTAIN_LABEL, MIXED_FISH, PORT_TBD,
     TRIP_STATUS_LABELS, boat_code, lookup,
 )
-from tidebook.functions.ordering import global_position, number_within, text_lead
+from tidebook.functions.ordering import global_position, number_within
 from tidebook.functions.text import WS, present, trim_ws
 
 ACTIVE_BOOKING = ("pending", "confirmed")
@@ -38,6 +38,11 @@ def _count_by_boat(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("boat_id").agg(F.count(F.lit(1)).alias(name))
 
 
+def _shown_position() -> Column:
+    """Positions as lists show them."""
+    return F.col("position").cast("int").alias("position")
+
+
 def fleet_summary(boats: DataFrame, trips: DataFrame, boat_areas: DataFrame,
                   catches: DataFrame, captain_id=None) -> DataFrame:
     """Per boat: sailings, fishing grounds and catch photos, newest boat first."""
@@ -48,9 +53,8 @@ def fleet_summary(boats: DataFrame, trips: DataFrame, boat_areas: DataFrame,
         counts = _count_by_boat(child, name).withColumnRenamed("boat_id", "id")
         fleet = fleet.join(counts, "id", "left").withColumn(
             name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
-    ranked = global_position(fleet, [F.col("created_at").desc(), F.col("id").desc()],
-                             F.unix_micros(F.col("created_at")), lead_descending=True)
-    return ranked.select("position", "id", "captain_id", "name", "boat_type", "seats",
+    ranked = global_position(fleet, [F.col("created_at").desc(), F.col("id").desc()])
+    return ranked.select(_shown_position(), "id", "captain_id", "name", "boat_type", "seats",
                          "cover_image", "created_at", "trip_count", "area_count",
                          "catch_count")
 
@@ -70,10 +74,8 @@ def captain_schedule(trips: DataFrame, boats: DataFrame, bookings: DataFrame,
                     "depart_time", "return_time", "available_seats", "price_per_seat",
                     "status", F.coalesce(F.col("booking_count"), F.lit(0)).cast("long")
                     .alias("booking_count")))
-    lead = F.coalesce(F.unix_date(F.col("depart_date")), F.lit(-10_000_000))
-    ranked = global_position(rows, [F.col("depart_date").desc_nulls_last(),
-                                    F.col("trip_id").desc()], lead, lead_descending=True)
-    return ranked.select("position", *rows.columns)
+    ranked = global_position(rows, [F.col("depart_date").desc_nulls_last(), F.col("trip_id").desc()])
+    return ranked.select(_shown_position(), *rows.columns)
 
 
 def angler_bookings(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
@@ -93,11 +95,8 @@ def angler_bookings(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
             .select("angler_id", F.col("id").alias("booking_id"), "trip_id", "seats_booked",
                     "status", "created_at")
             .join(t, "trip_id").join(b, "boat_id").join(c, "captain_id"))
-    rows = number_within(rows, ["angler_id"], [F.col("created_at").desc(),
-                                               F.col("booking_id").desc()],
-                         F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 62))),
-                         lead_descending=True, bound=bookings)
-    return rows.select("angler_id", "position", "booking_id", "trip_id",
+    rows = number_within(rows, ["angler_id"], [F.col("created_at").desc(), F.col("booking_id").desc()])
+    return rows.select("angler_id", _shown_position(), "booking_id", "trip_id",
                        "seats_booked", "status", "created_at", "trip_date", "trip_depart_time",
                        "trip_return_time", "trip_price", "trip_status", "boat_id", "boat_name",
                        "meeting_port", "target_fish", "captain_name", "captain_phone")
@@ -120,14 +119,11 @@ def captain_queue(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
                     "status", "created_at", "contact_phone", "remark")
             .join(t, "trip_id").join(b, "boat_id").join(a, "angler_id"))
     pending_first = F.when(F.col("status") == "pending", 0).otherwise(1)
-    # Pending first, then newest: one number that orders rows the same way.
-    lead = pending_first * F.lit(4e15) - F.coalesce(F.unix_micros("created_at"), F.lit(-(2 ** 52)))
     rows = number_within(rows, ["captain_id"], [pending_first, F.col("created_at").desc(),
-                                                F.col("booking_id").desc()], lead,
-                         bound=bookings)
+                                                F.col("booking_id").desc()])
     display = F.when(present(F.col("angler_phone")), F.col("angler_phone")).otherwise(
         F.col("contact_phone"))
-    return rows.select("captain_id", "position", "booking_id", "trip_id",
+    return rows.select("captain_id", _shown_position(), "booking_id", "trip_id",
                        "angler_id", "seats_booked", "status", "created_at", "contact_phone",
                        "remark", "trip_date", "trip_depart_time", "trip_return_time",
                        "boat_id", "boat_name", "meeting_port", "angler_name", "angler_phone",
@@ -155,21 +151,23 @@ def trip_offers(trips: DataFrame, bookings: DataFrame, users: DataFrame,
             .select("angler_id", "boat_id", "trip_id", offer.alias("offer")))
 
 
+# What the lists are sorted by beside ids.
+_ORDER_COLUMNS = {"catch": ("shot_date",), "boarding": ("sort_order",)}
+
+
 def child_lists(boat_images: DataFrame, boat_areas: DataFrame, catches: DataFrame,
                 boarding_points: DataFrame) -> DataFrame:
     """The four ordered child lists of every boat, with display positions."""
-    def one(df, kind, label, order, lead, descending=False):
-        numbered = number_within(df, ["boat_id"], order, lead, lead_descending=descending)
+    def one(df, kind, label, order):
+        numbered = number_within(df.select("id", "boat_id", label, *_ORDER_COLUMNS.get(kind, ())), ["boat_id"], order)
         return numbered.select(F.lit(kind).alias("kind"), F.col("id").alias("child_id"),
-                               "boat_id", "position", F.col(label).alias("label"))
-    return (one(boat_images, "image", "filename", [F.col("id").desc()], F.col("id"), True)
-            .unionByName(one(boat_areas, "area", "name", [F.col("id").asc()], F.col("id")))
+                               "boat_id", _shown_position(), F.col(label).alias("label"))
+    return (one(boat_images, "image", "filename", [F.col("id").desc()])
+            .unionByName(one(boat_areas, "area", "name", [F.col("id").asc()]))
             .unionByName(one(catches, "catch", "photo",
-                             [F.col("shot_date").desc_nulls_last(), F.col("id").desc()],
-                             F.coalesce(text_lead(F.col("shot_date")), F.lit(-1.0)), True))
+                             [F.col("shot_date").desc_nulls_last(), F.col("id").desc()]))
             .unionByName(one(boarding_points, "boarding", "name",
-                             [F.col("sort_order").asc(), F.col("id").asc()],
-                             F.col("sort_order"))))
+                             [F.col("sort_order").asc(), F.col("id").asc()])))
 
 
 def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
@@ -179,11 +177,10 @@ def captain_boats(boats: DataFrame, users: DataFrame, captain_id=None,
     captains = users.filter(F.col("role") == "captain").select(F.col("id").alias("captain_id"))
     rows = _maybe(boats, "captain_id", captain_id).join(captains, "captain_id", "left_semi")
     if full_rows:
-        rows = number_within(rows, ["captain_id"], [F.col("created_at").desc(), F.col("id").desc()],
-                             F.unix_micros("created_at"), lead_descending=True, bound=boats)
-        return rows.select(*boats.columns, "position")
-    rows = number_within(rows, ["captain_id"], [F.col("id").asc()], F.col("id"), bound=boats)
-    return rows.select("captain_id", "position", F.col("id").alias("boat_id"), "name")
+        rows = number_within(rows, ["captain_id"], [F.col("created_at").desc(), F.col("id").desc()])
+        return rows.select(*boats.columns, _shown_position())
+    rows = number_within(rows, ["captain_id"], [F.col("id").asc()])
+    return rows.select("captain_id", _shown_position(), F.col("id").alias("boat_id"), "name")
 
 
 def booking_amounts(bookings: DataFrame, trips: DataFrame) -> DataFrame:

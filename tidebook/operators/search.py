@@ -147,23 +147,21 @@ def filter_port(cards: DataFrame, boarding_points: DataFrame, port: str) -> Data
             .drop("_point_hit"))
 
 
-def _sort_spec(sort: str | None):
-    """Order columns and a numeric leading key for a sort parameter."""
+def _sort_order(sort: str | None) -> list[Column]:
+    """The columns that a sort parameter orders cards by."""
     key = sort if sort in SORT_KEYS else "date_asc"
     if key == "price_asc":
-        return [F.col("next_price").asc(), F.col("id").asc()], F.col("next_price"), False
+        return [F.col("next_price").asc(), F.col("id").asc()]
     if key == "price_desc":
-        return [F.col("next_price").desc(), F.col("id").asc()], F.col("next_price"), True
+        return [F.col("next_price").desc(), F.col("id").asc()]
     if key == "seats_desc":
-        return [F.col("total_seats").desc(), F.col("id").asc()], F.col("total_seats"), True
-    return ([F.col("next_date").asc(), F.col("next_price").asc(), F.col("id").asc()],
-            F.unix_date(F.col("next_date")), False)
+        return [F.col("total_seats").desc(), F.col("id").asc()]
+    return [F.col("next_date").asc(), F.col("next_price").asc(), F.col("id").asc()]
 
 
 def sort_cards(cards: DataFrame, sort: str | None = None) -> DataFrame:
     """Number the cards from 1 by one of the four sort keys (date_asc default)."""
-    order, lead, descending = _sort_spec(sort)
-    return global_position(cards, order, lead, lead_descending=descending)
+    return global_position(cards, _sort_order(sort)).withColumn("position", F.col("position").cast("int"))
 
 
 def search_boats(boats: DataFrame, users: DataFrame, trips: DataFrame,
@@ -194,10 +192,9 @@ def open_trips(trips: DataFrame, as_of=DEFAULT_AS_OF, boat_id=None) -> DataFrame
     rows = open_trip_rows(trips, as_of)
     if boat_id is not None:
         rows = rows.filter(F.col("boat_id") == F.lit(boat_id))
-    numbered = number_within(rows, ["boat_id"], [F.col("depart_day"), F.col("id")],
-                             F.unix_date("depart_day"), bound=trips)
+    numbered = number_within(rows, ["boat_id"], [F.col("depart_day"), F.col("id")])
     return numbered.select(
-        F.col("id").alias("trip_id"), "boat_id", "position",
+        F.col("id").alias("trip_id"), "boat_id", F.col("position").cast("int").alias("position"),
         F.col("depart_day").alias("depart_date"), "depart_time", "return_time",
         "available_seats", "price_per_seat", "status", "min_people", "note")
 

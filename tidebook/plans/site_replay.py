@@ -241,7 +241,7 @@ def _children(posts: DataFrame, t) -> dict[str, DataFrame]:
     b = F.col("b")
     ok = posts.where("reason = 'ok'")
     files = uploads.file_rows(ok.where("route in ('image_upload', 'catch_add')").select("seq", "body")) \
-        .where("admitted").join(ok.drop("body"), "seq")
+        .where("admitted").drop("reason").join(ok.drop("body"), "seq")
     null = F.lit(None).cast("string")
     points = ok.where("route = 'boarding_point_add'").select(
         "seq", "ts", "boat", F.lit(0).alias("position"), b["name"].alias("name"),
