@@ -121,10 +121,10 @@ def fit(docs: DataFrame, labels: DataFrame, features: Callable, ftrl: Ftrl,
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of = features()
         for batch in batches:
-            found = [of(t) for t in batch["text"]]
+            found = [(at.astype("<i4").tobytes(), b"" if (x == 1).all() else x.astype("<f4").tobytes())
+                     for at, x in map(of, batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "at": [a.astype("<i4").tobytes() for a, _ in found],
-                                "x": [b"" if (x == 1).all() else x.astype("<f4").tobytes() for _, x in found]})
+                                "at": [at for at, _ in found], "x": [x for _, x in found]})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A few large arrays, as many small ones would leave the worker's memory in pieces.
