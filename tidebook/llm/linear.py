@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BITS = 18                # the model has 2**BITS weights
 SAMPLE_ROWS = 20_000     # most labelled documents a model is trained on
-_CACHED_WORDS = 400_000  # words whose codes a task remembers
+_CACHED_WORDS = 100_000  # words whose codes a task remembers
 
 
 @dataclass(frozen=True)

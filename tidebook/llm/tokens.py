@@ -8,7 +8,6 @@ the tokenizer once and remembers its ids.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 import struct
@@ -121,7 +120,7 @@ def encoder(definition: str) -> Iterator[Callable[[str | None], bytes]]:
     tokens are added; where a text holds the name of one, the name is one id.
     """
     first, others = _worker_words(definition)
-    names = [token["content"] for token in json.loads(definition)["added_tokens"]]
+    names = [token.content for token in first.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(text: str | None) -> bytes:
         if not text:
