@@ -5,9 +5,10 @@ import os
 import pytest
 
 from tidebook import jobs
-from tidebook.operators import commands, ledger, rebooking, reports, search, weather
+from tidebook.operators import accounts, commands, ledger, rebooking, reports, search, suggestions, weather
 from tidebook.sources import quality
 from tidebook.sources.tables import load
+from tidebook.streaming import storm_alerts
 
 from .oracle import assert_same, duck
 
@@ -266,6 +267,10 @@ def test_late_arrivals_over_many_ranges(spark, sf_dir, con, many_ranges):
     (jobs.captain_earnings, reports.CAPTAIN_EARNINGS_SQL),
     (jobs.sailing_weather, weather.SAILING_WEATHER_SQL),
     (jobs.rebook_offers, rebooking.REBOOK_OFFERS_SQL),
+    (jobs.group_progress, reports.GROUP_PROGRESS_SQL),
+    (jobs.also_booked, suggestions.ALSO_BOOKED_SQL),
+    (jobs.link_accounts, accounts.LINK_ACCOUNTS_SQL),
+    (jobs.storm_alerts, storm_alerts.STORM_ALERTS_SQL),
 ])
 def test_account_seat_and_weather_reports(spark, folder, job, sql):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)

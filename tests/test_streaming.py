@@ -103,3 +103,30 @@ def test_ledger_stream_equals_batch_across_restart(spark):
     got = sorted(tuple(r) for r in spark.read.schema(ledger_stream.OUTPUT).parquet(sink)
                  .drop("action").collect())
     assert got == want
+
+
+def test_storm_alerts_keep_the_first_across_restart_and_order(spark, tmp_path):
+    """Made-up weather: the strongest first wind wins, whichever file brings it and however often."""
+    from tidebook.streaming import storm_alerts as storms
+    wind = lambda value: '{"current": {"wind_speed_10m": %s}}' % value
+    hour = lambda h: dt.datetime(2026, 5, 31) + dt.timedelta(hours=h)
+    files = [[(1.0, 2.0, hour(30), wind(20), None), (1.0, 2.0, hour(-1), wind(30), None)],
+             [(1.0, 2.0, hour(5), wind(11), None), (3.0, 4.0, hour(5), wind(12.5), None)],
+             [(1.0, 2.0, hour(4), wind('"40"'), None), (1.0, 2.0, hour(3), wind(10.6), None),
+              (1.0, 2.0, hour(2), '{"current": {"wind', None), (1.0, 2.0, hour(5), wind(11), None)]]
+    areas = spark.createDataFrame([(7, 1.0, 2.0), (7, 1.0, 2.0), (7, 3.0, 4.0), (8, 5.0, 6.0)],
+                                  "boat_id long, latitude double, longitude double")
+    trips = spark.createDataFrame(
+        [(1, 7, "2026-06-01", "full"), (2, 7, "2026-06-01", "closed"), (3, 7, "2026-6-1", "full"),
+         (4, 8, "2026-06-01", "full"), (5, 7, "2026-06-03", "full")],
+        "id long, boat_id long, depart_date string, status string")
+    bookings = spark.createDataFrame(
+        [(n * 10 + trip, 5, trip, status) for trip in range(1, 7)
+         for n, status in enumerate(["pending", "confirmed", "cancelled", "completed"])],
+        "id long, angler_id long, trip_id long, status string")
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for rows in files:
+        spark.createDataFrame(rows, schemas.OBSERVATIONS).coalesce(1).write.mode("append").parquet(source)
+        drain(storms.run_storm_alerts(spark, source, areas, trips, bookings, sink, checkpoint))
+    got = sorted(tuple(row) for row in storms.read_alerts(spark, sink).collect())
+    assert got == [(n, 5, 1, "2026-06-01", hour(5), 12.5) for n in (1, 11)]

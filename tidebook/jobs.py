@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidebook.functions.dates import strict_date
 from tidebook.operators import (
-    announcements, changes, commands, guards, imports, ledger, rebooking, reports, search, uploads, weather,
+    accounts, announcements, changes, commands, guards, imports, ledger, rebooking, reports, search, suggestions,
+    uploads, weather,
 )
 from tidebook.plans import announcement_import, details, site_replay
 from tidebook.session import materialize, shared_dir
@@ -23,6 +24,7 @@ from tidebook.sources.tables import load, table_path
 from tidebook.streaming import announcements as stream_announcement_drafts
 from tidebook.streaming import common as stream_common
 from tidebook.streaming import late_arrivals, ledger_stream
+from tidebook.streaming import storm_alerts as storms
 
 # Default parameters for the search filters that always need a value.
 DEFAULT_KEYWORD = "號"
@@ -186,6 +188,24 @@ def rebook_offers(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) ->
     return rebooking.rebook_offers(t.bookings, t.trips, t.boats, t.boat_areas, as_of)
 
 
+def group_progress(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:
+    """People still missing on every recruiting sailing."""
+    t = load(spark, path)
+    return reports.group_progress(t.trips, t.boats, t.bookings, as_of)
+
+
+def also_booked(spark: SparkSession, path: str, k: int = suggestions.DEFAULT_SUGGESTIONS) -> DataFrame:
+    """For every boat, the other boats that its anglers book most often."""
+    t = load(spark, path)
+    return suggestions.also_booked(t.bookings, t.trips, t.boats, k)
+
+
+def link_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts grouped by the phone numbers they share, directly or through others."""
+    t = load(spark, path)
+    return accounts.link_accounts(t.users, t.boats)
+
+
 def lookup_usernames(spark: SparkSession, path: str) -> DataFrame:
     """The account that holds each username typed in sign-up posts, if any."""
     t = load(spark, path)
@@ -580,6 +600,16 @@ def stream_announcements(spark: SparkSession, path: str,
     return spark.read.parquet(folder + "/out")
 
 
+def storm_alerts(spark: SparkSession, path: str, min_wind: float = storms.MIN_WIND) -> DataFrame:
+    """Bookings warned of rough waters by the streaming job over the weather observations."""
+    t = load(spark, path)
+    folder = stream_common.run_folder(spark, "storm-alerts")
+    stream_common.drain(storms.run_storm_alerts(
+        spark, table_path(path, "observations"), t.boat_areas, t.trips, t.bookings, folder + "/out",
+        folder + "/checkpoint", min_wind))
+    return storms.read_alerts(spark, folder + "/out")
+
+
 # --- end-to-end plans --------------------------------------------------------------------
 
 def boat_details(spark: SparkSession, path: str, as_of=search.DEFAULT_AS_OF) -> DataFrame:

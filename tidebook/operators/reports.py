@@ -18,6 +18,7 @@ from tidebook.functions.labels import (
 )
 from tidebook.functions.ordering import global_position, number_within
 from tidebook.functions.text import WS, present, trim_ws
+from tidebook.operators.search import DEFAULT_AS_OF
 
 ACTIVE_BOOKING = ("pending", "confirmed")
 HELD_BOOKING = ("confirmed", "completed")
@@ -268,6 +269,31 @@ def seat_occupancy(trips: DataFrame, bookings: DataFrame) -> DataFrame:
         F.when(opened > 0, taken / opened).alias("occupancy"))
 
 
+def group_progress(trips: DataFrame, boats: DataFrame, bookings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many people each recruiting sailing from ``as_of`` on still needs to go ahead.
+
+    The minimum is the sailing's own, else its boat's.  ``progress`` is
+    no_minimum, ready, in_reach (pending bookings would fill the gap) or short.
+    """
+    seats = F.col("seats_booked").cast("long")
+    counted = (bookings.where(F.col("status").isin("pending", *HELD_BOOKING)).groupBy(F.col("trip_id").alias("id"))
+               .agg(F.sum(F.when(F.col("status") != "pending", seats)).alias("held"),
+                    F.sum(F.when(F.col("status") == "pending", seats)).alias("pending")))
+    none = F.lit(0).cast("long")
+    recruiting = trips.where((F.col("status") == "recruiting")
+                             & (strict_date(F.col("depart_date")) >= F.lit(as_of).cast("date")))
+    rows = (recruiting.join(boats.select(F.col("id").alias("boat_id"), "charter_min_people"), "boat_id")
+            .join(counted, "id", "left")
+            .select(F.col("id").alias("trip_id"), "boat_id", "depart_date",
+                    F.coalesce("min_people", "charter_min_people").alias("min_people"),
+                    F.coalesce("held", none).alias("held_seats"), F.coalesce("pending", none).alias("pending_seats")))
+    gap = F.col("min_people") - F.col("held_seats")
+    return (rows.withColumn("missing", F.when(gap > 0, gap).when(gap <= 0, none))
+            .withColumn("progress", F.when(F.col("missing").isNull(), "no_minimum")
+                        .when(F.col("missing") == 0, "ready")
+                        .when(F.col("pending_seats") >= F.col("missing"), "in_reach").otherwise("short")))
+
+
 def captain_earnings(bookings: DataFrame, trips: DataFrame, boats: DataFrame) -> DataFrame:
     """Bookings, seats and amount of held bookings per captain and month of sailing.
 
@@ -504,3 +530,18 @@ FROM bookings k JOIN trips t ON t.id = k.trip_id JOIN boats b ON b.id = t.boat_i
 WHERE k.status IN ('confirmed', 'completed')
 GROUP BY ALL
 """
+
+GROUP_PROGRESS_SQL = f"""
+WITH r AS (
+  SELECT t.id AS trip_id, t.boat_id, t.depart_date, coalesce(t.min_people, b.charter_min_people) AS min_people,
+         (SELECT coalesce(sum(seats_booked), 0) FROM bookings k
+          WHERE k.trip_id = t.id AND k.status IN ('confirmed', 'completed')) AS held_seats,
+         (SELECT coalesce(sum(seats_booked), 0) FROM bookings k
+          WHERE k.trip_id = t.id AND k.status = 'pending') AS pending_seats
+  FROM trips t JOIN boats b ON b.id = t.boat_id
+  WHERE t.status = 'recruiting' AND {_DATE.format(c='t.depart_date')} >= DATE '2026-06-01'
+), m AS (SELECT *, CASE WHEN min_people IS NOT NULL THEN greatest(min_people - held_seats, 0) END AS missing FROM r)
+SELECT *, CASE WHEN missing IS NULL THEN 'no_minimum' WHEN missing = 0 THEN 'ready'
+               WHEN missing <= pending_seats THEN 'in_reach' ELSE 'short' END AS progress
+FROM m
+"""
