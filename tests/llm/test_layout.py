@@ -130,6 +130,27 @@ def test_archive_gives_back_every_record(spark, scratch_dir):
         assert kind == "revisit" or block[:-4].endswith(payload)
 
 
+def test_archive_of_repeated_rows_and_of_none(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (2, "u", "same")],
+                                  "page_id long, url string, html string")
+    for name, table, want in [("repeated", pages, [(1, "revisit", 2), (2, "response", None), (2, "response", None)]),
+                              ("empty", pages.limit(0), [])]:
+        folder = os.path.join(scratch_dir, f"archive-{name}")
+        archive.write_archive(table, folder)
+        found = archive.read_index(spark, folder).select("page_id", "record_type", "refers_to").collect()
+        assert sorted(map(tuple, found), key=str) == want
+
+
+def test_archive_finds_a_head_that_does_not_fit(spark, scratch_dir):
+    folder, damaged = (os.path.join(scratch_dir, f"archive-{name}") for name in ("whole", "damaged"))
+    archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), folder)
+    spark.read.parquet(folder + "/payloads").write.parquet(damaged + "/payloads")
+    head = F.encode(F.replace(F.decode("head", "UTF-8"), F.lit("Length: 4"), F.lit("Length: 5")), "UTF-8")
+    spark.read.parquet(folder + "/records").withColumn("head", head).write.parquet(damaged + "/records")
+    with pytest.raises(Exception, match="does not fit"):
+        archive.read_index(spark, damaged).collect()
+
+
 def test_coder_round_trip_and_compression():
     random = np.random.default_rng(6)
     blocks = [random.integers(0, 50_000, 700), [], [7] * 3000, random.integers(0, 2**32 - 3, 500), [0, 2**32 - 3]]

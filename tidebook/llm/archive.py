@@ -41,6 +41,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES,
     with the largest page_id is the response and the others revisit it.  A
     null html is an empty payload; a null url is left out of the header.
     Rows without page_id can refer to others but are never referred to.
+    Repeated rows of the page referred to are all responses.  Other columns
+    are ignored, and an empty table gives an empty archive.
     """
     date = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
@@ -91,19 +93,35 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """What each record says and holds: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
-    Type and reference come from the stored head; size and digest are taken
-    from the payload's bytes, also for revisits, and must match the head.
+    Every record is rebuilt and read as a WARC reader would, from its bytes
+    alone.  Lengths and digest in its head must fit the payload that follows,
+    and a revisit must name a payload that some response holds; else reading
+    fails.  An empty archive gives no rows.
     """
-    measured = read_payloads(spark, folder).select(
-        "digest", F.length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1("payload").alias("payload_digest"))
-    head = F.decode("head", "UTF-8")
-    field = lambda name, value: F.regexp_extract(head, rf"\r\n{name}: {value}\r\n", 1)
-    agrees = field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)") == F.col("payload_digest")
-    refers = F.nullif(field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>"), F.lit(""))
-    return (spark.read.parquet(f"{folder}/records").join(measured, "digest")
-            .select("page_id", "payload_bytes",
-                    F.when(agrees, F.col("payload_digest")).otherwise(
-                        F.raise_error(F.lit("a record's head names another payload"))).alias("payload_digest"),
-                    field("WARC-Type", "([a-z]+)").alias("record_type"),
-                    refers.cast("long").alias("refers_to")))
+    text, end = F.col("record").cast("string"), _LINE * 2
+    split = read_records(spark, folder).select(
+        "page_id", "record", F.substring_index(text, end, 1).alias("warc"), F.substring_index(text, end, 2).alias("head"))
+    body = F.octet_length("record") - F.octet_length("head") - 2 * len(end)
+    field = lambda name, value: F.nullif(F.regexp_extract("head", rf"\r\n{name}: {value}(?:\r\n|$)", 1), F.lit(""))
+    http = F.col("head").substr(F.length("warc") + 1, F.length("head"))
+    said = split.select(
+        "page_id", field("WARC-Type", "([a-z]+)").alias("record_type"),
+        field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
+        field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)").alias("payload_digest"),
+        F.regexp_extract(http, r"Content-Length: ([0-9]+)", 1).cast("long").alias("payload_bytes"),
+        F.regexp_extract("warc", r"Content-Length: ([0-9]+)", 1).cast("long").alias("block_bytes"),
+        (F.octet_length("record") - F.octet_length("warc") - 2 * len(end)).alias("found_bytes"),
+        body.alias("body_bytes"),
+        base32_sha1(F.col("record").substr(F.octet_length("head") + len(end) + 1, F.greatest(body, F.lit(0)))).alias("body_digest"))
+    response = F.col("record_type") == "response"
+    fits = (F.col("block_bytes") == F.col("found_bytes")) & (~response | (
+        (F.col("payload_bytes") == F.col("body_bytes")) & (F.col("payload_digest") == F.col("body_digest"))))
+    checked = materialize(said.select(
+        "page_id", "payload_bytes", F.when(fits, F.col("payload_digest")).otherwise(
+            F.raise_error(F.lit("a record's head does not fit its payload"))).alias("payload_digest"),
+        "record_type", "refers_to"))
+    held = checked.where(response).select("payload_digest", "payload_bytes").distinct().withColumn("held", F.lit(True))
+    known = F.when(response | F.col("held"), F.col("record_type")).otherwise(
+        F.raise_error(F.lit("a revisit names a payload that no response holds")))
+    return checked.join(held, ["payload_digest", "payload_bytes"], "left").select(
+        "page_id", "payload_bytes", "payload_digest", known.alias("record_type"), "refers_to")
