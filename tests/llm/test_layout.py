@@ -155,8 +155,9 @@ def test_coder_round_trip_and_compression():
     random = np.random.default_rng(6)
     blocks = [random.integers(0, 50_000, 700), [], [7] * 3000, random.integers(0, 2**32 - 3, 500), [0, 2**32 - 3]]
     blocks = [np.array(b, np.uint32) for b in blocks]
-    coded = coder.encode(blocks, coder.bit_length(blocks))
-    back = coder.decode(coded, [len(b) for b in blocks], coder.bit_length(blocks))
+    known, places = coder.Frequencies.count(np.concatenate(blocks))
+    coded = coder.encode(np.split(places, np.cumsum([len(b) for b in blocks])[:-1]), known)
+    back = coder.decode(coded, [len(b) for b in blocks], coder.Frequencies.from_bytes(known.to_bytes()))
     assert all(np.array_equal(a, b) for a, b in zip(blocks, back))
     assert len(coded[2]) < 200
 

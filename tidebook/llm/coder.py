@@ -1,12 +1,12 @@
 """Adaptive context-mixing range coder for sequences of token ids.
 
-Ids are coded in blocks that know nothing of each other.  For every id, the
+Ids are coded in blocks that can be read without each other.  For every id, the
 contexts of the last one and the last two ids each predict the id that
 followed them before.  How sure each prediction has been so far is mixed into
 the chances of three events: the longer context is right, the shorter one is,
-or neither.  In the last case the id itself follows, coded by how often ids of
-its magnitude have occurred in the block.  A range coder turns the chances
-into 32-bit words.
+or neither.  In the last case the id is coded by how often it occurs without
+any context, which a table shared by all blocks tells.  A range coder turns the
+chances into 32-bit words.
 
 All blocks given at once are coded side by side, one id of each per step, with
 every model and coder state held in arrays.
@@ -14,17 +14,50 @@ every model and coder state held in arrays.
 
 from __future__ import annotations
 
+from zlib import compress, decompress
+
 import numpy as np
+import pandas as pd
 
 BLOCK_IDS = 2048
 _SLOTS = 1024            # remembered contexts of each length in a block
 _SIDE_BY_SIDE = 2048     # blocks coded together
 _UNIT = 16               # chances are fractions of 1 << _UNIT
+_SHARES = 24             # an id's chance without context is a fraction of 1 << _SHARES
 _ONE = np.uint64(1)
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+class Frequencies:
+    """The ids that occur, in ascending order, and the share of each."""
+
+    def __init__(self, ids: np.ndarray, shares: np.ndarray):
+        self.ids, self.shares, self.ends = ids, shares, np.cumsum(shares)
+
+    @classmethod
+    def count(cls, ids: np.ndarray) -> tuple[Frequencies, np.ndarray]:
+        """The frequencies of ``ids``, and the place of each id among them."""
+        places, found = pd.factorize(ids)
+        order = np.argsort(found)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        free = (1 << _SHARES) - len(found)
+        if free < 0:
+            raise ValueError("too many different ids")
+        counts = np.bincount(places, minlength=len(found))[order]
+        return cls(found[order].astype(np.uint32), 1 + counts * free // max(len(ids), 1)), rank[places]
+
+    def to_bytes(self) -> bytes:
+        gaps = np.diff(self.ids.astype(np.int64), prepend=0)
+        return compress(np.concatenate([gaps, self.shares]).astype("<u4").tobytes())
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Frequencies:
+        gaps, shares = np.frombuffer(decompress(data), "<u4").astype(np.int64).reshape(2, -1)
+        return cls(np.cumsum(gaps).astype(np.uint32), shares)
+
+
 class _Coder:
     """Range coder states of several blocks; ``words`` is read or written through ``at``."""
 
@@ -67,17 +100,15 @@ class _Coder:
 
 
 class _Model:
-    """What the blocks have seen: context tables, trust in them, and magnitudes."""
+    """What the blocks have seen: context tables and trust in them."""
 
-    def __init__(self, n: int, bits: int):
+    def __init__(self, n: int):
         self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
         self.row = np.arange(n)
         # The id that followed each context, times four, plus the trust in it (0 to 3).
-        self.after = [np.zeros(n * _SLOTS, np.int64) for _ in range(2)]
+        self.after = [np.zeros(n * _SLOTS, np.int32) for _ in range(2)]
         # Chance of a right guess for each context length, by its trust and whether both agree.
         self.right = [np.full(n * 8, 1 << (_UNIT - 2), np.int64) for _ in range(2)]
-        # How often each magnitude occurred: the bit length and the bit after the first.
-        self.seen = np.ones((n, 2 * bits + 2), np.int32)
 
     def predict(self, n: int):
         """Both guesses and the chances, in units, that the longer or only the shorter is right."""
@@ -107,44 +138,20 @@ class _Model:
         self.last[:n] = ids
 
 
-def _spell(coder: _Coder, model: _Model, rows: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Code ids that no context guessed: their magnitude, then their lower bits."""
-    seen = model.seen[rows]
-    ends = np.cumsum(seen, axis=1)
-    total = ends[:, -1]
-    step = coder.range[rows] // total.astype(np.uint64)
+def _without_context(coder: _Coder, known: Frequencies, rows: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
+    """Code ids that no context guessed, by how often they occur."""
+    step = coder.range[rows] >> np.uint64(_SHARES)
     if ids is None:
-        goal = np.minimum(coder.target(rows, step), (total - 1).astype(np.uint64)).astype(np.int64)
-        kind = (ends <= goal[:, None]).sum(axis=1)
-    else:
-        value = ids + 2
-        length = np.frexp(value.astype(np.float64))[1] - 1
-        kind = 2 * length + (value >> (length - 1) & 1)
-    each = np.arange(len(rows))
-    size = seen[each, kind]
-    coder.narrow(rows, step, ends[each, kind] - size, size)
-    model.seen[rows, kind] += 24
-    full = rows[total > (1 << _UNIT) - 64]
-    model.seen[full] = (model.seen[full] + 1) >> 1
-
-    bits = (kind >> 1) - 1
-    spelled = 2 + (kind & 1)
-    while (left := np.flatnonzero(bits > 0)).size:
-        some, width = rows[left], np.minimum(bits[left], _UNIT)
-        step = coder.range[some] >> width.astype(np.uint64)
-        if ids is None:
-            part = np.minimum(coder.target(some, step).astype(np.int64), (1 << width) - 1)
-        else:
-            part = value[left] >> (bits[left] - width) & ((1 << width) - 1)
-        coder.narrow(some, step, part, np.ones(len(part), np.int64))
-        spelled[left] = spelled[left] << width | part
-        bits[left] -= width
-    return spelled - 2
+        goal = np.minimum(coder.target(rows, step).astype(np.int64), known.ends[-1] - 1)
+        ids = np.searchsorted(known.ends, goal, side="right")
+    size = known.shares[ids]
+    coder.narrow(rows, step, known.ends[ids] - size, size)
+    return ids
 
 
-def _run(coder: _Coder, lengths: np.ndarray, ids: np.ndarray, bits: int, decode: bool) -> None:
+def _run(coder: _Coder, lengths: np.ndarray, ids: np.ndarray, known: Frequencies, decode: bool) -> None:
     """Code column after column of ``ids``, whose rows are blocks from the longest to the shortest."""
-    model, unit = _Model(len(lengths), bits), np.uint64(_UNIT)
+    model, unit = _Model(len(lengths)), np.uint64(_UNIT)
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
     for column, n in enumerate(active):
         rows = slice(0, n)
@@ -162,21 +169,16 @@ def _run(coder: _Coder, lengths: np.ndarray, ids: np.ndarray, bits: int, decode:
         coder.narrow(rows, step, start, size)
         missed = np.flatnonzero(event == 2)
         if len(missed):
-            spelled = _spell(coder, model, missed, None if decode else now[missed])
+            coded = _without_context(coder, known, missed, None if decode else now[missed])
             if decode:
-                now[missed] = spelled
+                now[missed] = coded
         if decode:
             ids[:n, column] = now
         model.learn(now)
 
 
-def bit_length(blocks: list[np.ndarray]) -> int:
-    """What ``encode`` and ``decode`` need to know of the largest id."""
-    return (max((int(b.max()) for b in blocks if len(b)), default=0) + 2).bit_length()
-
-
-def encode(blocks: list[np.ndarray], bits: int) -> list[bytes]:
-    """Each block of unsigned 32-bit ids as coded bytes."""
+def encode(blocks: list[np.ndarray], known: Frequencies) -> list[bytes]:
+    """Each block, given as places of its ids in ``known``, as coded bytes."""
     coded: list[bytes] = [b""] * len(blocks)
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     for at in range(0, len(order), _SIDE_BY_SIDE):
@@ -186,14 +188,14 @@ def encode(blocks: list[np.ndarray], bits: int) -> list[bytes]:
         for row, i in enumerate(chosen):
             ids[row, :lengths[row]] = blocks[i]
         coder = _Coder(np.zeros((len(chosen), 2 * lengths[0] + 4), np.uint32), decode=False)
-        _run(coder, lengths, ids, bits, decode=False)
+        _run(coder, lengths, ids, known, decode=False)
         coder.finish()
         for row, i in enumerate(chosen):
             coded[i] = coder.words[row, :coder.at[row]].astype("<u4").tobytes()
     return coded
 
 
-def decode(coded: list[bytes], lengths: list[int], bits: int) -> list[np.ndarray]:
+def decode(coded: list[bytes], lengths: list[int], known: Frequencies) -> list[np.ndarray]:
     """The ids of each block, given how many it has."""
     blocks: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(coded)
     order = sorted(range(len(coded)), key=lambda i: -lengths[i])
@@ -206,7 +208,7 @@ def decode(coded: list[bytes], lengths: list[int], bits: int) -> list[np.ndarray
             part = np.frombuffer(coded[i], "<u4")
             words[row, :len(part)] = part
         ids = np.zeros((len(chosen), some[0]), np.int64, order="F")
-        _run(_Coder(words, decode=True), some, ids, bits, decode=True)
+        _run(_Coder(words, decode=True), some, ids, known, decode=True)
         for row, i in enumerate(chosen):
-            blocks[i] = ids[row, :some[row]].astype(np.uint32)
+            blocks[i] = known.ids[ids[row, :some[row]]]
     return blocks

@@ -3,10 +3,11 @@
 The documents are sorted by id and cut into segments of whole documents.  A
 segment is self-contained binary data:
 
-    magic "TIDS", version, largest id's bit length, documents, blocks, end id (6 x uint32)
+    magic "TIDS", version, bytes of the frequency table, documents, blocks, end id (6 x uint32)
     document ids (int64 each) and a byte for each: 1 if it has one
     ids in each document (uint32 each)
     ids, coded bytes and CRC-32 of the ids of each block (3 x uint32 each)
+    how often each id occurs in the segment (see ``coder.Frequencies``)
     the coded blocks
 
 All numbers are little-endian.  Blocks are coded by ``coder`` and reset
@@ -33,25 +34,25 @@ from tidebook.llm.tokens import ID_BYTES, encoder
 
 END_ID = 1
 SEGMENT_IDS = 1 << 22    # a segment is closed once it has this many ids
-_MAGIC, _VERSION = b"TIDS", 1
+_MAGIC, _VERSION = b"TIDS", 2
 _HEAD = "<4s5I"
 
 
 def write_segment(doc_ids: list[int | None], counts: list[int], ids: np.ndarray, end_id: int) -> bytes:
     """Documents' ids, one after another, as a segment."""
-    blocks = np.split(ids, range(coder.BLOCK_IDS, len(ids), coder.BLOCK_IDS))
-    bits = coder.bit_length(blocks)
-    coded = coder.encode(blocks, bits)
+    frequencies, places = coder.Frequencies.count(ids)
+    id_table, cuts = frequencies.to_bytes(), range(coder.BLOCK_IDS, len(ids), coder.BLOCK_IDS)
+    blocks, coded = np.split(ids, cuts), coder.encode(np.split(places, cuts), frequencies)
     table = [(len(b), len(c), crc32(b.astype("<u4").tobytes())) for b, c in zip(blocks, coded)]
     return b"".join([
-        struct.pack(_HEAD, _MAGIC, _VERSION, bits, len(doc_ids), len(blocks), end_id),
+        struct.pack(_HEAD, _MAGIC, _VERSION, len(id_table), len(doc_ids), len(blocks), end_id),
         np.array([d or 0 for d in doc_ids], "<i8").tobytes(), bytes(d is not None for d in doc_ids),
-        np.array(counts, "<u4").tobytes(), np.array(table, "<u4").tobytes(), *coded])
+        np.array(counts, "<u4").tobytes(), np.array(table, "<u4").tobytes(), id_table, *coded])
 
 
 def read_segment(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     """Document ids, the number of ids of each, and all ids; fails on damaged data."""
-    magic, version, bits, docs, blocks, _ = struct.unpack_from(_HEAD, data)
+    magic, version, table_bytes, docs, blocks, _ = struct.unpack_from(_HEAD, data)
     if (magic, version) != (_MAGIC, _VERSION):
         raise ValueError("not a segment of token ids, or of another version")
     at = struct.calcsize(_HEAD)
@@ -64,9 +65,10 @@ def read_segment(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]
 
     doc_ids, known, counts = take("<i8", docs), take("u1", docs), take("<u4", docs)
     table = take("<u4", 3 * blocks).reshape(-1, 3)
+    frequencies = coder.Frequencies.from_bytes(take("u1", table_bytes).tobytes())
     ends = at + np.cumsum(table[:, 1], dtype=np.int64)
     coded = [data[end - size:end] for end, size in zip(ends.tolist(), table[:, 1].tolist())]
-    found = coder.decode(coded, table[:, 0].tolist(), bits)
+    found = coder.decode(coded, table[:, 0].tolist(), frequencies)
     for number, (block, check) in enumerate(zip(found, table[:, 2])):
         if crc32(block.astype("<u4").tobytes()) != check:
             raise ValueError(f"block {number} of a segment is damaged")
