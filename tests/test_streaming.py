@@ -62,6 +62,18 @@ def test_late_arrivals_stream_equals_batch_across_restart(spark):
     assert got == want
 
 
+def test_late_arrivals_do_not_depend_on_file_order(spark, tmp_path):
+    cmds = commands(spark)
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    newest_first = cmds.orderBy("received_at").collect()[::-1]
+    for start in range(0, len(newest_first), 3):
+        (spark.createDataFrame(newest_first[start:start + 3], cmds.schema).coalesce(1)
+         .write.mode("append").parquet(source))
+        drain(late.run_late_arrivals(spark, source, sink, checkpoint))
+    got = sorted(tuple(r) for r in late.read_arrivals(spark, sink).collect())
+    assert got == sorted(tuple(r) for r in late.late_arrivals(cmds).collect())
+
+
 def test_announcement_stream_equals_batch(spark):
     docs = spark.createDataFrame(
         [(1, 5, "【海風】\nHK$ 850/位\n8/1-2 成團", T0), (2, 5, "　", T0), (3, 6, None, T0),

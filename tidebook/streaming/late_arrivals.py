@@ -3,44 +3,30 @@
 A command is *late* when another command of the same sailing with a higher
 seq was received strictly earlier: the ledger has then already moved past
 it.  ``late_arrivals`` states the result over the whole log; the streaming
-job produces the same rows from the log read as a stream in arrival order,
-keeping three numbers per sailing and the seqs seen, to drop redelivered
-copies however late they come.  Files must arrive in the order of their
-commands; one that does not stops the job, and no command is left out.
+job flags commands as their files arrive, against the highest seq and the
+latest instant known of each sailing.
+
+Files may come in any order.  A command received no later than what is
+already known of its sailing is marked ``unordered``, as an earlier flag may
+have been wrong without it; :func:`read_arrivals` judges such sailings again
+from all their commands, and drops redelivered copies.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType, LongType, StructField, StructType, TimestampType,
 )
 
 from tidebook.functions.ordering import max_before
-from tidebook.session import ship_by_value
 from tidebook.sources import schemas
-from tidebook.streaming.common import file_stream
-
-ship_by_value(__name__)
+from tidebook.streaming.common import file_stream, load_state, save_state
 
 OUTPUT = StructType([StructField("seq", LongType()), StructField("trip_id", LongType()),
                      StructField("ts", TimestampType()), StructField("received_at", TimestampType()),
                      StructField("delay_us", LongType()), StructField("late", BooleanType())])
-# What the state function returns: times as microseconds, so no local time
-# zone (and no daylight-saving gap) ever touches them in pandas.
-FLAGGED = StructType([StructField("seq", LongType()), StructField("trip_id", LongType()),
-                      StructField("ts_us", LongType()), StructField("at_us", LongType()),
-                      StructField("late", BooleanType())])
-# The latest instant seen, the highest seq received before it and the highest at it.
-STATE = StructType([StructField("last_us", LongType()), StructField("before", LongType()),
-                    StructField("at_last", LongType())])
-
-_NONE = -(2 ** 63)
+SINK = StructType(OUTPUT.fields + [StructField("unordered", BooleanType())])
 
 
 def late_arrivals(ledger_commands: DataFrame) -> DataFrame:
@@ -54,50 +40,46 @@ def late_arrivals(ledger_commands: DataFrame) -> DataFrame:
         F.coalesce(F.col("_prior") > F.col("seq"), F.lit(False)).alias("late"))
 
 
-def _flag(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Flag one sailing's commands of a micro-batch against the state."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    last, before_last, at_last = state.get if state.exists else (_NONE, _NONE, _NONE)
-    pdf = pdf.sort_values(["at_us", "seq"], kind="stable")
-    # Highest seq among commands received strictly before each instant,
-    # kept in int64 (a float would lose precision on large seq values).
-    if pdf["at_us"].iloc[0] < last:
-        raise ValueError("command files are not in the order in which commands were received")
-    per_instant = pdf.groupby("at_us", sort=True)["seq"].max()
-    before = per_instant.cummax().shift(1, fill_value=_NONE)
-    prior = pdf["at_us"].map(before).astype("int64")
-    earlier = max(before_last, at_last)
-    prior = np.maximum(prior, np.where(pdf["at_us"] == last, before_last, earlier))
-    late = (prior > pdf["seq"]).astype(bool)
-    newest = int(per_instant.index[-1])
-    if newest == last:
-        state.update((last, before_last, max(at_last, int(per_instant.iloc[-1]))))
-    else:
-        state.update((newest, max(earlier, int(before.iloc[-1])), int(per_instant.iloc[-1])))
-    yield pd.DataFrame({"seq": pdf["seq"], "trip_id": pdf["trip_id"], "ts_us": pdf["ts_us"],
-                        "at_us": pdf["at_us"], "late": late})
-
-
-def late_arrival_stream(stream: DataFrame) -> DataFrame:
-    """Streaming form: drop redelivered copies, flag against per-sailing state."""
-    deduped = (stream.select("seq", "trip_id", "ts", "received_at")
-               .dropDuplicates(["seq"])
-               .select("seq", "trip_id", F.unix_micros("ts").alias("ts_us"),
-                       F.unix_micros("received_at").alias("at_us")))
-    flagged = deduped.groupBy("trip_id").applyInPandasWithState(
-        _flag, FLAGGED, STATE, "append", GroupStateTimeout.NoTimeout)
-    return flagged.select("seq", "trip_id", F.timestamp_micros("ts_us").alias("ts"),
-                          F.timestamp_micros("at_us").alias("received_at"),
-                          (F.col("at_us") - F.col("ts_us")).alias("delay_us"), "late")
+def _flag(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """A batch's commands flagged against each other and what is known of their sailings."""
+    flagged = late_arrivals(batch)
+    if known is None:
+        return flagged.withColumn("unordered", F.lit(False))
+    overtaken = F.coalesce(F.col("highest") > F.col("seq"), F.lit(False))
+    return flagged.join(known, "trip_id", "left").select(
+        "seq", "trip_id", "ts", "received_at", "delay_us", (F.col("late") | overtaken).alias("late"),
+        F.coalesce(F.col("received_at") <= F.col("latest"), F.lit(False)).alias("unordered"))
+
+
+def _sailings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The highest seq and the latest instant known of each sailing after a batch."""
+    seen = batch.select("trip_id", F.col("seq").alias("highest"), F.col("received_at").alias("latest"))
+    return ((seen if known is None else seen.unionByName(known))
+            .groupBy("trip_id").agg(F.max("highest").alias("highest"), F.max("latest").alias("latest")))
 
 
 def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      files_per_batch: int = 1):
+                      files_per_batch: int | None = None):
     """Process every command file available now into ``sink``; resumable."""
-    stream = file_stream(spark, schemas.LEDGER_COMMANDS, source, files_per_batch)
-    return (late_arrival_stream(stream).writeStream.format("parquet")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    spark.createDataFrame([], SINK).write.mode("append").parquet(sink)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        known = load_state(batch.sparkSession, checkpoint, batch_id)
+        save_state(_sailings(batch, known), checkpoint, batch_id)
+        _flag(batch, known).write.mode("append").parquet(sink)
+
+    return (file_stream(spark, schemas.LEDGER_COMMANDS, source, files_per_batch).writeStream.foreachBatch(flag)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_arrivals(spark: SparkSession, sink: str) -> DataFrame:
+    """Every command once with its lateness, whatever the order its file came in."""
+    found = spark.read.schema(SINK).parquet(sink)
+    again = found.where("unordered").select("trip_id").distinct()
+    if again.isEmpty():
+        return found.drop("unordered").dropDuplicates(["seq"])
+    settled = found.join(again, "trip_id", "left_anti").select(*OUTPUT.names).dropDuplicates(["seq"])
+    return settled.unionByName(late_arrivals(found.join(again, "trip_id", "left_semi")))
 
 
 LATE_ARRIVALS_SQL = """
