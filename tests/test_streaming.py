@@ -117,6 +117,30 @@ def test_ledger_stream_equals_batch_across_restart(spark):
     assert got == want
 
 
+def test_ledger_stream_follows_bookings_made_in_earlier_batches(spark, tmp_path):
+    """Made-up commands: a booking made earlier is found whatever sailing a later command names."""
+    from tidebook.sources.tables import Tables
+    from tidebook.streaming import ledger_stream
+    empty = lambda name: spark.createDataFrame([], schemas.ALL[name])
+    trips = spark.createDataFrame([(1, 7, 3, "recruiting"), (2, 7, 3, "recruiting")],
+                                  "id long, boat_id long, available_seats int, status string")
+    t = Tables(spark, None, {
+        "trips": trips, "boats": spark.createDataFrame([(7, 50)], "id long, captain_id long"),
+        "bookings": empty("bookings"),
+        "users": spark.createDataFrame([(50, "captain"), (60, "angler"), (61, "angler")], "id long, role string")})
+    files = [[(10, 60, "submit", 1, 900, "2"), (11, 61, "submit", 1, None, "1")],
+             [(12, 50, "confirm", 2, 900, None), (13, 61, "submit", 1, 901, "1"), (9, 60, "cancel", 1, 900, None),
+              (10, 60, "submit", 1, 900, "2")]]
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for rows in files:
+        full = [(seq, T0, T0, actor, action, trip, booking, seats, None, None)
+                for seq, actor, action, trip, booking, seats in rows]
+        spark.createDataFrame(full, schemas.LEDGER_COMMANDS).coalesce(1).write.mode("append").parquet(source)
+        drain(ledger_stream.run_ledger_stream(spark, source, t, sink, checkpoint))
+    got = {r.seq: (r.outcome, r.available_seats) for r in ledger_stream.read_outcomes(spark, sink).collect()}
+    assert got == {9: ("late", None), 10: ("ok", 3), 11: ("ok", 3), 12: ("ok", 1), 13: ("duplicate", 1)}
+
+
 def test_storm_alerts_keep_the_first_across_restart_and_order(spark, tmp_path):
     """Made-up weather: the strongest first wind wins, whichever file brings it and however often."""
     from tidebook.streaming import storm_alerts as storms

@@ -24,11 +24,6 @@ def drain(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stream's Parquet sink read back as a batch."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def save_state(state: DataFrame, checkpoint: str, batch_id: int) -> None:
     """Keep what a stream knows after a batch beside its checkpoint.
 

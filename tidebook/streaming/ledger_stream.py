@@ -1,164 +1,82 @@
 """The seat ledger over the command log read as a stream.
 
-State is kept per sailing with ``applyInPandasWithState`` and holds only
-what commands have touched: the sailing's seats and status, the bookings
-named so far and the active-booking counts of the anglers seen so far.
-The stored snapshot enters lazily through stream-static joins: each
-command row carries its sailing's stored row, its booking's stored row and
-the stored active-booking count of the angler it concerns, which seed the
-state the first time they are needed.  State is never expired, since a
-closed sailing may reopen at any time.
-
-Within a micro-batch each sailing's commands are applied in seq order with
-the same rules as the batch fold; a command at or below the sailing's last
-applied seq is reported ``late`` and not applied.  On a log delivered in
-seq order the outcomes equal those of the batch replay
-(:func:`tidebook.operators.ledger.replay`).
+Each micro-batch is one pass of the batch fold
+(:func:`tidebook.operators.ledger.fold`) over the sailings and bookings as
+the batches before it left them.  What a batch leaves is kept beside the
+checkpoint: the seats and status of every sailing, its bookings, and the seq
+of the last command applied to it.  Nothing is ever expired, since a closed
+sailing may reopen at any time.
+
+Within a micro-batch each sailing's commands are applied in seq order; a
+command below the sailing's last applied seq is reported ``late`` and not
+applied.  On a log delivered in seq order the outcomes equal those of the
+batch replay (:func:`tidebook.operators.ledger.replay`).
 """
 
 from __future__ import annotations
 
-import json
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from tidebook.operators.commands import typed_commands
 from tidebook.operators.ledger import (
-    ACTIVE, BOOKING_FIELDS, OUTCOME_FIELDS, TRIP_FIELDS, _Sailing,
+    FOLD_INPUT, FOLD_OUTPUT, KIND_BOOKING, KIND_COMMAND, KIND_UNNAMED, OUTCOME_FIELDS, fold, fold_input,
+    outcomes_of, trips_of,
 )
-from tidebook.operators.commands import BOOKING_TARGET_ACTIONS, typed_commands
-from tidebook.session import ship_by_value
+from tidebook.session import materialize
 from tidebook.sources import schemas
-from tidebook.streaming.common import file_stream
-
-ship_by_value(__name__)
+from tidebook.streaming.common import file_stream, load_state, save_state
 
 OUTPUT = StructType([StructField(n, t) for n, t in OUTCOME_FIELDS])
-STATE = StructType([StructField("state", StringType())])
-
-
-class _StreamSailing(_Sailing):
-    """A sailing whose stored rows are seeded on first use."""
-
-    __slots__ = ("seeded_trip",)
-
-    def __init__(self, key):
-        super().__init__(key)
-        self.seeded_trip = False
-
-    def seed(self, row):
-        if not self.seeded_trip:
-            self.seeded_trip = True
-            if row["t_id"] is not None:
-                self.load_trip(row)
-        booking_id = row["c_booking_id"]
-        if row["b_id"] is not None and booking_id not in self.bookings:
-            self.bookings[booking_id] = {n: row[n] for n, _ in BOOKING_FIELDS}
-        angler = row["seed_angler"]
-        if angler is not None and angler not in self.active:
-            self.active[angler] = int(row["seed_active"] or 0)
-
-    def to_json(self) -> str:
-        return json.dumps({
-            "trip": self.trip, "captain": self.captain, "boat": self.boat,
-            "seeded_trip": self.seeded_trip, "last_seq": self.last_seq,
-            "bookings": [[k, v] for k, v in self.bookings.items()], "unnamed": self.unnamed,
-            "active": [[k, v] for k, v in self.active.items()]})
-
-    @classmethod
-    def from_json(cls, key, text: str) -> "_StreamSailing":
-        data = json.loads(text)
-        s = cls(key)
-        s.trip, s.captain, s.boat = data["trip"], data["captain"], data["boat"]
-        s.seeded_trip, s.last_seq = data["seeded_trip"], data["last_seq"]
-        s.bookings = {k: v for k, v in data["bookings"]}
-        s.unnamed = data.get("unnamed", [])
-        s.active = {k: v for k, v in data["active"]}
-        return s
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    sailing = (_StreamSailing.from_json(int(key[0]), state.get[0]) if state.exists
-               else _StreamSailing(int(key[0])))
-    names = list(pdf.columns)
-    out = []
-    for values in pdf.itertuples(index=False, name=None):
-        row = {n: _none(v) for n, v in zip(names, values)}
-        for n in ("seq", "t_id", "t_available_seats", "t_captain_id", "b_id", "b_trip_id",
-                  "b_angler_id", "b_seats", "c_actor_id", "c_booking_id", "c_trip_id", "c_seats",
-                  "seed_angler"):
-            if row.get(n) is not None:
-                row[n] = int(row[n])
-        if sailing.last_seq is not None and row["seq"] <= sailing.last_seq:
-            out.append((row["seq"], row["c_action"], row["c_trip_id"], row["c_booking_id"],
-                        "late", None, None, None))
-            continue
-        sailing.seed(row)
-        result = sailing.apply(row)
-        if result is not None:
-            out.append(result)
-    state.update((sailing.to_json(),))
-    yield pd.DataFrame(out, columns=[n for n, _ in OUTCOME_FIELDS]).astype(
-        {"seq": "Int64", "trip_id": "Int64", "booking_id": "Int64", "available_seats": "Int32"})
-
-
-def seeded_commands(commands: DataFrame, trips: DataFrame, boats: DataFrame,
-                    bookings: DataFrame, users: DataFrame) -> DataFrame:
-    """Command rows with the stored rows they may need (stream-static joins)."""
-    roles = users.select(F.col("id").alias("actor_id"), F.col("role").alias("c_role"),
-                         F.lit(True).alias("c_user"))
-    stored = bookings.select(
-        F.col("id").alias("booking_id"), F.col("id").alias("b_id"),
-        F.col("trip_id").alias("b_trip_id"), F.col("angler_id").alias("b_angler_id"),
-        F.col("seats_booked").alias("b_seats"), F.col("status").alias("b_status"))
-    captains = boats.select(F.col("id").alias("boat_id"), F.col("captain_id").alias("t_captain_id"),
-                            F.lit(True).alias("t_boat"))
-    trip_rows = trips.join(captains, "boat_id", "left").select(
-        F.col("id").alias("key"), F.col("id").alias("t_id"),
-        F.col("available_seats").alias("t_available_seats"), F.col("status").alias("t_status"),
-        "t_captain_id", F.coalesce(F.col("t_boat"), F.lit(False)).alias("t_boat"))
-    counts = (bookings.filter(F.col("status").isin(*ACTIVE))
-              .groupBy(F.col("trip_id").alias("key"), F.col("angler_id").alias("seed_angler"))
-              .agg(F.count(F.lit(1)).alias("seed_active")))
-    targets = F.col("action").isin(*BOOKING_TARGET_ACTIONS)
-    rows = (commands.join(roles, "actor_id", "left")
-            .join(stored, "booking_id", "left")
-            .withColumn("key", F.when(targets, F.coalesce("b_trip_id", "trip_id"))
-                        .otherwise(F.col("trip_id")))
-            .withColumn("seed_angler", F.when(targets, F.col("b_angler_id"))
-                        .when(F.col("action") == "submit", F.col("actor_id")))
-            .join(trip_rows, "key", "left")
-            .join(counts, ["key", "seed_angler"], "left"))
-    return rows.select(
-        "key", "seq", F.col("action").alias("c_action"), F.col("actor_id").alias("c_actor_id"),
-        "c_role", F.coalesce(F.col("c_user"), F.lit(False)).alias("c_user"),
-        F.col("booking_id").alias("c_booking_id"), F.col("trip_id").alias("c_trip_id"),
-        F.col("seats").alias("c_seats"),
-        *[n for n, _ in TRIP_FIELDS], "t_captain_id", "t_boat",
-        *[n for n, _ in BOOKING_FIELDS], "seed_angler", "seed_active")
 
 
-def ledger_stream(stream: DataFrame, trips, boats, bookings, users) -> DataFrame:
-    """Outcome stream of the ledger over a stream of raw command rows."""
-    deduped = stream.dropDuplicates(["seq"])
-    rows = seeded_commands(typed_commands(deduped), trips, boats, bookings, users)
-    return rows.groupBy("key").applyInPandasWithState(
-        _apply, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+def apply_batch(commands: DataFrame, known: DataFrame | None, trips: DataFrame, boats: DataFrame,
+                bookings: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One batch of raw command rows: its outcomes, and what is known after it."""
+    trips = trips.select("id", "boat_id", "available_seats", "status")
+    if known is None:
+        known = commands.sparkSession.createDataFrame([], FOLD_OUTPUT)
+    else:
+        trips = trips_of(known, trips)
+        bookings = known.where("rec = 'booking'").select(
+            F.col("booking_id").alias("id"), "trip_id", "angler_id", "seats_booked",
+            F.col("booking_status").alias("status"))
+    last = known.where("rec = 'last'").select(F.col("trip_id").alias("key"), F.col("seq").alias("last_seq"))
+    unnamed = (F.col("kind") == KIND_BOOKING) & F.col("b_id").isNull()
+    rows = materialize(
+        fold_input(trips, boats, bookings, users, typed_commands(commands))
+        .withColumn("kind", F.when(unnamed, KIND_UNNAMED).otherwise(F.col("kind")))
+        .join(last, "key", "left")
+        .withColumn("late", F.coalesce((F.col("kind") == KIND_COMMAND) & (F.col("seq") <= F.col("last_seq")), F.lit(False))))
+    folded = materialize(fold(rows.where("not late").select(*FOLD_INPUT.names)))
+    late = rows.where("late").select(
+        "seq", F.col("c_action").alias("action"), F.col("c_trip_id").alias("trip_id"),
+        F.col("c_booking_id").alias("booking_id"), F.lit("late").alias("outcome"))
+    applied = rows.where(F.col("kind") == KIND_COMMAND).select("key", F.col("seq").alias("last_seq")).unionByName(last)
+    after = applied.groupBy(F.col("key").alias("trip_id")).agg(F.max("last_seq").alias("seq")).withColumn("rec", F.lit("last"))
+    return (outcomes_of(folded).unionByName(late, allowMissingColumns=True),
+            folded.where("rec <> 'outcome'").unionByName(after, allowMissingColumns=True))
 
 
 def run_ledger_stream(spark: SparkSession, source: str, tables, sink: str, checkpoint: str,
-                      files_per_batch: int = 1):
-    """Apply every command file available now and write outcomes to ``sink``; resumable."""
-    stream = file_stream(spark, schemas.LEDGER_COMMANDS, source, files_per_batch)
-    outcomes = ledger_stream(stream, tables.trips, tables.boats, tables.bookings, tables.users)
-    return (outcomes.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+                      files_per_batch: int | None = None):
+    """Apply every command file available now and append outcomes to ``sink``; resumable."""
+    spark.createDataFrame([], OUTPUT).write.mode("append").parquet(sink)
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        outcomes, state = apply_batch(
+            batch, load_state(batch.sparkSession, checkpoint, batch_id),
+            tables.trips, tables.boats, tables.bookings, tables.users)
+        save_state(state, checkpoint, batch_id)
+        outcomes.write.mode("append").parquet(sink)
+
+    return (file_stream(spark, schemas.LEDGER_COMMANDS, source, files_per_batch).writeStream.foreachBatch(replay)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_outcomes(spark: SparkSession, sink: str) -> DataFrame:
+    """One outcome per command: a redelivered copy that came late never hides the first."""
+    found = spark.read.schema(OUTPUT).parquet(sink)
+    applied = found.where("outcome <> 'late'").dropDuplicates(["seq"])
+    late = found.where("outcome = 'late'").dropDuplicates(["seq"]).join(applied.select("seq"), "seq", "left_anti")
+    return applied.unionByName(late)
