@@ -166,3 +166,18 @@ def test_storm_alerts_keep_the_first_across_restart_and_order(spark, tmp_path):
         drain(storms.run_storm_alerts(spark, source, areas, trips, bookings, sink, checkpoint))
     got = sorted(tuple(row) for row in storms.read_alerts(spark, sink).collect())
     assert got == [(n, 5, 1, "2026-06-01", hour(5), 12.5) for n in (1, 11)]
+
+
+def test_known_winds_raise_no_alerts_again(spark, tmp_path):
+    """Made-up weather: four files about one storm store one alert for a booking."""
+    from tidebook.streaming import storm_alerts as storms
+    areas = spark.createDataFrame([(7, 1.0, 2.0)], "boat_id long, latitude double, longitude double")
+    trips = spark.createDataFrame([(1, 7, "2026-06-01", "full")],
+                                  "id long, boat_id long, depart_date string, status string")
+    bookings = spark.createDataFrame([(3, 5, 1, "pending")], "id long, angler_id long, trip_id long, status string")
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for minute in range(4):
+        row = (1.0, 2.0, T0 + dt.timedelta(minutes=minute), '{"current": {"wind_speed_10m": 20}}', None)
+        spark.createDataFrame([row], schemas.OBSERVATIONS).coalesce(1).write.mode("append").parquet(source)
+    drain(storms.run_storm_alerts(spark, source, areas, trips, bookings, sink, checkpoint, files_per_batch=1))
+    assert spark.read.parquet(sink).count() == 1

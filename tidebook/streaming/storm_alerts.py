@@ -1,8 +1,8 @@
 """Warnings to anglers whose sailing leaves for rough waters.
 
 Weather observations are read as they arrive.  Each batch is reduced to the
-first strong wind per place and day before it meets the sailings, and its
-alerts are appended to the sink.  A booking's alert is the earliest one stored
+first strong wind per place and day, and only those that are news, or earlier
+than what was known, meet the sailings.  Their alerts are appended to the sink.  A booking's alert is the earliest one stored
 for it, so a batch that is repeated after a stop, or arrives in another order,
 changes nothing.
 """
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidebook.functions.dates import strict_date
 from tidebook.operators.reports import ACTIVE_BOOKING
 from tidebook.operators.weather import wind_number
+from tidebook.session import materialize
 from tidebook.sources import schemas
-from tidebook.streaming.common import file_stream
+from tidebook.streaming.common import file_stream, load_state, save_state
 
 MIN_WIND = 10.7          # metres a second: Beaufort 6
 OUTPUT = ("booking_id long, angler_id long, trip_id long, depart_date string, alerted_at timestamp, "
@@ -27,6 +28,17 @@ def _first(alert: str = "alert"):
     return F.min(alert).alias("alert")
 
 
+def rough_winds(observations: DataFrame, min_wind: float = MIN_WIND) -> DataFrame:
+    """The first wind of ``min_wind`` or more that matters to each place and day of departure."""
+    wind = wind_number(F.col("forecast_json"))
+    day = F.to_date("fetched_at")
+    return (observations.select("latitude", "longitude", "fetched_at", wind.alias("wind"))
+            .where(F.col("wind") >= min_wind)
+            .select("latitude", "longitude", F.explode(F.array(day, F.date_add(day, 1))).alias("day"),
+                    F.struct("fetched_at", (-F.col("wind")).alias("calm")).alias("alert"))
+            .groupBy("latitude", "longitude", "day").agg(_first()))
+
+
 def storm_alerts(observations: DataFrame, boat_areas: DataFrame, trips: DataFrame, bookings: DataFrame,
                  min_wind: float = MIN_WIND) -> DataFrame:
     """One alert per active booking on a sailing for which rough weather was observed.
@@ -35,13 +47,11 @@ def storm_alerts(observations: DataFrame, boat_areas: DataFrame, trips: DataFram
     of the boat's fishing grounds, on the day of departure or the day before.
     Closed sailings and those without a real date raise none.
     """
-    wind = wind_number(F.col("forecast_json"))
-    day = F.to_date("fetched_at")
-    rough = (observations.select("latitude", "longitude", "fetched_at", wind.alias("wind"))
-             .where(F.col("wind") >= min_wind)
-             .select("latitude", "longitude", F.explode(F.array(day, F.date_add(day, 1))).alias("day"),
-                     F.struct("fetched_at", (-F.col("wind")).alias("calm")).alias("alert"))
-             .groupBy("latitude", "longitude", "day").agg(_first()))
+    return warn_anglers(rough_winds(observations, min_wind), boat_areas, trips, bookings)
+
+
+def warn_anglers(rough: DataFrame, boat_areas: DataFrame, trips: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The alerts that rough winds raise for active bookings."""
     dated = (trips.where("status <> 'closed'").withColumn("day", strict_date(F.col("depart_date")))
              .where("day is not null").select(F.col("id").alias("trip_id"), "boat_id", "depart_date", "day"))
     grounds = boat_areas.select("boat_id", "latitude", "longitude").distinct()
@@ -56,12 +66,18 @@ def storm_alerts(observations: DataFrame, boat_areas: DataFrame, trips: DataFram
 
 def run_storm_alerts(spark: SparkSession, source: str, boat_areas: DataFrame, trips: DataFrame,
                      bookings: DataFrame, sink: str, checkpoint: str, min_wind: float = MIN_WIND,
-                     files_per_batch: int = 1):
+                     files_per_batch: int | None = None):
     """Append the alerts of every observation file available now to ``sink``; resumable."""
     spark.createDataFrame([], OUTPUT).write.mode("append").parquet(sink)
 
-    def warn(batch: DataFrame, _: int) -> None:
-        storm_alerts(batch, boat_areas, trips, bookings, min_wind).write.mode("append").parquet(sink)
+    def warn(batch: DataFrame, batch_id: int) -> None:
+        known = load_state(batch.sparkSession, checkpoint, batch_id)
+        news = winds = materialize(rough_winds(batch, min_wind))
+        if known is not None:
+            winds = winds.unionByName(known).groupBy("latitude", "longitude", "day").agg(_first())
+            news = winds.join(known, winds.columns, "left_anti")
+        save_state(winds, checkpoint, batch_id)
+        warn_anglers(news, boat_areas, trips, bookings).write.mode("append").parquet(sink)
 
     return (file_stream(spark, schemas.OBSERVATIONS, source, files_per_batch).writeStream.foreachBatch(warn)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
