@@ -97,3 +97,20 @@ def test_importing_two_pastes_and_one_save_creates_the_reviewed_boat_once(spark)
                     import_reviews=spark.createDataFrame([(1, 100)], schemas.IMPORT_REVIEWS))
     saved = announcement_import.import_announcements(t)
     assert sorted(r.name for r in saved.tables["boats"].collect()) == ["改名", "潮星"]
+
+
+def test_trip_offers_appear_in_the_last_join(spark):
+    """A boat with many sailings: its offers are complete, and no later join has to move them."""
+    from tidebook.operators import reports
+    trips = spark.range(600).selectExpr(
+        "id", "7L as boat_id", "'2026-07-01' as depart_date", "cast(id % 2 as int) as available_seats",
+        "'recruiting' as status")
+    bookings = spark.createDataFrame([(0, 5, "pending"), (3, 5, "confirmed"), (4, 5, "cancelled"), (9, 6, "completed")],
+                                     "trip_id long, angler_id long, status string")
+    users = spark.createDataFrame([(5, "angler"), (6, "angler")], "id long, role string")
+    offers = reports.trip_offers(trips, bookings, users)
+    got = {(r.angler_id, r.trip_id): r.offer for r in offers.collect()}
+    assert got == {(a, t): "booked" if a == 5 and t in (0, 3) else "bookable" if t % 2 else "sold_out"
+                   for a in (5, 6) for t in range(600)}
+    plan = offers._jdf.queryExecution().optimizedPlan().toString()
+    assert "block#" in next(line for line in plan.splitlines() if "Join " in line)

@@ -131,9 +131,17 @@ def captain_queue(bookings: DataFrame, trips: DataFrame, boats: DataFrame,
                        display.alias("display_phone"))
 
 
+OFFER_BLOCK = 256
+
+
 def trip_offers(trips: DataFrame, bookings: DataFrame, users: DataFrame,
                 as_of=None) -> DataFrame:
-    """For each (angler, boat booked with), each open sailing: booked, bookable or sold out."""
+    """For each (angler, boat booked with), each open sailing: booked, bookable or sold out.
+
+    A boat's sailings are taken in blocks of about ``OFFER_BLOCK``, and each
+    angler's booked sailings are attached to the blocks first.  The offers, by
+    far the most rows, then appear in the last join and are never shuffled.
+    """
     from tidebook.operators.search import DEFAULT_AS_OF, open_trip_rows
     anglers = users.filter(F.col("role") == "angler").select(F.col("id").alias("angler_id"))
     trip_boat = trips.select(F.col("id").alias("trip_id"), "boat_id")
@@ -141,14 +149,20 @@ def trip_offers(trips: DataFrame, bookings: DataFrame, users: DataFrame,
                .join(anglers, "angler_id", "left_semi")
                .join(trip_boat, "trip_id")
                .select("angler_id", "boat_id").distinct())
-    held = (bookings.filter(F.col("status").isin(*ACTIVE_BOOKING))
-            .select("trip_id", "angler_id").distinct().withColumn("_held", F.lit(True)))
     open_rows = open_trip_rows(trips, as_of or DEFAULT_AS_OF).select(
         F.col("id").alias("trip_id"), "boat_id", "available_seats")
-    offer = (F.when(F.col("_held").isNotNull(), "booked")
+    blocks = open_rows.groupBy("boat_id").agg(F.ceil(F.count("*") / OFFER_BLOCK).alias("blocks"))
+    sailings = (open_rows.join(blocks, "boat_id")
+                .withColumn("block", F.pmod(F.xxhash64("trip_id"), "blocks")).drop("blocks"))
+    held = (bookings.filter(F.col("status").isin(*ACTIVE_BOOKING)).select("trip_id", "angler_id")
+            .join(sailings, "trip_id").groupBy("angler_id", "boat_id", "block")
+            .agg(F.collect_set("trip_id").alias("held")))
+    offer = (F.when(F.array_contains("held", F.col("trip_id")), "booked")
              .when(F.col("available_seats") > 0, "bookable").otherwise("sold_out"))
-    return (viewers.join(open_rows, "boat_id")
-            .join(held, ["trip_id", "angler_id"], "left")
+    return (viewers.join(blocks, "boat_id")
+            .select("angler_id", "boat_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+            .join(held, ["angler_id", "boat_id", "block"], "left")
+            .join(sailings, ["boat_id", "block"])
             .select("angler_id", "boat_id", "trip_id", offer.alias("offer")))
 
 
