@@ -32,3 +32,13 @@ def test_a_long_chain_and_a_number_shared_by_many(spark):
 
 def test_no_accounts(spark):
     assert groups(spark, [], []) == {}
+
+
+def test_links_are_followed_without_broadcasts(spark):
+    """Small tables, which Spark would broadcast by itself; the numbers are made up."""
+    from tidebook.operators.accounts import link_accounts
+    users = spark.createDataFrame([(1, "5550 0001"), (2, "55500001"), (3, "55500002")], "id long, phone string")
+    boats = spark.createDataFrame([(2, "55500002", None)], "captain_id long, contact_phone string, whatsapp_link string")
+    linked = link_accounts(users, boats)
+    assert sorted(map(tuple, linked.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()

@@ -20,6 +20,9 @@ def components(edges: DataFrame) -> DataFrame:
     stars, so the number of rounds grows with the logarithm of the longest
     chain.  Contracted edges are written to the shared folder between
     rounds.  ``root`` is one vertex of the component, not its smallest.
+
+    All joins are merge joins: a broadcast in every round would add up in the
+    driver's memory and traffic.
     """
     edges = materialize(edges.where("a <> b").distinct())
     hooks = []
@@ -32,15 +35,15 @@ def components(edges: DataFrame) -> DataFrame:
             F.least(F.col("first"), F.col("a").bitwiseXOR(order)).bitwiseXOR(order).alias("root")))
         hooks.append(hook)
         edges = materialize(
-            edges.join(hook.select(F.col("id").alias("a"), F.col("root").alias("ra")), "a")
-            .join(hook.select(F.col("id").alias("b"), F.col("root").alias("rb")), "b")
+            edges.join(hook.select(F.col("id").alias("a"), F.col("root").alias("ra")).hint("merge"), "a")
+            .join(hook.select(F.col("id").alias("b"), F.col("root").alias("rb")).hint("merge"), "b")
             .where("ra <> rb")
             .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
     if not hooks:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     found = hooks[0]
     for hook in hooks[1:]:
-        up = hook.select(F.col("id").alias("root"), F.col("root").alias("up"))
+        up = hook.select(F.col("id").alias("root"), F.col("root").alias("up")).hint("merge")
         found = (found.join(up, "root", "left")
                  .select("id", F.coalesce("up", "root").alias("root")))
     return found

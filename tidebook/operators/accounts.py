@@ -24,19 +24,19 @@ def link_accounts(users: DataFrame, boats: DataFrame) -> DataFrame:
     All holders of a number are linked to its lowest holder only, so a number
     that very many accounts share adds one link an account, not one a pair.
     """
-    owned = boats.join(users.select(F.col("id").alias("captain_id")), "captain_id", "left_semi")
+    owned = boats.join(users.select(F.col("id").alias("captain_id")).hint("merge"), "captain_id", "left_semi")
     contacts = owned.select("captain_id", F.explode(F.array("contact_phone", "whatsapp_link")).alias("text"))
     numbers = (users.select(F.col("id").alias("user_id"), _digits("phone").alias("number"))
                .union(contacts.select("captain_id", _digits("text")))
                .where(F.length("number") >= LEAST_DIGITS).distinct())
     lowest = numbers.groupBy("number").agg(F.min("user_id").alias("b"), F.count("*").alias("holders"))
-    links = (numbers.join(lowest.where("holders > 1"), "number")
+    links = (numbers.join(lowest.where("holders > 1").hint("merge"), "number")
              .select(F.col("user_id").alias("a"), "b"))
     grouped = (users.select(F.col("id").alias("user_id"))
-               .join(components(links).withColumnRenamed("id", "user_id"), "user_id", "left")
+               .join(components(links).withColumnRenamed("id", "user_id").hint("merge"), "user_id", "left")
                .withColumn("root", F.coalesce("root", "user_id")))
     named = grouped.groupBy("root").agg(F.min("user_id").alias("group_id"), F.count("*").alias("accounts"))
-    return grouped.join(named, "root").select("user_id", "group_id", "accounts")
+    return grouped.join(named.hint("merge"), "root").select("user_id", "group_id", "accounts")
 
 
 # Reference SQL (DuckDB), used by the tests: walks from every account over all shared numbers.
