@@ -318,3 +318,19 @@ def test_requests_see_what_earlier_ones_left(spark):
     result = site_replay.replay_site(bundle(spark, tables, log), commands=False)
     assert [r.reason for r in result.report.orderBy("seq").collect()] == [step[4] for step in steps]
     assert result.outcomes is None and result.tables["boats"].where("id = 2").count() == 0
+
+
+def test_a_deleted_boats_commands_are_refused_without_reading_the_log_again(spark):
+    tables, _ = random_site(random.Random(0))
+    requests = [("close_trip", 3, None, 1, "ok"), (None, "boat_delete"), ("submit", 5, 900, 0, "bad_value"),
+                ("submit", 5, 900, 2, "not_found"), ("submit", 5, 901, 2, "not_found"), ("submit", 1, 902, 2, "wrong_role"),
+                ("cancel", 5, 900, 1, "not_found"), ("confirm", 5, 900, 1, "wrong_role"),
+                ("reopen_trip", 3, None, 1, "not_found"), ("sink_trip", 3, None, 1, "bad_value")]
+    log = [(seq, "command", (r[1], r[0], 2, r[2], r[3])) if r[0] else (seq, "post", (3, "boat_delete", 2, {}))
+           for seq, r in enumerate(requests, start=1)]
+    outcomes = site_replay.replay_site(bundle(spark, tables, log)).outcomes
+    assert {r.seq: r.outcome for r in outcomes.collect()} == {
+        seq: r[4] for seq, r in enumerate(requests, start=1) if r[0]}
+    # Only the few sailings of deleted boats are joined to the outcomes.
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan

@@ -39,12 +39,11 @@ from tidebook.operators.changes import (
     PROFILE_FIELDS, TRIP_FIELDS, high_water, number_rows, profile_values, reason_chain,
     register_users,
 )
-from tidebook.operators.commands import ACTIONS, typed_commands
 from tidebook.operators.imports import LIST_FIELDS, SCALAR_FIELDS, boarding_rows, trip_rows
 from tidebook.session import materialize
 
 FIELDS = sorted({*PROFILE_FIELDS, *TRIP_FIELDS, *SCALAR_FIELDS, *LIST_FIELDS, "child_id", "longitude", "latitude",
-                 "sea_area", "map_link", "sort_order", "fish_species", "shot_date"})
+                 "sea_area", "map_link", "sort_order", "fish_species", "shot_date", "files"})
 DELETES = {"image_delete": "boat_images", "boarding_point_delete": "boarding_points",
            "area_delete": "boat_areas", "catch_delete": "catches"}
 ROUTES = ("register", "boat_create", "boat_update", "boarding_point_add", "area_add", "catch_add",
@@ -80,7 +79,7 @@ def _decoded(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise(F.col("target_id"))
     lists = {n: string_list(b[n]) for n in LIST_FIELDS}
     roles = accounts.select(F.col("id").alias("actor_id"), "role", "since")
-    return (form_posts.select("seq", "ts", "actor_id", "route", "target_id", "body",
+    return (form_posts.select("seq", "ts", "actor_id", "route", "target_id",
                               fields(F.col("body"), FIELDS).alias("b"))
             .withColumn("boat", named).withColumn("imported", imported)
             .withColumn("creates", (F.col("route") == "boat_create") | imported & ~present(b["target_boat_id"]))
@@ -185,17 +184,6 @@ def _new_trips(posts: DataFrame, created: DataFrame, trips: DataFrame) -> DataFr
     return trips.withColumn("born", F.lit(None).cast("long")).unionByName(added.select(*trips.columns, "born"))
 
 
-def _replayed(t, accounts: DataFrame, boats: DataFrame, trips: DataFrame) -> ledger.LedgerResult:
-    """The command log over all sailings; what did not exist yet cannot be acted on."""
-    early = accounts.where("since is not null").select(F.col("id").alias("actor_id"), "since")
-    later = trips.where("born is not null").select(F.col("id").alias("trip_id"), "born")
-    commands = (t.ledger_commands.join(early, "actor_id", "left").join(later, "trip_id", "left")
-                .withColumn("actor_id", F.when(_before("since"), F.col("actor_id")))
-                .withColumn("trip_id", F.when(_before("born"), F.col("trip_id"))))
-    return ledger.replay(trips.drop("born"), boats, t.bookings, accounts,
-                         commands.select(*t.ledger_commands.columns))
-
-
 def _deletions(posts: DataFrame, trips: DataFrame, bookings: DataFrame, outcomes: DataFrame | None) -> DataFrame:
     """(boat, gone): the seq that deleted each deleted boat, and ``booked`` of those that cannot be."""
     home = trips.select(F.col("id").alias("trip_id"), F.col("boat_id").alias("boat"))
@@ -215,7 +203,7 @@ def _judged(posts: DataFrame, created: DataFrame, ends: DataFrame) -> DataFrame:
     b = F.col("b")
     known = posts.join(ends, "boat", "left").withColumn("owns", F.col("owns") & _until("gone"))
     owns, captain = F.col("owns"), F.col("captain")
-    many, large, admitted = uploads.batch_checks(uploads.files_of(F.col("body")))
+    many, large, admitted = uploads.batch_checks(uploads.file_list(b["files"]))
     named, coordinates = present(b["name"]), present(b["longitude"]) & present(b["latitude"])
     upload = reason_chain((captain, "wrong_role"), (~(many | large), "bad_value"), (owns, "not_found"),
                           (admitted > 0, "missing_field"))
@@ -240,8 +228,8 @@ def _children(posts: DataFrame, t) -> dict[str, DataFrame]:
     """The four child tables with all rows ever added and the seq that added them."""
     b = F.col("b")
     ok = posts.where("reason = 'ok'")
-    files = uploads.file_rows(ok.where("route in ('image_upload', 'catch_add')").select("seq", "body")) \
-        .where("admitted").drop("reason").join(ok.drop("body"), "seq")
+    files = uploads.file_rows(ok.where("route in ('image_upload', 'catch_add')"), uploads.file_list(b["files"])) \
+        .where("admitted").drop("reason").join(ok, "seq")
     null = F.lit(None).cast("string")
     points = ok.where("route = 'boarding_point_add'").select(
         "seq", "ts", "boat", F.lit(0).alias("position"), b["name"].alias("name"),
@@ -349,25 +337,21 @@ def _final_boats(boats: DataFrame, posts: DataFrame, covers: DataFrame, columns:
     return rows.select(*map(value, columns))
 
 
-def _after_deletions(t, result: ledger.LedgerResult, accounts: DataFrame, trips: DataFrame,
-                     ends: DataFrame) -> DataFrame:
-    """Outcomes with those of commands on deleted boats' sailings, which then are missing."""
-    gone = trips.join(ends.where("gone is not null").select(F.col("boat").alias("boat_id"), "gone"), "boat_id") \
-        .select(F.col("id").alias("trip_id"), "gone")
-    roles = accounts.select(F.col("id").alias("actor_id"), "role", "since")
-    typed = typed_commands(t.ledger_commands).dropDuplicates(["seq"]).select(
-        "seq", "actor_id", "seats", F.col("trip_id").alias("named"))
-    action, user = F.col("action"), F.col("role").isNotNull() & _before("since")
-    missing = (F.when(~_true(action.isin(*ACTIONS)), "bad_value")
-               .when(~_true(user & F.when(action == "submit", F.col("role") == "angler")
-                            .when(action == "cancel", True).otherwise(F.col("role") == "captain")), "wrong_role")
-               .when((action == "submit") & ~_true(F.col("seats") >= 1), "bad_value").otherwise("not_found"))
-    late = _true(F.col("gone") <= F.col("seq"))
+def _after_deletions(result: ledger.LedgerResult, trips: DataFrame, ends: DataFrame) -> DataFrame:
+    """Outcomes with those of commands on deleted boats' sailings, which then are missing.
+
+    A missing sailing is noticed after the actor's role, the action and the
+    seats asked for were checked, so refusals for those stay.
+    """
+    # Few sailings are deleted.  Stored, their size is known before the join, so outcomes need not be moved for it.
+    gone = materialize(trips.join(ends.where("gone is not null").select(F.col("boat").alias("boat_id"), "gone"), "boat_id")
+                       .select(F.col("id").alias("trip_id"), "gone"))
+    late, outcome = _true(F.col("gone") <= F.col("seq")), F.col("outcome")
+    readable = _true((F.col("action") == "submit") & (F.col("seats_booked") >= 1))
+    missing = F.when((outcome == "wrong_role") | (outcome == "bad_value") & ~readable, outcome).otherwise("not_found")
     state = ("available_seats", "trip_status", "booking_status")
-    return (result.outcomes.join(typed, "seq").withColumn("trip_id", F.coalesce("trip_id", "named"))
-            .join(gone, "trip_id", "left").join(roles, "actor_id", "left")
-            .select("seq", "action", "trip_id", "booking_id",
-                    F.when(late, missing).otherwise(F.col("outcome")).alias("outcome"),
+    return (result.folded.where("rec = 'outcome'").join(gone, "trip_id", "left")
+            .select("seq", "action", "trip_id", "booking_id", F.when(late, missing).otherwise(outcome).alias("outcome"),
                     *(F.when(~late, F.col(c)).alias(c) for c in state)))
 
 
@@ -385,7 +369,7 @@ def replay_site(t, commands: bool = True) -> SiteResult:
     boats = materialize(boats)
     posts = materialize(_with_boats(posts, boats))
     trips = materialize(_new_trips(posts, created, t.trips))
-    result = _replayed(t, accounts, boats.drop("born"), trips) if commands else None
+    result = ledger.replay(trips, boats, t.bookings, accounts, t.ledger_commands) if commands else None
     ends = materialize(_deletions(posts, trips, t.bookings, result and result.outcomes))
 
     posts = materialize(_judged(posts, created, ends))
@@ -409,5 +393,5 @@ def replay_site(t, commands: bool = True) -> SiteResult:
         covers.select("seq", F.col("reason").alias("later")))
     report = posts.join(special, "seq", "left").select("seq", "route", F.coalesce("later", "reason").alias("reason"))
     report = report.unionByName(registered.report.select("seq", F.lit("register").alias("route"), "reason"))
-    outcomes = _after_deletions(t, result, accounts, trips, ends) if result else None
+    outcomes = _after_deletions(result, trips, ends) if result else None
     return SiteResult(tables, report, outcomes)
