@@ -2,14 +2,15 @@
 
 Ids are coded in blocks that can be read without each other.  For every id, the
 contexts of the last one and the last two ids each predict the id that
-followed them before.  How sure each prediction has been so far is mixed into
-the chances of three events: the longer context is right, the shorter one is,
-or neither.  In the last case the id is coded by how often it occurs without
-any context, which a table shared by all blocks tells.  A range coder turns the
-chances into 32-bit words.
+followed them before.  How often such predictions have been right so far is
+mixed into the chances of three events: the longer context is right, the
+shorter one is, or neither.  In the last case the id is coded by how often it
+occurs without any context, which a table shared by all blocks tells.  A range
+coder turns the chances into 16-bit words.
 
 All blocks given at once are coded side by side, one id of each per step, with
-every model and coder state held in arrays.
+every model and coder state held in arrays.  The model learns after every few
+steps, from all of their ids at once.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import pandas as pd
 
 BLOCK_IDS = 2048
 _SLOTS = 1024            # remembered contexts of each length in a block
-_SIDE_BY_SIDE = 2048     # blocks coded together
-_UNIT = 16               # chances are fractions of 1 << _UNIT
+_SIDE_BY_SIDE = 4096     # blocks coded together
+_STEPS = 32              # ids of a block between two times of learning
+_WEIGHTS = 8             # chances of the three events are fractions of 1 << _WEIGHTS
 _SHARES = 24             # an id's chance without context is a fraction of 1 << _SHARES
-_ONE = np.uint64(1)
-_WORD = np.uint64(32)
-_LOW = np.uint64(0xFFFFFFFF)
+_PARTS = _WEIGHTS + _SHARES
+_NEAR = 7                # ids are looked up by stretches of 1 << _NEAR shares
+_WORD = 16
+_NARROW = 1 << 36        # a smaller range is widened by a word; all numbers stay exact as floats
 
 
 class Frequencies:
@@ -34,6 +37,9 @@ class Frequencies:
 
     def __init__(self, ids: np.ndarray, shares: np.ndarray):
         self.ids, self.shares, self.ends = ids, shares, np.cumsum(shares)
+        self.starts = self.ends - shares
+        # The places that stretches of the shares begin in.
+        self.near = np.searchsorted(self.ends, np.arange(0, 1 << _SHARES, 1 << _NEAR), side="right")
 
     @classmethod
     def count(cls, ids: np.ndarray) -> tuple[Frequencies, np.ndarray]:
@@ -46,7 +52,16 @@ class Frequencies:
         if free < 0:
             raise ValueError("too many different ids")
         counts = np.bincount(places, minlength=len(found))[order]
-        return cls(found[order].astype(np.uint32), 1 + counts * free // max(len(ids), 1)), rank[places]
+        shares = 1 + counts * free // max(len(ids), 1)
+        shares[-1:] += (1 << _SHARES) - shares.sum()
+        return cls(found[order].astype(np.uint32), shares), rank[places]
+
+    def find(self, goal: np.ndarray) -> np.ndarray:
+        """The places of the ids in whose shares ``goal`` lies."""
+        places = self.near[goal >> _NEAR]
+        beyond = np.flatnonzero(self.ends[places] <= goal)
+        places[beyond] = np.searchsorted(self.ends, goal[beyond], side="right")
+        return places
 
     def to_bytes(self) -> bytes:
         gaps = np.diff(self.ids.astype(np.int64), prepend=0)
@@ -58,157 +73,174 @@ class Frequencies:
         return cls(np.cumsum(gaps).astype(np.uint32), shares)
 
 
-class _Coder:
-    """Range coder states of several blocks; ``words`` is read or written through ``at``."""
-
-    def __init__(self, words: np.ndarray, decode: bool):
-        n = len(words)
-        self.words, self.at = words, np.zeros(n, np.int64)
-        self.low, self.range = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
-        self.code = None
-        if decode:
-            self.code = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]
-            self.at += 2
-
-    def target(self, rows, step: np.ndarray) -> np.ndarray:
-        """Where in the divided range each block's code lies."""
-        return (self.code[rows] - self.low[rows]) // step
-
-    def narrow(self, rows, step: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        """Go into the part ``start`` to ``start + size`` of the range, in units of ``step``."""
-        low = self.low[rows] + step * start.astype(np.uint64)
-        wide = step * size.astype(np.uint64)
-        short = np.flatnonzero(wide <= _LOW)
-        if len(short):
-            # The top word is settled once the range is kept from crossing into the next.
-            part = low[short]
-            kept = np.minimum(wide[short], _LOW + _ONE - (part & _LOW))
-            which = short if isinstance(rows, slice) else rows[short]
-            if self.code is None:
-                self.words[which, self.at[which]] = part >> _WORD
-            else:
-                self.code[which] = self.code[which] << _WORD | self.words[which, self.at[which]]
-            self.at[which] += 1
-            low[short], wide[short] = part << _WORD, kept << _WORD
-        self.low[rows], self.range[rows] = low, wide
-
-    def finish(self) -> None:
-        rows = np.arange(len(self.at))
-        self.words[rows, self.at] = self.low >> _WORD
-        self.words[rows, self.at + 1] = self.low & _LOW
-        self.at += 2
-
-
 class _Model:
-    """What the blocks have seen: context tables and trust in them."""
+    """What the blocks have seen: the ids that followed contexts, and how often they did again."""
 
     def __init__(self, n: int):
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.row = np.arange(n)
-        # The id that followed each context, times four, plus the trust in it (0 to 3).
-        self.after = [np.zeros(n * _SLOTS, np.int32) for _ in range(2)]
-        # Chance of a right guess for each context length, by its trust and whether both agree.
-        self.right = [np.full(n * 8, 1 << (_UNIT - 2), np.int64) for _ in range(2)]
-
-    def predict(self, n: int):
-        """Both guesses and the chances, in units, that the longer or only the shorter is right."""
-        row = self.row[:n]
-        last, before = self.last[:n], self.before[:n]
-        mix = last * 40_503
-        self.slot = [((mix + before * 30_011) >> 3) % _SLOTS + row * _SLOTS,
-                     (mix >> 4) % _SLOTS + row * _SLOTS]
-        self.found = [a[s] for a, s in zip(self.after, self.slot)]
-        two, one = (f >> 2 for f in self.found)
-        agree = two == one
-        self.place = [(f & 3) * 2 + agree + row * 8 for f in self.found]
-        long, short = (r[p] for r, p in zip(self.right, self.place))
-        first = np.where(agree, (long + short) >> 1, (3 * long + (1 << _UNIT) - short) >> 2)
-        first = np.clip(first, 32, (1 << _UNIT) - 64)
-        second = np.clip(((1 << _UNIT) - first) * short >> _UNIT, 1, (1 << _UNIT) - first - 32)
-        return two, one, first, np.where(agree, 1, second)
-
-    def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for after, found, right, slot, place in zip(self.after, self.found, self.right, self.slot, self.place):
-            sure = found & 3
+        self.blocks, self.row = n, np.arange(n)
+        # The id that followed each context, times four, plus the trust in it (1 to 3; 0: none yet).
+        self.after = [np.full(n * _SLOTS, -4, np.int32) for _ in range(2)]
+        # Guesses and right ones for each context length, by trust and whether both agree.
+        self.seen = [np.full((4, 2, n), 8) for _ in range(2)]
+        self.right = [np.full((4, 2, n), 1) for _ in range(2)]
+
+    def weigh(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mix the chances in every state: of the longer context, and of either one."""
+        long, short = ((r << _WEIGHTS) // s for r, s in zip(self.right, self.seen))
+        long[0] = short[0] = 0
+        first = np.empty((4, 4, 2, self.blocks), np.int64)
+        first[:, :, 0] = long[:, None, 0]
+        first[:, :, 1] = (long[:, None, 1] + short[:, 1]) >> 1
+        either = first.copy()
+        either[:, :, 0] += ((1 << _WEIGHTS) - first[:, :, 0]) * short[:, 0] >> _WEIGHTS
+        most = (1 << _WEIGHTS) - 1
+        return np.minimum(first, most).ravel(), np.minimum(either, most).ravel()
+
+    def guess(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For both contexts their slots and what they hold, and the state that tells their chances."""
+        row = self.row[:last.shape[-1]]
+        long = (last * 37 + before & _SLOTS - 1) * self.blocks + row
+        short = (last & _SLOTS - 1) * self.blocks + row
+        two, one = self.after[0][long], self.after[1][short]
+        state = ((two & 3) * 8 + (one & 3) * 2 + (two >> 2 == one >> 2)) * self.blocks + row
+        return long, short, two, one, state
+
+    def learn(self, ids: np.ndarray, *guesses: np.ndarray) -> None:
+        """Remember ``ids``, in the order of steps, and whether they were guessed."""
+        long, short, two, one, state = guesses
+
+        def count(states: np.ndarray, axis: int) -> np.ndarray:
+            return np.bincount(states, minlength=self.blocks * 32).reshape(4, 4, 2, -1).sum(axis)
+
+        for axis, after, seen, right, slot, found in zip(
+                (1, 0), self.after, self.seen, self.right, (long, short), (two, one)):
             hit = found >> 2 == ids
-            right[place] += ((hit.astype(np.int64) << _UNIT) - right[place]) >> 5
-            after[slot] = np.where(hit, found + (sure < 3), np.where(sure > 1, found - sure + (sure >> 1), ids << 2))
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _without_context(coder: _Coder, known: Frequencies, rows: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Code ids that no context guessed, by how often they occur."""
-    step = coder.range[rows] >> np.uint64(_SHARES)
-    if ids is None:
-        goal = np.minimum(coder.target(rows, step).astype(np.int64), known.ends[-1] - 1)
-        ids = np.searchsorted(known.ends, goal, side="right")
-    size = known.shares[ids]
-    coder.narrow(rows, step, known.ends[ids] - size, size)
+            seen += count(state, axis)
+            right += count(state[hit], axis)
+            sure = found & 3
+            kept = np.where(hit, found + (sure < 3), found - 1)
+            after[slot] = np.where(hit | (sure > 1), kept, ids << 2 | 1)
+
+
+def _groups(lengths: np.ndarray):
+    """The first of every few steps, the one after the last, and how many blocks, longest first, take part.
+
+    A block that ends in between is filled up with zeros.
+    """
+    for begin in range(0, lengths[0], _STEPS):
+        yield begin, begin + _STEPS, int(np.searchsorted(-lengths, -begin, side="left"))
+
+
+def _encode(ids: np.ndarray, lengths: np.ndarray, known: Frequencies) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each block and their number; ``ids`` has two rows of zeros, then a row per step."""
+    blocks = len(lengths)
+    model = _Model(blocks)
+    # A word may exceed 16 bits until its excess is carried to the one before it.
+    words, at = np.zeros((len(ids) * 9 // 4 + 4, blocks), np.uint32), np.zeros(blocks, np.int64)
+    low, wide = np.zeros(blocks, np.int64), np.full(blocks, 1 << 3 * _WORD)
+    for begin, end, n in _groups(lengths):
+        now = ids[begin + 2:end + 2, :n]
+        chances = model.weigh()
+        guesses = model.guess(ids[begin:end, :n], ids[begin + 1:end + 1, :n])
+        _, _, two, one, state = guesses
+        first, either = (c[state] for c in chances)
+        rest = (1 << _WEIGHTS) - either
+        start, size = (either << _SHARES) + rest * known.starts[now], rest * known.shares[now]
+        shorter = np.nonzero((one >> 2 == now) & (first < either))
+        start[shorter] = first[shorter] << _SHARES
+        size[shorter] = (either[shorter] - first[shorter]) << _SHARES
+        longer = np.nonzero((two >> 2 == now) & (first > 0))
+        start[longer], size[longer] = 0, first[longer] << _SHARES
+        for step_start, step_size in zip(start, size):
+            part = wide[:n] >> _PARTS
+            low[:n] += part * step_start
+            wide[:n] = part * step_size
+            short = np.flatnonzero(wide[:n] < _NARROW)
+            while len(short):
+                settled = low[short]
+                words[at[short], short] = settled >> 2 * _WORD
+                at[short] += 1
+                low[short] = (settled & ((1 << 2 * _WORD) - 1)) << _WORD
+                wider = wide[short] << _WORD
+                wide[short] = wider
+                short = short[wider < _NARROW]
+        model.learn(now.ravel(), *map(np.ravel, guesses))
+    words[at, model.row] = (low + (1 << 2 * _WORD) - 1) >> 2 * _WORD
+    for place in range(at.max(), 0, -1):
+        words[place - 1] += words[place] >> _WORD
+    return words[:at.max() + 1].astype("<u2"), at + 1
+
+
+def _decode(words: np.ndarray, lengths: np.ndarray, known: Frequencies) -> np.ndarray:
+    """Ids as ``_encode`` takes them."""
+    blocks = len(lengths)
+    model, at = _Model(blocks), np.full(blocks, 3)
+    ids = np.zeros((-(-lengths[0] // _STEPS) * _STEPS + 2, blocks), np.int64)
+    code = (words[0] * 2.0**_WORD + words[1]) * 2.0**_WORD + words[2]
+    wide = np.full(blocks, 2.0**(3 * _WORD))
+    for begin, end, n in _groups(lengths):
+        firsts, eithers = (c * 2.0**_SHARES for c in model.weigh())
+        guesses = []
+        for step in range(begin, end):
+            guesses.append(model.guess(ids[step, :n], ids[step + 1, :n]))
+            _, _, two, one, state = guesses[-1]
+            either = eithers[state]
+            part = np.floor(wide[:n] * 2.0**-_PARTS)
+            goal = np.minimum(np.floor(code[:n] / part), 2.0**_PARTS - 1)
+            rest = 2.0**_WEIGHTS - either * 2.0**-_SHARES
+            now = known.find((np.maximum(goal - either, 0) / rest).astype(np.int64))
+            start, size = either + rest * known.starts[now], rest * known.shares[now]
+            hit = np.flatnonzero(goal < either)
+            first = firsts[state[hit]]
+            longer = goal[hit] < first
+            now[hit] = np.where(longer, two[hit], one[hit]) >> 2
+            start[hit] = np.where(longer, 0, first)
+            size[hit] = np.where(longer, first, either[hit] - first)
+            ids[step + 2, :n] = now
+            code[:n] -= part * start
+            wide[:n] = part * size
+            short = np.flatnonzero(wide[:n] < _NARROW)
+            while len(short):
+                # Only a damaged block, which its reader finds, exceeds the range or the words there are.
+                code[short] = (np.minimum(code[short], _NARROW) * 2.0**_WORD
+                               + words[np.minimum(at[short], len(words) - 1), short])
+                at[short] += 1
+                wider = wide[short] * 2.0**_WORD
+                wide[short] = wider
+                short = short[wider < _NARROW]
+        model.learn(ids[begin + 2:end + 2, :n].ravel(), *map(np.concatenate, zip(*guesses)))
     return ids
 
 
-def _run(coder: _Coder, lengths: np.ndarray, ids: np.ndarray, known: Frequencies, decode: bool) -> None:
-    """Code column after column of ``ids``, whose rows are blocks from the longest to the shortest."""
-    model, unit = _Model(len(lengths)), np.uint64(_UNIT)
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    for column, n in enumerate(active):
-        rows = slice(0, n)
-        two, one, first, second = model.predict(n)
-        step = coder.range[rows] >> unit
-        if decode:
-            goal = coder.target(rows, step).astype(np.int64)
-            event = (goal >= first).astype(np.int64) + (goal >= first + second)
-            now = np.where(event == 0, two, one)
-        else:
-            now = ids[:n, column]
-            event = np.where(now == two, 0, np.where(now == one, 1, 2))
-        start = np.where(event == 0, 0, np.where(event == 1, first, first + second))
-        size = np.where(event == 0, first, np.where(event == 1, second, (1 << _UNIT) - first - second))
-        coder.narrow(rows, step, start, size)
-        missed = np.flatnonzero(event == 2)
-        if len(missed):
-            coded = _without_context(coder, known, missed, None if decode else now[missed])
-            if decode:
-                now[missed] = coded
-        if decode:
-            ids[:n, column] = now
-        model.learn(now)
-
-
 def encode(blocks: list[np.ndarray], known: Frequencies) -> list[bytes]:
     """Each block, given as places of its ids in ``known``, as coded bytes."""
     coded: list[bytes] = [b""] * len(blocks)
-    order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
+    order = sorted((i for i in range(len(blocks)) if len(blocks[i])), key=lambda i: -len(blocks[i]))
     for at in range(0, len(order), _SIDE_BY_SIDE):
         chosen = order[at:at + _SIDE_BY_SIDE]
         lengths = np.array([len(blocks[i]) for i in chosen])
-        ids = np.zeros((len(chosen), lengths[0]), np.int64, order="F")
-        for row, i in enumerate(chosen):
-            ids[row, :lengths[row]] = blocks[i]
-        coder = _Coder(np.zeros((len(chosen), 2 * lengths[0] + 4), np.uint32), decode=False)
-        _run(coder, lengths, ids, known, decode=False)
-        coder.finish()
+        ids = np.zeros((len(chosen), -(-lengths[0] // _STEPS) * _STEPS + 2), np.int64)
         for row, i in enumerate(chosen):
-            coded[i] = coder.words[row, :coder.at[row]].astype("<u4").tobytes()
+            ids[row, 2:lengths[row] + 2] = blocks[i]
+        words, sizes = _encode(np.ascontiguousarray(ids.T), lengths, known)
+        for row, (i, size) in enumerate(zip(chosen, sizes)):
+            coded[i] = words[:size, row].tobytes()
     return coded
 
 
 def decode(coded: list[bytes], lengths: list[int], known: Frequencies) -> list[np.ndarray]:
     """The ids of each block, given how many it has."""
     blocks: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(coded)
-    order = sorted(range(len(coded)), key=lambda i: -lengths[i])
+    order = sorted((i for i in range(len(coded)) if lengths[i]), key=lambda i: -lengths[i])
     for at in range(0, len(order), _SIDE_BY_SIDE):
         chosen = order[at:at + _SIDE_BY_SIDE]
         some = np.array([lengths[i] for i in chosen])
-        # Two more words than were written are read ahead at most.
-        words = np.zeros((len(chosen), max(len(coded[i]) for i in chosen) // 4 + 3), np.uint32)
+        # Three more words than were written are read ahead at most.
+        words = np.zeros((len(chosen), max(len(coded[i]) for i in chosen) // 2 + 3), np.uint16)
         for row, i in enumerate(chosen):
-            part = np.frombuffer(coded[i], "<u4")
+            part = np.frombuffer(coded[i], "<u2")
             words[row, :len(part)] = part
-        ids = np.zeros((len(chosen), some[0]), np.int64, order="F")
-        _run(_Coder(words, decode=True), some, ids, known, decode=True)
+        ids = np.ascontiguousarray(_decode(np.ascontiguousarray(words.T), some, known)[2:].T)
         for row, i in enumerate(chosen):
             blocks[i] = known.ids[ids[row, :some[row]]]
     return blocks

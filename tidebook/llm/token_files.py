@@ -34,7 +34,7 @@ from tidebook.llm.tokens import ID_BYTES, encoder
 
 END_ID = 1
 SEGMENT_IDS = 1 << 22    # a segment is closed once it has this many ids
-_MAGIC, _VERSION = b"TIDS", 2
+_MAGIC, _VERSION = b"TIDS", 3
 _HEAD = "<4s5I"
 
 
